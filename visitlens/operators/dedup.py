@@ -20,7 +20,7 @@ def keep_first(df: DataFrame, key: str, order: Sequence[str], columns: Sequence[
     reducer, as a window partitioned by the key would.
     """
     rest = [c for c in columns if c != key]
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
+    packed = F.struct(*[F.col(c).alias(f"_order{i}") for i, c in enumerate(order)], *[F.col(c) for c in rest])
     first = df.groupBy(key).agg(F.min(packed).alias("_first"))
     return first.select(F.col(key), *[F.col(f"_first.{c}").alias(c) for c in rest]).select(*columns)
 

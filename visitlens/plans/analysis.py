@@ -19,6 +19,10 @@ from visitlens.operators.segments import FLAG_INPUTS, FLAG_NAMES, flag_columns,
 from visitlens.plans.inputs import Inputs
 from visitlens.schemas import SESSION_COLUMNS
 
+def _inputs(spark: SparkSession, data_dir: str, inputs: Inputs | None) -> Inputs:
+    return inputs if inputs is not None else Inputs(spark, data_dir)
+
+
 HYPOTHESES = [("organic", "is_organic"), ("mobile", "is_mobile"), ("presence_city", "is_presence_city")]
 CORRELATION_VARIABLES = ["visit_number", "device_code", "is_organic", "is_presence_city", "converted"]
 
@@ -26,9 +30,9 @@ CORRELATION_VARIABLES = ["visit_number", "device_code", "is_organic", "is_presen
 # Traffic overview -----------------------------------------------------------------
 
 
-def visits_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def visits_by_month(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Visits per calendar month ('yyyy-MM') of the visit date, ascending."""
-    s = Inputs(spark, data_dir).sessions(["session_id", "visit_date"])
+    s = _inputs(spark, data_dir, inputs).sessions(["session_id", "visit_date"])
     month = F.date_format("visit_date", "yyyy-MM").alias("visit_month")
     return (
         s.where(F.col("visit_date").isNotNull())
@@ -38,90 +42,90 @@ def visits_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def device_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_distribution(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Visits per device category, exactly as stored; null left out."""
-    return breakdown.value_counts(Inputs(spark, data_dir).sessions(["session_id", "device_category"]), "device_category")
+    return breakdown.value_counts(_inputs(spark, data_dir, inputs).sessions(["session_id", "device_category"]), "device_category")
 
 
-def medium_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def medium_distribution(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Visits per traffic medium, exactly as stored; null left out."""
-    return breakdown.value_counts(Inputs(spark, data_dir).sessions(["session_id", "utm_medium"]), "utm_medium")
+    return breakdown.value_counts(_inputs(spark, data_dir, inputs).sessions(["session_id", "utm_medium"]), "utm_medium")
 
 
-def top_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_sources(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """The ten traffic sources with the most visits."""
-    s = Inputs(spark, data_dir).sessions(["session_id", "utm_source"])
+    s = _inputs(spark, data_dir, inputs).sessions(["session_id", "utm_source"])
     return breakdown.top_k(breakdown.value_counts(s, "utm_source"), "visits", "utm_source", 10)
 
 
-def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_cities(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """The fifteen cities with the most visits."""
-    s = Inputs(spark, data_dir).sessions(["session_id", "geo_city"])
+    s = _inputs(spark, data_dir, inputs).sessions(["session_id", "geo_city"])
     return breakdown.top_k(breakdown.value_counts(s, "geo_city"), "visits", "geo_city", 15)
 
 
-def top_mediums_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_mediums_share(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Share of each of the six most frequent mediums within those six."""
-    s = Inputs(spark, data_dir).sessions(["session_id", "utm_medium"])
+    s = _inputs(spark, data_dir, inputs).sessions(["session_id", "utm_medium"])
     return breakdown.top_k_share(s, "utm_medium", 6)
 
 
 # Conversion by segment ------------------------------------------------------------
 
 
-def cr_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+def cr_by_device(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Visits and conversion rate (%) per device category."""
-    labelled = Inputs(spark, data_dir).labelled(["session_id", "device_category"])
+    labelled = _inputs(spark, data_dir, inputs).labelled(["session_id", "device_category"])
     b = breakdown.conversion_breakdown(labelled, "device_category")
     return b.select("device_category", "visits", "cr").orderBy(F.desc("visits"), "device_category")
 
 
-def cr_organic_vs_paid(spark: SparkSession, data_dir: str) -> DataFrame:
+def cr_organic_vs_paid(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Visits and conversion rate (%) of organic against paid traffic."""
-    inputs = Inputs(spark, data_dir)
+    inputs = _inputs(spark, data_dir, inputs)
     labelled = inputs.labelled(["session_id", "utm_medium"])
     return breakdown.segment_rates(labelled, flag_columns(inputs.lists)["is_organic"], "organic", "paid")
 
 
-def cr_presence_vs_other(spark: SparkSession, data_dir: str) -> DataFrame:
+def cr_presence_vs_other(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Visits and conversion rate (%) of presence cities against other regions."""
-    inputs = Inputs(spark, data_dir)
+    inputs = _inputs(spark, data_dir, inputs)
     labelled = inputs.labelled(["session_id", "geo_city"])
     flag = flag_columns(inputs.lists)["is_presence_city"]
     return breakdown.segment_rates(labelled, flag, "presence_city", "other_region")
 
 
-def _conversion_by(spark: SparkSession, data_dir: str, dim: str, k: int | None) -> DataFrame:
-    labelled = Inputs(spark, data_dir).labelled(["session_id", dim])
+def _conversion_by(spark: SparkSession, data_dir: str, dim: str, k: int | None, inputs: Inputs | None) -> DataFrame:
+    labelled = _inputs(spark, data_dir, inputs).labelled(["session_id", dim])
     b = breakdown.conversion_breakdown(labelled, dim)
     if k is None:
         return b.orderBy(F.desc("visits"), dim)
     return breakdown.top_k(b, "visits", dim, k)
 
 
-def conversion_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_by_source(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Visits, conversions and rate of the ten sources with the most visits."""
-    return _conversion_by(spark, data_dir, "utm_source", 10)
+    return _conversion_by(spark, data_dir, "utm_source", 10, inputs)
 
 
-def conversion_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_by_device(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Visits, conversions and rate of every device category, by visits."""
-    return _conversion_by(spark, data_dir, "device_category", None)
+    return _conversion_by(spark, data_dir, "device_category", None, inputs)
 
 
-def conversion_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_by_city(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Visits, conversions and rate of the ten cities with the most visits."""
-    return _conversion_by(spark, data_dir, "geo_city", 10)
+    return _conversion_by(spark, data_dir, "geo_city", 10, inputs)
 
 
-def conversion_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_by_campaign(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Visits, conversions and rate of the ten campaigns with the most visits."""
-    return _conversion_by(spark, data_dir, "utm_campaign", 10)
+    return _conversion_by(spark, data_dir, "utm_campaign", 10, inputs)
 
 
-def classify_page_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_page_types(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Hits and distinct sessions on car cards and on other pages (null paths left out)."""
-    inputs = Inputs(spark, data_dir)
+    inputs = _inputs(spark, data_dir, inputs)
     markers = inputs.lists.product_page_marker
     typed = inputs.hits().where(F.col("hit_page_path").isNotNull()).select(
         page_type("hit_page_path", markers).alias("page_type"), "session_id"
@@ -131,18 +135,18 @@ def classify_page_types(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def product_view_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_view_campaigns(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Top ten campaigns by visits among sessions that viewed a car card."""
-    inputs = Inputs(spark, data_dir)
+    inputs = _inputs(spark, data_dir, inputs)
     labelled = inputs.labelled(["session_id", "utm_campaign"])
     viewers = product_viewer_ids(inputs.hits(), inputs.lists.product_page_marker)
     viewed = labelled.join(viewers, "session_id", "left_semi")
     return breakdown.top_k(breakdown.conversion_breakdown(viewed, "utm_campaign"), "visits", "utm_campaign", 10)
 
 
-def social_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def social_comparison(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Social-network traffic against the rest, and whether more social presence is advised."""
-    inputs = Inputs(spark, data_dir)
+    inputs = _inputs(spark, data_dir, inputs)
     labelled = inputs.labelled(["session_id", "utm_source"])
     return breakdown.social_comparison(labelled, flag_columns(inputs.lists)["is_social"])
 
@@ -157,9 +161,9 @@ def _flagged(inputs: Inputs, names: list[str], extra: list[str] | None = None) -
     return labelled.select("*", *[flags[n].alias(n) for n in names])
 
 
-def contingency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def contingency_tables(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Converted-by-group 2×2 tables for organic traffic, mobile devices and presence cities."""
-    inputs = Inputs(spark, data_dir)
+    inputs = _inputs(spark, data_dir, inputs)
     flagged = _flagged(inputs, [f for _, f in HYPOTHESES])
     tables = stats.contingency_tables(flagged, [(h, F.col(f)) for h, f in HYPOTHESES])
     return tables.orderBy("pos").drop("pos")
@@ -171,15 +175,15 @@ def _hypothesis_suite(inputs: Inputs) -> DataFrame:
     return stats.chi_square_tests(tables)
 
 
-def hypothesis_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def hypothesis_suite(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Yates-corrected chi-square test of conversion for each of the three groupings."""
-    tests = _hypothesis_suite(Inputs(spark, data_dir)).orderBy("pos")
+    tests = _hypothesis_suite(_inputs(spark, data_dir, inputs)).orderBy("pos")
     return tests.select("hypothesis", "cr1", "cr2", "chi2", "p_value", "cramers_v", "significant")
 
 
-def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_matrix(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Pearson correlations among visit number, device, organic, presence city and conversion."""
-    inputs = Inputs(spark, data_dir)
+    inputs = _inputs(spark, data_dir, inputs)
     flagged = _flagged(inputs, ["is_organic", "is_presence_city"], ["visit_number", "device_category"])
     variables = flagged.select(
         F.col("visit_number").cast("double").alias("visit_number"),
@@ -214,40 +218,40 @@ def summary_of(tests: DataFrame) -> DataFrame:
     )
 
 
-def conversion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_summary(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """One row: sessions, conversions, overall rate (%) and the three test verdicts."""
-    return summary_of(_hypothesis_suite(Inputs(spark, data_dir)))
+    return summary_of(_hypothesis_suite(_inputs(spark, data_dir, inputs)))
 
 
 # Data quality --------------------------------------------------------------------
 
 
-def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_shape(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Row and column counts of the sessions and hits tables as loaded."""
-    inputs = Inputs(spark, data_dir)
+    inputs = _inputs(spark, data_dir, inputs)
     return profile.table_shape(inputs.raw_sessions(), "ga_sessions").unionByName(
         profile.table_shape(inputs.hits(), "ga_hits")
     )
 
 
-def duplicate_session_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_session_count(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Session rows beyond the first for each session_id."""
-    return duplicate_key_count(Inputs(spark, data_dir).raw_sessions().select("session_id"), "session_id")
+    return duplicate_key_count(_inputs(spark, data_dir, inputs).raw_sessions().select("session_id"), "session_id")
 
 
-def dedup_sessions_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_sessions_keep_first(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """The first stored row of every session_id."""
-    return Inputs(spark, data_dir).sessions()
+    return _inputs(spark, data_dir, inputs).sessions()
 
 
-def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_value_profile(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Percent of nulls per session column after deduplication, where above zero."""
-    return profile.missing_profile(Inputs(spark, data_dir).sessions(), SESSION_COLUMNS)
+    return profile.missing_profile(_inputs(spark, data_dir, inputs).sessions(), SESSION_COLUMNS)
 
 
-def orphan_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_hits(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Hits whose session is not in the sessions table, per session_id; nothing is rejected."""
-    inputs = Inputs(spark, data_dir)
+    inputs = _inputs(spark, data_dir, inputs)
     per_session = (
         inputs.hits()
         .where(F.col("session_id").isNotNull())
@@ -262,44 +266,44 @@ def orphan_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_session.join(known, "session_id", "left_anti")
 
 
-def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_rows(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """A few columns of the three stored sessions with the smallest session_id."""
-    s = Inputs(spark, data_dir).sessions(["session_id", "visit_date", "utm_source", "device_category"])
+    s = _inputs(spark, data_dir, inputs).sessions(["session_id", "visit_date", "utm_source", "device_category"])
     return s.orderBy("session_id").limit(3)
 
 
 # Labels and flags ----------------------------------------------------------------
 
 
-def label_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_sessions(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Every deduplicated session with ``converted``: some hit is a target action."""
-    return Inputs(spark, data_dir).labelled(["session_id"])
+    return _inputs(spark, data_dir, inputs).labelled(["session_id"])
 
 
-def session_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_hit_counts(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """All hits and target hits of every deduplicated session (0 when it has none)."""
-    t = Inputs(spark, data_dir).with_hit_totals(["session_id"])
+    t = _inputs(spark, data_dir, inputs).with_hit_totals(["session_id"])
     return t.select("session_id", "total_events", "target_events", "has_hits")
 
 
-def target_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_sessions(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Distinct sessions of the hits table with a target hit, and their number of target hits."""
-    inputs = Inputs(spark, data_dir)
+    inputs = _inputs(spark, data_dir, inputs)
     return _targets(inputs.hits(), inputs.lists.target_action)
 
 
-def session_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_flags(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """The never-null traffic, location, device and visit flags of every deduplicated session."""
-    inputs = Inputs(spark, data_dir)
+    inputs = _inputs(spark, data_dir, inputs)
     cols = sorted(set(FLAG_INPUTS.values()))
     s = inputs.sessions(["session_id"] + cols)
     flags = flag_columns(inputs.lists)
     return s.select("session_id", *[flags[n].alias(n) for n in FLAG_NAMES])
 
 
-def visit_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_time_features(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Hour (12 when unreadable), weekday (Monday 0), month, weekend and log visit number."""
-    s = Inputs(spark, data_dir).sessions(["session_id", "visit_date", "visit_time", "visit_number"])
+    s = _inputs(spark, data_dir, inputs).sessions(["session_id", "visit_date", "visit_time", "visit_number"])
     t = time_columns()
     return s.select(
         "session_id",
@@ -314,20 +318,70 @@ def visit_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 APPROX_RSD = 0.01
 
 
-def approx_target_session_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_target_session_count(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Estimated number of distinct sessions with a target-action hit (orphans included)."""
-    inputs = Inputs(spark, data_dir)
+    inputs = _inputs(spark, data_dir, inputs)
     hits = inputs.hits().where(
         F.col("session_id").isNotNull() & in_list("event_action", inputs.lists.target_action)
     )
     return hits.agg(F.approx_count_distinct("session_id", APPROX_RSD).cast("double").alias("approx_sessions"))
 
 
-def approx_product_viewer_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_product_viewer_count(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Estimated number of distinct sessions that viewed a car card."""
-    inputs = Inputs(spark, data_dir)
+    inputs = _inputs(spark, data_dir, inputs)
     hits = inputs.hits().where(
         F.col("session_id").isNotNull() & contains_any("hit_page_path", inputs.lists.product_page_marker)
     )
     return hits.agg(F.approx_count_distinct("session_id", APPROX_RSD).cast("double").alias("approx_sessions"))
 
+
+
+# The whole analysis ------------------------------------------------------------------
+
+# Reports of a full analysis run, each written under its own name.
+ANALYSIS_REPORTS = {
+    "duplicate_session_count": duplicate_session_count,
+    "missing_value_profile": missing_value_profile,
+    "visits_by_month": visits_by_month,
+    "device_distribution": device_distribution,
+    "medium_distribution": medium_distribution,
+    "top_sources": top_sources,
+    "top_cities": top_cities,
+    "top_mediums_share": top_mediums_share,
+    "cr_by_device": cr_by_device,
+    "cr_organic_vs_paid": cr_organic_vs_paid,
+    "cr_presence_vs_other": cr_presence_vs_other,
+    "correlation_matrix": correlation_matrix,
+    "conversion_by_source": conversion_by_source,
+    "conversion_by_device": conversion_by_device,
+    "conversion_by_city": conversion_by_city,
+    "conversion_by_campaign": conversion_by_campaign,
+    "product_view_campaigns": product_view_campaigns,
+    "social_comparison": social_comparison,
+    "contingency_tables": contingency_tables,
+    "hypothesis_suite": hypothesis_suite,
+}
+
+
+def conversion_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole conversion analysis, ending in the one-row summary.
+
+    Labelled sessions are written once; every report is computed from that
+    table and written under ``out_dir/reports/<name>``; the summary is also
+    written as a headed CSV file without an index column.
+    """
+    from visitlens.plans.inputs import MaterialisedInputs
+    from visitlens.workspace import new_run_dir
+
+    out = out_dir or new_run_dir(spark, "conversion_analysis")
+    base = Inputs(spark, data_dir)
+    base.with_hit_totals().write.mode("overwrite").parquet(f"{out}/labelled_sessions")
+    inputs = MaterialisedInputs(spark, data_dir, spark.read.parquet(f"{out}/labelled_sessions"), base.lists)
+    for name, job in ANALYSIS_REPORTS.items():
+        job(spark, data_dir, inputs).write.mode("overwrite").parquet(f"{out}/reports/{name}")
+    summary = summary_of(_hypothesis_suite(inputs))
+    summary.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out}/summary_statistics")
+    return spark.read.parquet(f"{out}/labelled_sessions").transform(
+        lambda t: summary_of(_hypothesis_suite(MaterialisedInputs(spark, data_dir, t, base.lists)))
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from visitlens.config import SegmentLists, load_segment_lists
 from visitlens.operators.dedup import dedup_sessions_keep_first
 from visitlens.operators.labels import attach_hit_totals, label_sessions
+from visitlens.schemas import SESSION_COLUMNS
 from visitlens.sources.tables import read_hits, read_sessions
 
 
@@ -46,3 +47,28 @@ class Inputs:
     def with_hit_totals(self, columns: Sequence[str] | None = None) -> DataFrame:
         """Deduplicated sessions plus total_events, target_events, has_hits, converted."""
         return attach_hit_totals(self.sessions(columns), self.hits(), self.lists.target_action)
+
+
+class MaterialisedInputs(Inputs):
+    """Inputs served from one written table of labelled sessions.
+
+    A run that asks many questions of the same labelled sessions writes them
+    once (deduplicated, with hit totals and label) and answers every question
+    from that table, instead of deduplicating and joining the hits again each
+    time. The written table also cuts the lineage of the run.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, table: DataFrame, lists: SegmentLists):
+        super().__init__(spark, data_dir, lists)
+        self._table = table
+
+    def sessions(self, columns: Sequence[str] | None = None) -> DataFrame:
+        return self._table.select(*(list(columns) if columns is not None else SESSION_COLUMNS))
+
+    def labelled(self, columns: Sequence[str] | None = None) -> DataFrame:
+        cols = list(columns) if columns is not None else SESSION_COLUMNS
+        return self._table.select(*cols, "converted")
+
+    def with_hit_totals(self, columns: Sequence[str] | None = None) -> DataFrame:
+        cols = list(columns) if columns is not None else SESSION_COLUMNS
+        return self._table.select(*cols, "total_events", "target_events", "has_hits", "converted")
