@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from visitlens.config import SCORING_COLUMNS, SegmentLists
 from visitlens.functions.columns import encode_by_vocabulary
-from visitlens.operators.joins import join_small
 from visitlens.operators.segments import flag_columns, time_columns
 
 CATEGORY_COLUMNS = ["device_category", "utm_medium", "utm_source", "geo_country", "geo_city"]
@@ -117,21 +116,22 @@ def label_codes(sessions: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> D
     return distinct.select("column_name", "value", (F.row_number().over(w) - 1).cast("int").alias("code"))
 
 
-# Largest code table that is broadcast to the rows it encodes.
-MAX_BROADCAST_CODES = 1_000_000
-
-
 def encode_with_codes(df: DataFrame, codes: DataFrame, suffix: str, columns: list[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Replace each category column by ``<column><suffix>`` from a (column_name, value, code) table.
 
-    A value missing from the table gets the column's number of codes.
+    A value missing from the table gets the column's number of codes. Code
+    tables have one row per distinct value; adaptive execution broadcasts them
+    when their measured size is small and shuffles otherwise.
     """
     out = df
+    # One row per category column: a fixed, tiny bound, broadcast as is.
+    sizes = codes.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("_k"))
     for c in columns:
         table = codes.where(F.col("column_name") == c).select(F.col("value").alias(c), F.col("code").alias("_code"))
-        k = table.count()
-        out = join_small(out, table, c, "left", MAX_BROADCAST_CODES)
-        out = out.withColumn(f"{c}{suffix}", F.coalesce(F.col("_code"), F.lit(k)).cast("int")).drop("_code", c)
+        out = out.join(table, c, "left")
+        size = F.broadcast(sizes.select(F.col("column_name").alias("_cn"), "_k"))
+        out = out.withColumn("_cn", F.lit(c)).join(size, "_cn", "left")
+        out = out.withColumn(f"{c}{suffix}", F.coalesce(F.col("_code"), F.col("_k")).cast("int")).drop("_code", "_k", "_cn", c)
     return out
 
 

@@ -9,17 +9,17 @@ find the one bucket where the cut falls, and only that bucket's rows are ranked.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlens.operators.joins import join_small
 
-# Rows aimed for in the bucket where a cut falls.
-ROWS_PER_BUCKET = 50_000
-MAX_BUCKETS = 1 << 20
+# Hash buckets per group. The plan of a cut has at most one row per (group,
+# bucket), a bound fixed in advance, so it is broadcast without measuring it.
+# At ten billion rows a bucket holds about 150,000 rows: only one such bucket
+# per group is ever ranked.
+BUCKETS = 1 << 16
 
 
 def uniform(key: Column | str, seed: int) -> Column:
@@ -34,11 +34,12 @@ def smallest_per_group(
 ) -> DataFrame:
     """Adds ``flag``: the row is among the ``k`` smallest (score, tiebreak) of its group.
 
-    ``quotas`` holds (group..., k). Rows of groups without a quota are not chosen.
+    ``quotas`` holds (group..., k), one row per group; callers keep the number
+    of groups small (one for a sample, one per class for a split). Rows of
+    groups without a quota are not chosen.
     """
     group = list(group)
-    total = df.count()
-    buckets = int(min(MAX_BUCKETS, max(1, math.ceil(total / ROWS_PER_BUCKET))))
+    buckets = BUCKETS
     b = F.least(F.floor(F.col(score) * F.lit(buckets)).cast("long"), F.lit(buckets - 1))
     keyed = df.withColumn("_bucket", b)
     counts = keyed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
@@ -53,8 +54,8 @@ def smallest_per_group(
         .alias("_take"),
         (F.col("k") - F.col("_before")).alias("_need"),
     ).where(F.col("_take") != "none")
-    # One row per (group, bucket): bounded by groups × buckets.
-    tagged = join_small(keyed, plan, group + ["_bucket"], "left", max_rows=2 * MAX_BUCKETS)
+    # At most one row per (group, bucket) of the quotas: a fixed bound.
+    tagged = keyed.join(F.broadcast(plan), group + ["_bucket"], "left")
     rank = F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(score, tiebreak))
     full = tagged.where(F.col("_take") == "all").withColumn(flag, F.lit(True))
     part = (
