@@ -177,3 +177,27 @@ def test_clustered_tables_round_trip_and_prune(spark, sf001, scratch):
     finally:
         spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
     assert "SelectedBucketsCount: 1 out of 64" in hit_plan
+
+
+def test_csv_files_read_with_exact_line_numbers(spark, scratch):
+    # Made-up export files for the test; the big one is split into several scan tasks.
+    import os
+
+    header = "session_id,visit_number,geo_city"
+    os.makedirs(f"{scratch}/exports")
+    big = [header] + [f"s{i},{i % 9},city_{i % 13}" for i in range(20000)]
+    with open(f"{scratch}/exports/a.csv", "w") as fh:
+        fh.write("\n".join(big) + "\n")
+    with open(f"{scratch}/exports/b.csv", "w") as fh:
+        fh.write("geo_city,session_id\nMoscow,t1\n\nOmsk,t2\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        lines = csv_export.read_csv_lines(spark, f"{scratch}/exports", relative_to=f"{scratch}/exports")
+        got = {(r.file_name, r.line_number): r.line for r in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = {("a.csv", i + 1): t for i, t in enumerate(big)}
+    expected.update({("b.csv", 1): "geo_city,session_id", ("b.csv", 2): "Moscow,t1", ("b.csv", 3): "", ("b.csv", 4): "Omsk,t2"})
+    assert got == expected
+    parsed = csv_export.parse_session_csv(spark.createDataFrame(list((k[0], k[1], v) for k, v in got.items()), "file_name string, line_number int, line string"))
+    assert parsed.count() == 20002

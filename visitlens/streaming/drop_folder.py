@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from visitlens.plans.ingest import FILE_ORDER, drop_hits_with_ids, first_new_sessions
+from visitlens.plans.ingest import drop_hits_with_ids, first_new_sessions
 from visitlens.schemas import HIT_COLUMNS, SESSION_COLUMNS
 from visitlens.sources import drop_files
 from visitlens.sources.store import BATCH_COLUMN, TableStore
@@ -118,8 +118,8 @@ def run_drop_folder(
     stream = drop_folder_stream(spark, folder, relative_to, archive_dir, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        ordered = batch.orderBy(*FILE_ORDER)
-        load_drop_batch(batch.sparkSession, ordered, store, epoch_id + 1)
+        # File order is applied inside the load through explicit order keys.
+        load_drop_batch(batch.sparkSession, batch, store, epoch_id + 1)
 
     query = (
         stream.writeStream.foreachBatch(each_batch)
