@@ -8,6 +8,8 @@ and top-k, so the plans stay a handful of stages at any scale.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -339,6 +341,9 @@ def approx_product_viewer_count(spark: SparkSession, data_dir: str, inputs: Inpu
 
 # The whole analysis ------------------------------------------------------------------
 
+# Reports submitted to Spark at the same time during a full analysis run.
+REPORT_THREADS = 4
+
 # Reports of a full analysis run, each written under its own name.
 ANALYSIS_REPORTS = {
     "duplicate_session_count": duplicate_session_count,
@@ -378,8 +383,14 @@ def conversion_analysis(spark: SparkSession, data_dir: str, out_dir: str | None
     base = Inputs(spark, data_dir)
     base.with_hit_totals().write.mode("overwrite").parquet(f"{out}/labelled_sessions")
     inputs = MaterialisedInputs(spark, data_dir, spark.read.parquet(f"{out}/labelled_sessions"), base.lists)
-    for name, job in ANALYSIS_REPORTS.items():
+    # The reports are independent small jobs over one written table; submitting
+    # them together lets the scheduler run their tasks side by side.
+    def write_report(item):
+        name, job = item
         job(spark, data_dir, inputs).write.mode("overwrite").parquet(f"{out}/reports/{name}")
+
+    with ThreadPoolExecutor(max_workers=REPORT_THREADS) as pool:
+        list(pool.map(write_report, ANALYSIS_REPORTS.items()))
     summary = summary_of(_hypothesis_suite(inputs))
     summary.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out}/summary_statistics")
     return spark.read.parquet(f"{out}/labelled_sessions").transform(

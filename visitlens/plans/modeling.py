@@ -17,7 +17,7 @@ from visitlens.ml import models
 from visitlens.ml.requests import request_base, request_features as _request_features
 from visitlens.operators import sampling
 from visitlens.operators.auc import auc_by_group
-from visitlens.operators.labels import target_sessions as _targets
+from visitlens.operators.labels import attach_hit_totals, target_sessions as _targets
 from visitlens.plans.inputs import Inputs
 from visitlens.sources.tables import read_table
 from visitlens.workspace import shared_root
@@ -54,10 +54,16 @@ def _full_base(inputs: Inputs) -> DataFrame:
 
 
 def features_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 features and the label of the full model for every labelled session."""
+    """The 20 features and the label of the full model for every labelled session.
+
+    Codes and features come from the same deduplicated sessions, so Spark
+    deduplicates once and reuses the exchange for both.
+    """
     inputs = Inputs(spark, data_dir)
-    codes = feat.label_codes(inputs.sessions(["session_id"] + feat.CATEGORY_COLUMNS))
-    encoded = feat.encode_with_codes(_full_base(inputs), codes, "_encoded")
+    sessions = inputs.sessions(feat.FEATURE_INPUTS)
+    totals = attach_hit_totals(sessions, inputs.hits(), inputs.lists.target_action)
+    codes = feat.label_codes(sessions)
+    encoded = feat.encode_with_codes(feat.full_base(totals, inputs.lists), codes, "_encoded")
     return encoded.select("session_id", "label", *feat.FULL_FEATURES)
 
 
@@ -71,7 +77,7 @@ def features_fast(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     sessions = inputs.sessions(feat.FEATURE_INPUTS)
     base = feat.fast_base(_fast_labelled(inputs, sessions), inputs.lists)
-    codes = feat.label_codes(inputs.sessions(["session_id"] + feat.CATEGORY_COLUMNS))
+    codes = feat.label_codes(sessions)
     return feat.encode_with_codes(base, codes, "_enc").select("session_id", "label", *feat.FAST_FEATURES)
 
 
