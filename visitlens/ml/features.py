@@ -147,10 +147,15 @@ def scoring_codes_column(value: Column | str, column: str, lists: SegmentLists)
 
 
 def scoring_codes(sessions: DataFrame, lists: SegmentLists, columns: list[str] = SCORING_COLUMNS) -> DataFrame:
-    """(column_name, value, code) for the distinct values, null included, of each column."""
-    parts = None
+    """(column_name, value, code) for the distinct values, null included, of each column.
+
+    One scan: each session row is unpivoted to (column, value) pairs, reduced to
+    distinct pairs, and coded by its column's vocabulary.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]))
+    distinct = sessions.select(pairs.alias("p")).select("p.column_name", "p.value").distinct()
+    code = None
     for c in columns:
-        d = sessions.select(F.lit(c).alias("column_name"), F.col(c).alias("value")).distinct()
-        d = d.select("column_name", "value", scoring_codes_column(F.col("value"), c, lists).alias("code"))
-        parts = d if parts is None else parts.unionByName(d)
-    return parts
+        this = scoring_codes_column(F.col("value"), c, lists)
+        code = F.when(F.col("column_name") == c, this) if code is None else code.when(F.col("column_name") == c, this)
+    return distinct.select("column_name", "value", code.cast("int").alias("code"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from visitlens.operators.dedup import keep_first
 from visitlens.operators.ids import assign_ids, group_offsets
+from visitlens.operators.joins import join_small
 from visitlens.schemas import HIT_COLUMNS, SESSION_COLUMNS
 from visitlens.sources import csv_export, drop_files
 from visitlens.sources.tables import SOURCE_FILE, SOURCE_ROW, read_table, with_stored_order
@@ -41,6 +42,23 @@ def csv_reject_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_export.csv_reject_lines(_csv_lines(spark, data_dir))
 
 
+# Most candidate keys broadcast against the stored keys in one load.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def drop_stored(candidates: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """Candidates (one row per session_id) whose key is not among the stored keys.
+
+    A load offers few keys against a large stored table. An anti-join cannot
+    broadcast its left side, so the stored keys that clash are found first with
+    a semi-join that broadcasts the (size-checked) candidate keys, and only
+    those few clashes are anti-joined away.
+    """
+    keys = candidates.select("session_id")
+    clashing = join_small(stored_keys.select("session_id"), keys, "session_id", "left_semi", MAX_BROADCAST_KEYS)
+    return candidates.join(clashing.distinct(), "session_id", "left_anti")
+
+
 def new_csv_sessions(parsed: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Parsed CSV sessions to insert: non-null keys not stored, first line of each key.
 
@@ -48,7 +66,7 @@ def new_csv_sessions(parsed: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """
     candidates = parsed.where(F.col("session_id").isNotNull())
     first = keep_first(candidates, "session_id", ["file_name", "line_number"], SESSION_COLUMNS)
-    return first.join(stored_keys, "session_id", "left_anti")
+    return drop_stored(first, stored_keys)
 
 
 # Drop files -------------------------------------------------------------------------
@@ -84,7 +102,7 @@ def first_new_sessions(candidates: DataFrame, stored_keys: DataFrame) -> DataFra
     """Candidates to insert: first record of each key in file order, unless the key is stored."""
     cols = SESSION_COLUMNS + ["file_name", "arrived_at", "position"]
     first = keep_first(candidates, "session_id", FILE_ORDER + ["position"], cols)
-    return first.join(stored_keys, "session_id", "left_anti")
+    return drop_stored(first, stored_keys)
 
 
 def insert_ignore_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
