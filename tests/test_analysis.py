@@ -154,3 +154,27 @@ def test_plans_read_only_needed_columns_and_use_no_python(spark, sf001):
     assert "utm_keyword" not in plan and "geo_city" not in plan
     assert "ReadSchema: struct<session_id:string,device_category:string,_tmp_metadata_row_index:bigint>" in plan
     assert "ReadSchema: struct<session_id:string,event_action:string>" in plan
+
+
+def test_new_vs_returning_matches_its_table(spark, sf001):
+    rows = {r.segment: r for r in analysis.new_vs_returning(spark, sf001).collect()}
+    s = spark.read.parquet(f"{sf001}/ga_sessions.parquet")
+    labels = {r.session_id: r.converted for r in analysis.label_sessions(spark, sf001).collect()}
+    firsts = {r.session_id: r.is_first_visit for r in analysis.session_flags(spark, sf001).collect()}
+    new = [labels[k] for k, f in firsts.items() if f]
+    ret = [labels[k] for k, f in firsts.items() if not f]
+    assert (rows["new"].visits, rows["new"].conversions) == (len(new), sum(new))
+    assert (rows["returning"].visits, rows["returning"].conversions) == (len(ret), sum(ret))
+    assert rows["new"].chi2 == rows["returning"].chi2
+    assert s.count() >= len(firsts)
+
+
+@pytest.mark.parametrize("name", ["conversion_by_visit_hour"])
+def test_added_breakdowns_match_reference_sql(spark, sf001, name):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+    df = getattr(analysis, name)(spark, sf001)
+    res = con.execute(getattr(sql, name.upper() + "_SQL"))
+    assert df.columns == [d[0] for d in res.description]
+    assert _norm(df.collect()) == _norm(res.fetchall())

@@ -14,6 +14,7 @@ CASES = {
     "encode_scoring_categories": sql.ENCODE_SCORING_CATEGORIES_SQL,
     "features_full": sql.FEATURES_FULL_SQL,
     "features_fast": sql.FEATURES_FAST_SQL,
+    "feature_auc": sql.FEATURE_AUC_SQL,
 }
 
 

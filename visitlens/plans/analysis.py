@@ -153,6 +153,38 @@ def social_comparison(spark: SparkSession, data_dir: str, inputs: Inputs | None
     return breakdown.social_comparison(labelled, flag_columns(inputs.lists)["is_social"])
 
 
+def conversion_by_visit_hour(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
+    """Visits, conversions and rate per hour of the visit (unreadable times count as hour 12)."""
+    labelled = _inputs(spark, data_dir, inputs).labelled(["session_id", "visit_time"])
+    hours = labelled.select(time_columns()["visit_hour"].alias("visit_hour"), "converted")
+    return breakdown.conversion_breakdown(hours, "visit_hour").orderBy("visit_hour")
+
+
+def new_vs_returning(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
+    """First visits against returning visits: visits, conversions, rate, and the Yates test between them.
+
+    Both rows come from one 2×2 table, so the test columns repeat on each; a
+    null visit number counts as returning. Segments without visits are left out.
+    """
+    inputs = _inputs(spark, data_dir, inputs)
+    flagged = _flagged(inputs, ["is_first_visit"])
+    test = stats.chi_square_tests(stats.contingency_tables(flagged, [("new_visitor", F.col("is_first_visit"))]))
+    rows = F.array(
+        F.struct(F.lit("new").alias("segment"), (F.col("a") + F.col("b")).alias("visits"), F.col("a").alias("conversions")),
+        F.struct(F.lit("returning").alias("segment"), (F.col("c") + F.col("d")).alias("visits"), F.col("c").alias("conversions")),
+    )
+    out = test.select(F.explode(rows).alias("r"), "chi2", "p_value", "significant")
+    return out.select(
+        "r.segment",
+        F.col("r.visits").cast("long").alias("visits"),
+        F.col("r.conversions").cast("long").alias("conversions"),
+        percent("r.conversions", "r.visits").alias("cr"),
+        "chi2",
+        "p_value",
+        "significant",
+    ).where(F.col("visits") > 0)
+
+
 # Statistics ----------------------------------------------------------------------
 
 

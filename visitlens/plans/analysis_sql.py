@@ -319,3 +319,14 @@ SELECT (SELECT count(*) FROM labelled) AS total_sessions,
        (SELECT significant FROM suite WHERE hypothesis = 'mobile') AS hypothesis_2_significant,
        (SELECT significant FROM suite WHERE hypothesis = 'presence_city') AS hypothesis_3_significant
 """
+
+CONVERSION_BY_VISIT_HOUR_SQL = VISIT_TIME_FEATURES_SQL.replace(
+    "SELECT session_id,\n       CASE WHEN ok", "SELECT session_id, converted,\n       CASE WHEN ok", 1
+).replace("  SELECT session_id, visit_date, visit_number,", "  SELECT session_id, visit_date, visit_number, converted,", 1).replace(
+    "  FROM sessions\n)", "  FROM labelled\n)", 1
+)
+CONVERSION_BY_VISIT_HOUR_SQL = (
+    "SELECT visit_hour, count(*) AS visits, count(*) FILTER (WHERE converted) AS conversions,\n"
+    "       100.0 * count(*) FILTER (WHERE converted) / count(*) AS cr\n"
+    "FROM (\n" + CONVERSION_BY_VISIT_HOUR_SQL + "\n) GROUP BY visit_hour"
+)

@@ -73,3 +73,23 @@ SELECT session_id,
 {_encoded('_enc')}
 FROM timed t
 """
+
+_FAST = ["visit_number", "visit_hour", "visit_dayofweek", "is_organic", "is_mobile", "is_desktop", "is_first_visit"] + [
+    f"{c}_enc" for c in _CATEGORIES
+]
+
+# Per feature: P(positive > negative) + ½ P(tie) over all positive/negative pairs.
+FEATURE_AUC_SQL = (
+    "WITH f AS (\n" + FEATURES_FAST_SQL + "\n), long AS (\n"
+    + "\n  UNION ALL\n".join(f"  SELECT '{x}' AS feature, {x}::DOUBLE AS value, label FROM f" for x in _FAST)
+    + """
+), c AS (
+  SELECT feature, value, count(*) FILTER (WHERE label = 1)::DOUBLE AS pos, count(*) FILTER (WHERE label = 0)::DOUBLE AS neg
+  FROM long GROUP BY feature, value
+), w AS (
+  SELECT *, coalesce(sum(neg) OVER (PARTITION BY feature ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+  FROM c
+)
+SELECT feature, sum(pos * (below + 0.5 * neg)) / nullif(sum(pos) * sum(neg), 0) AS auc FROM w GROUP BY feature
+"""
+)
