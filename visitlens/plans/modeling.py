@@ -25,12 +25,14 @@ from visitlens.workspace import shared_root
 TEST_SHARE = 0.2
 SAMPLE_SIZE = 200_000
 FULL_MODELS = ["logistic", "forest", "boosting"]
+# Layout version of saved bundles; a new layout never reads an old one.
+BUNDLE_FORMAT = "bundle-v1"
 
 
 def models_root(spark: SparkSession, data_dir: str) -> str:
     """Folder of the bundles trained on one data folder."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_root(spark)}/visitlens/models/{digest}"
+    return f"{shared_root(spark)}/visitlens/models/{BUNDLE_FORMAT}/{digest}"
 
 
 # Codes and features ---------------------------------------------------------------
