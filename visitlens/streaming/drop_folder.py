@@ -62,7 +62,7 @@ def load_drop_batch(spark: SparkSession, files: DataFrame, store: TableStore, ba
         hits = drop_hits_with_ids(files, base)
         hits_out = hits.select("id", *HIT_COLUMNS, now.alias("created_at"), F.lit(batch_id).cast("long").alias(BATCH_COLUMN))
 
-        verdicts = drop_files.file_verdicts(files).drop("_obj")
+        verdicts = drop_files.file_verdicts(files).drop("_obj", "_session_recs", "_hit_recs")
         inserted = new_sessions.groupBy("file_name").agg(F.count(F.lit(1)).cast("int").alias("_ins"))
         loaded = F.col("reason").isNull()
         report = verdicts.join(inserted, "file_name", "left").select(
