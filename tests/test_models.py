@@ -67,3 +67,15 @@ def test_unseen_categories_get_the_extra_code(spark):
     assert row.device_category_enc == 2 and row.utm_medium_enc == 0
     field = model.transform(new).schema["device_category_enc"]
     assert not field.metadata.get("ml_attr")
+
+
+def test_logistic_scores_exactly_the_test_rows_and_refits_identically(spark, sf001):
+    first = modeling.train_logistic(spark, sf001)
+    again = modeling.train_logistic(spark, sf001)
+    split = modeling.stratified_split(spark, sf001).where(F.col("split") == "test")
+    a = {r.session_id: r.probability for r in first.collect()}
+    b = {r.session_id: r.probability for r in again.collect()}
+    assert set(a) == {r.session_id for r in split.collect()}
+    assert a == b
+    labels = {r.session_id: int(r.converted) for r in split.collect()}
+    assert {r.session_id: r.label for r in first.collect()} == labels
