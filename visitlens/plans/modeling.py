@@ -20,7 +20,7 @@ from visitlens.operators.auc import auc_by_group
 from visitlens.operators.labels import attach_hit_totals, target_sessions as _targets
 from visitlens.plans.inputs import Inputs
 from visitlens.sources.tables import read_table
-from visitlens.workspace import shared_root
+from visitlens.workspace import ensure_checkpoint_dir, shared_root
 
 TEST_SHARE = 0.2
 SAMPLE_SIZE = 200_000
@@ -132,8 +132,19 @@ def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 # Full models --------------------------------------------------------------------------
 
 
+def _materialised(df: DataFrame) -> DataFrame:
+    """Write a derived table once to the shared folder; later passes read it, not its lineage.
+
+    The exact split scans its input several times (bucket counts, then the
+    rows), and training scans it again; without this each scan would repeat
+    deduplication and labelling.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _split_full(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    base = _full_base(inputs)
+    base = _materialised(_full_base(inputs))
     split = sampling.stratified_split(
         base.select("session_id", (F.col("label") == 1).alias("converted")), "session_id", "converted", TEST_SHARE, models.SEED
     ).select("session_id", "split")
@@ -257,7 +268,7 @@ def train_fast_model(spark: SparkSession, data_dir: str, root: str | None = None
     root = root or models_root(spark, data_dir)
     inputs = Inputs(spark, data_dir)
     sample = sampling.sample_exact(inputs.sessions(feat.FEATURE_INPUTS), "session_id", SAMPLE_SIZE, models.SEED)
-    base = feat.fast_base(_fast_labelled(inputs, sample), inputs.lists)
+    base = _materialised(feat.fast_base(_fast_labelled(inputs, sample), inputs.lists))
     split = sampling.stratified_split(
         base.select("session_id", (F.col("label") == 1).alias("converted")), "session_id", "converted", TEST_SHARE, models.SEED
     ).select("session_id", "split")
