@@ -178,3 +178,25 @@ def test_added_breakdowns_match_reference_sql(spark, sf001, name):
     res = con.execute(getattr(sql, name.upper() + "_SQL"))
     assert df.columns == [d[0] for d in res.description]
     assert _norm(df.collect()) == _norm(res.fetchall())
+
+
+def test_hot_keys_give_whole_results(spark, scratch):
+    # One session holds a third of all hits, and one key repeats across a third of the session rows.
+    n = 3000
+    sessions = [(f"s{i}", "mobile" if i % 2 else "desktop") for i in range(n)] + [("s0", "tablet")] * (n // 2)
+    spark.createDataFrame(sessions, "session_id string, device_category string").coalesce(1).write.parquet(
+        f"{scratch}/ga_sessions.parquet"
+    )
+    hits = [(f"s{i}", "sub_submit_success" if i % 10 == 0 else "view") for i in range(n)] + [("s1", "view")] * (2 * n)
+    spark.createDataFrame(hits, "session_id string, event_action string").repartition(6).write.parquet(
+        f"{scratch}/ga_hits.parquet"
+    )
+    from visitlens.config import lists_as_table
+
+    lists_as_table(spark, SegmentLists.defaults()).write.parquet(f"{scratch}/segment_lists.parquet")
+    rows = {r.device_category: (r.visits, r.conversions) for r in analysis.conversion_by_device(spark, scratch).collect()}
+    conv = {i for i in range(n) if i % 10 == 0}
+    assert rows["desktop"] == (n // 2, len([i for i in conv if i % 2 == 0]))
+    assert rows["mobile"] == (n // 2, 0)
+    counts = {r.session_id: r.total_events for r in analysis.session_hit_counts(spark, scratch).collect()}
+    assert counts["s1"] == 2 * n + 1 and counts["s0"] == 1 and len(counts) == n

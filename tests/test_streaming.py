@@ -76,3 +76,26 @@ def test_hit_counts_survive_restart(spark, scratch):
     wave(more)
     got = {r.session_id: (r.hits, r.target_hits, r.converted) for r in current_labels(spark, f"file:{scratch}/counts").collect()}
     assert got == {"s1": (3, 2, True), "s2": (2, 1, True), "s3": (1, 0, False)}
+
+
+def test_replayed_batch_changes_nothing(spark, scratch):
+    # Made-up drop files for the test.
+    from visitlens.schemas import SESSION_COLUMNS
+    from visitlens.streaming.drop_folder import load_drop_batch
+
+    store = TableStore(f"file:{scratch}/store")
+    stored = spark.createDataFrame([("old",)], "session_id string")
+    seed_sessions(spark, store, stored.select("session_id", *[F.lit(None).alias(c) for c in SESSION_COLUMNS[1:]]))
+    files = spark.createDataFrame(
+        [
+            ("d/a.json", "2024-01-01 00:00:00", '{"sessions": [{"session_id": "n1"}], "hits": [{"session_id": "n1"}, {"session_id": "old"}]}'),
+            ("d/b.json", "2024-01-02 00:00:00", '{"sessions": [{"session_id": "n1"}, {"session_id": "x", "bad": 1}]}'),
+        ],
+        "file_name string, arrived_at string, body string",
+    ).withColumn("arrived_at", F.to_timestamp("arrived_at"))
+    load_drop_batch(spark, files, store, 1)
+    first = (store.read(spark, "sessions").count(), store.read(spark, "hits").count(), load_report(spark, store).count())
+    load_drop_batch(spark, files, store, 1)
+    again = (store.read(spark, "sessions").count(), store.read(spark, "hits").count(), load_report(spark, store).count())
+    assert first == again == (2, 2, 2)
+    assert {r.id for r in store.read(spark, "hits").collect()} == {1, 2}
