@@ -54,6 +54,9 @@ def drop_stored(candidates: DataFrame, stored_keys: DataFrame) -> DataFrame:
     a semi-join that broadcasts the (size-checked) candidate keys, and only
     those few clashes are anti-joined away.
     """
+    # Candidates are few but costly to derive (parsing, first-record choice):
+    # write them once so the size check and the joins read the written rows.
+    candidates = _cut(candidates.sparkSession, candidates)
     keys = candidates.select("session_id")
     clashing = join_small(stored_keys.select("session_id"), keys, "session_id", "left_semi", MAX_BROADCAST_KEYS)
     return candidates.join(clashing.distinct(), "session_id", "left_anti")
@@ -215,9 +218,10 @@ def _cut(spark: SparkSession, df: DataFrame) -> DataFrame:
 def insert_strict_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict-mode session load: any repeated session key makes its whole file fail."""
     files_df = _drop_files(spark, data_dir)
-    verdicts = drop_files.file_verdicts(files_df)
+    # Parsed once and written: the decision rounds read the verdicts many times.
+    verdicts = _cut(spark, drop_files.file_verdicts(files_df).drop("_obj"))
     valid = verdicts.where(F.col("reason").isNull()).select("file_name", "arrived_at")
-    candidates = drop_files.aligned_records(files_df, "session")
+    candidates = drop_files.aligned_records(files_df, "session", verdicts)
     stored = read_table(spark, data_dir, "ga_sessions").select("session_id").distinct()
     return strict_file_decisions(candidates, stored, valid)
 
@@ -233,12 +237,16 @@ def hits_with_ids(hits_scan: DataFrame, base: int = 0) -> DataFrame:
     return assign_ids(ordered, offsets, [SOURCE_FILE], SOURCE_ROW, base).select("id", *HIT_COLUMNS)
 
 
-def drop_hits_with_ids(files: DataFrame, base: int) -> DataFrame:
-    """Hits of valid drop files with ids after ``base``, increasing in load order."""
-    verdicts = drop_files.file_verdicts(files).where(F.col("reason").isNull())
-    per_file = verdicts.select("file_name", "arrived_at", F.col("hits_offered").cast("long").alias("_n"))
+def drop_hits_with_ids(files: DataFrame, base: int, verdicts: DataFrame | None = None) -> DataFrame:
+    """Hits of valid drop files with ids after ``base``, increasing in load order.
+
+    Rejected files count zero hits, so they take no ids.
+    """
+    verdicts = verdicts if verdicts is not None else drop_files.file_verdicts(files)
+    n = F.when(F.col("reason").isNull(), F.col("hits_offered")).otherwise(F.lit(0)).cast("long")
+    per_file = verdicts.select("file_name", "arrived_at", n.alias("_n"))
     offsets = group_offsets(per_file, ["file_name"], FILE_ORDER, "_n")
-    hits = drop_files.aligned_records(files, "hit")
+    hits = drop_files.aligned_records(files, "hit", verdicts)
     return assign_ids(hits, offsets, ["file_name"], "position", base)
 
 

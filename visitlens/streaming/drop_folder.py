@@ -50,19 +50,20 @@ def load_drop_batch(spark: SparkSession, files: DataFrame, store: TableStore, ba
     record in (arrived_at, file_name, position) order) and append all their
     hits with increasing ids; rejected files write nothing but their report row.
     """
-    files = files.persist(StorageLevel.MEMORY_AND_DISK)
+    # Each body is parsed once per batch; every step below reads the parsed rows.
+    parsed = drop_files.file_verdicts(files).drop("_obj").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         now = F.current_timestamp()
         stored_keys = store.read(spark, "sessions", before_batch=batch_id).select("session_id")
-        candidates = drop_files.aligned_records(files, "session")
+        candidates = drop_files.aligned_records(files, "session", parsed)
         new_sessions = first_new_sessions(candidates, stored_keys)
         sessions_out = new_sessions.select(*SESSION_COLUMNS, now.alias("created_at"), F.lit(batch_id).cast("long").alias(BATCH_COLUMN))
 
         base = store.max_hit_id(spark, batch_id)
-        hits = drop_hits_with_ids(files, base)
+        hits = drop_hits_with_ids(files, base, parsed)
         hits_out = hits.select("id", *HIT_COLUMNS, now.alias("created_at"), F.lit(batch_id).cast("long").alias(BATCH_COLUMN))
 
-        verdicts = drop_files.file_verdicts(files).drop("_obj", "_session_recs", "_hit_recs")
+        verdicts = parsed.drop("_session_recs", "_hit_recs")
         inserted = new_sessions.groupBy("file_name").agg(F.count(F.lit(1)).cast("int").alias("_ins"))
         loaded = F.col("reason").isNull()
         report = verdicts.join(inserted, "file_name", "left").select(
@@ -82,7 +83,7 @@ def load_drop_batch(spark: SparkSession, files: DataFrame, store: TableStore, ba
         store.write_batch(report, "reports")
         store.commit(spark, batch_id, base + int(total_hits))
     finally:
-        files.unpersist()
+        parsed.unpersist()
 
 
 def drop_folder_stream(
