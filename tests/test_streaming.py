@@ -99,3 +99,21 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     again = (store.read(spark, "sessions").count(), store.read(spark, "hits").count(), load_report(spark, store).count())
     assert first == again == (2, 2, 2)
     assert {r.id for r in store.read(spark, "hits").collect()} == {1, 2}
+
+
+def test_hit_counts_keep_running_on_an_interval(spark, scratch):
+    lists = SegmentLists.defaults()
+    src = f"file:{scratch}/hits"
+    df = spark.createDataFrame([("s1", "sub_submit_success"), ("s1", "x")], "session_id string, event_action string")
+    full = df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in HIT_SCHEMA.fields])
+    full.write.parquet(src)
+    stream = spark.readStream.schema(HIT_SCHEMA).parquet(src)
+    query = run_hit_counts(spark, stream, lists.target_action, f"file:{scratch}/counts", f"file:{scratch}/ck", every="1 second")
+    try:
+        query.processAllAvailable()
+        full.write.mode("append").parquet(src)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {r.session_id: (r.hits, r.target_hits) for r in current_labels(spark, f"file:{scratch}/counts").collect()}
+    assert got == {"s1": (4, 2)}

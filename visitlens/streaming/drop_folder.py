@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,10 +111,14 @@ def run_drop_folder(
     relative_to: str,
     archive_dir: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> None:
+    every: str | None = None,
+) -> StreamingQuery | None:
     """Drain the folder: load every file not yet taken, then stop.
 
-    Does nothing when no new file exists. Safe to run again at any time.
+    Does nothing when no new file exists. Safe to run again at any time. With
+    ``every`` (such as '1 minute') the loader keeps running, taking new files
+    at that interval, and the running query is returned instead; empty files
+    are then reported by ``report_empty_files`` when the caller runs it.
     """
     store.create_if_absent(spark)
     stream = drop_folder_stream(spark, folder, relative_to, archive_dir, max_files_per_trigger)
@@ -122,14 +127,13 @@ def run_drop_folder(
         # File order is applied inside the load through explicit order keys.
         load_drop_batch(batch.sparkSession, batch, store, epoch_id + 1)
 
-    query = (
-        stream.writeStream.foreachBatch(each_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     report_empty_files(spark, [folder] + ([archive_dir] if archive_dir else []), store, relative_to)
+    return None
 
 
 def empty_files(spark: SparkSession, folders: list[str], relative_to: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from visitlens.functions.columns import in_list
 
@@ -30,9 +31,12 @@ def running_counts(hits: DataFrame, actions: Sequence[str]) -> DataFrame:
 
 
 def run_hit_counts(
-    spark: SparkSession, hits: DataFrame, actions: Sequence[str], table: str, checkpoint: str
-) -> None:
-    """Process all available hits, writing changed counts per micro-batch, then stop."""
+    spark: SparkSession, hits: DataFrame, actions: Sequence[str], table: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery | None:
+    """Process all available hits, writing changed counts per micro-batch, then stop.
+
+    With ``every`` (such as '30 seconds') the query keeps running and is returned.
+    """
 
     def write_changes(changed: DataFrame, epoch_id: int) -> None:
         (
@@ -43,15 +47,17 @@ def run_hit_counts(
             .parquet(table)
         )
 
-    query = (
+    writer = (
         running_counts(hits, actions)
         .writeStream.outputMode("update")
         .foreachBatch(write_changes)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return None
 
 
 def current_labels(spark: SparkSession, table: str) -> DataFrame:
