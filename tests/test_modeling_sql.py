@@ -15,6 +15,7 @@ CASES = {
     "features_full": sql.FEATURES_FULL_SQL,
     "features_fast": sql.FEATURES_FAST_SQL,
     "feature_auc": sql.FEATURE_AUC_SQL,
+    "balanced_class_weights": sql.BALANCED_CLASS_WEIGHTS_SQL,
 }
 
 

@@ -93,3 +93,22 @@ FEATURE_AUC_SQL = (
 SELECT feature, sum(pos * (below + 0.5 * neg)) / nullif(sum(pos) * sum(neg), 0) AS auc FROM w GROUP BY feature
 """
 )
+
+# Training rows per class after the stratified 80/20 split: each class gives
+# floor(t · n_c / n) test rows with t = ceil(0.2 · n); one leftover test row goes
+# to the class with the larger fractional part (the converted class on a tie).
+BALANCED_CLASS_WEIGHTS_SQL = LABELLED_SESSIONS_CTE + """
+, classes AS (
+  SELECT converted, count(*) AS n_c FROM labelled GROUP BY converted
+), quota AS (
+  SELECT converted, n_c, sum(n_c) OVER () AS n, ceil(0.2 * sum(n_c) OVER ()) AS t FROM classes
+), parts AS (
+  SELECT *, floor(t * n_c / n) AS base, t * n_c / n - floor(t * n_c / n) AS frac FROM quota
+), ranked AS (
+  SELECT *, t - sum(base) OVER () AS leftover,
+         row_number() OVER (ORDER BY frac DESC, converted::INT DESC) AS pick FROM parts
+), train AS (
+  SELECT converted, (n_c - base - CASE WHEN pick <= leftover THEN 1 ELSE 0 END)::BIGINT AS train_rows FROM ranked
+)
+SELECT converted, train_rows, sum(train_rows) OVER () / (2.0 * train_rows) AS weight FROM train
+"""
