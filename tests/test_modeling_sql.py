@@ -16,13 +16,14 @@ CASES = {
     "features_fast": sql.FEATURES_FAST_SQL,
     "feature_auc": sql.FEATURE_AUC_SQL,
     "balanced_class_weights": sql.BALANCED_CLASS_WEIGHTS_SQL,
+    "request_features": sql.REQUEST_FEATURES_SQL,
 }
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, sf001, name):
     con = duckdb.connect()
-    for t in ["ga_sessions", "ga_hits", "segment_lists"]:
+    for t in ["ga_sessions", "ga_hits", "segment_lists", "score_requests"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
     df = getattr(modeling, name)(spark, sf001)
     res = con.execute(CASES[name])

@@ -112,3 +112,58 @@ BALANCED_CLASS_WEIGHTS_SQL = LABELLED_SESSIONS_CTE + """
 )
 SELECT converted, train_rows, sum(train_rows) OVER () / (2.0 * train_rows) AS weight FROM train
 """
+
+
+def _request_number(field: str, default: int) -> str:
+    path = f"'$.{field}'"
+    t = f"json_type(body, {path})"
+    s = f"json_extract_string(body, {path})"
+    return f"""CASE
+      WHEN json_extract(body, {path}) IS NULL THEN {default}
+      WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({s} AS INTEGER)
+      WHEN {t} = 'DOUBLE' THEN TRY_CAST(trunc(TRY_CAST({s} AS DOUBLE)) AS INTEGER)
+      WHEN {t} = 'VARCHAR' AND regexp_full_match({s}, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(trim({s}, ' \\t\\n\\r') AS INTEGER)
+      END"""
+
+
+def _request_code(column: str) -> str:
+    v = f"json_extract_string(body, '$.{column}')"
+    return f"""coalesce(
+      (SELECT min(l.position) FROM segment_lists l
+       WHERE l.list_name = 'score_{column}' AND {v} IS NOT NULL
+         AND (contains(lower({v}), lower(l.item)) OR contains(lower(l.item), lower({v})))),
+      (SELECT count(*) FROM segment_lists l WHERE l.list_name = 'score_{column}'))::INT"""
+
+
+# One row per request: JSON validity, numbers with defaults for absent keys,
+# flags on exact values and vocabulary codes; invalid requests carry nulls.
+REQUEST_FEATURES_SQL = f"""
+WITH checked AS (
+  SELECT request_id, body, coalesce(json_valid(body), false) AS parses FROM score_requests
+), r AS (
+  -- Bodies that are not one object are replaced before any extraction.
+  SELECT request_id, CASE WHEN parses AND json_type(CASE WHEN parses THEN body END) = 'OBJECT' THEN body ELSE '{{}}' END AS body,
+    coalesce(parses AND json_type(CASE WHEN parses THEN body END) = 'OBJECT', false) AS is_object
+  FROM checked
+), n AS (
+  SELECT request_id, body, is_object,
+    CASE WHEN is_object THEN {_request_number('visit_number', 1)} END AS visit_number,
+    CASE WHEN is_object THEN {_request_number('visit_hour', 12)} END AS visit_hour,
+    CASE WHEN is_object THEN {_request_number('visit_dayofweek', 0)} END AS visit_dayofweek
+  FROM r
+), v AS (
+  SELECT *, is_object AND visit_number IS NOT NULL AND visit_hour IS NOT NULL AND visit_dayofweek IS NOT NULL AS valid
+  FROM n
+)
+SELECT request_id, valid,
+  CASE WHEN valid THEN visit_number END AS visit_number,
+  CASE WHEN valid THEN visit_hour END AS visit_hour,
+  CASE WHEN valid THEN visit_dayofweek END AS visit_dayofweek,
+  CASE WHEN valid THEN coalesce(json_extract_string(body, '$.utm_medium') IN
+    (SELECT item FROM segment_lists WHERE list_name = 'organic_medium'), false)::INT END AS is_organic,
+  CASE WHEN valid THEN coalesce(json_extract_string(body, '$.device_category') = 'mobile', false)::INT END AS is_mobile,
+  CASE WHEN valid THEN coalesce(json_extract_string(body, '$.device_category') = 'desktop', false)::INT END AS is_desktop,
+  CASE WHEN valid THEN (visit_number = 1)::INT END AS is_first_visit,
+  {", ".join(f"CASE WHEN valid THEN {_request_code(c)} END AS {c}_enc" for c in _CATEGORIES)}
+FROM v
+"""
