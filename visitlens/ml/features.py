@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from visitlens.config import SCORING_COLUMNS, SegmentLists
 from visitlens.functions.columns import encode_by_vocabulary
 from visitlens.operators.segments import flag_columns, time_columns
+from visitlens.workspace import materialise
 
 CATEGORY_COLUMNS = ["device_category", "utm_medium", "utm_source", "geo_country", "geo_city"]
 
@@ -123,12 +124,9 @@ def encode_with_codes(df: DataFrame, codes: DataFrame, suffix: str, columns: lis
     tables have one row per distinct value; adaptive execution broadcasts them
     when their measured size is small and shuffles otherwise.
     """
-    from visitlens.workspace import ensure_checkpoint_dir
-
     # The code table is small (one row per distinct value) but costly to derive;
     # write it once to the shared folder so the five joins read it, not its lineage.
-    ensure_checkpoint_dir(df.sparkSession)
-    codes = codes.checkpoint(eager=True)
+    codes = materialise(codes)
     out = df
     # One row per category column: a fixed, tiny bound, broadcast as is.
     sizes = codes.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("_k"))

@@ -18,8 +18,9 @@ from visitlens.operators import breakdown, profile, stats
 from visitlens.operators.dedup import duplicate_key_count
 from visitlens.operators.labels import product_viewer_ids, target_sessions as _targets
 from visitlens.operators.segments import FLAG_INPUTS, FLAG_NAMES, flag_columns, time_columns
-from visitlens.plans.inputs import Inputs
+from visitlens.plans.inputs import Inputs, MaterialisedInputs
 from visitlens.schemas import SESSION_COLUMNS
+from visitlens.workspace import new_run_dir
 
 def _inputs(spark: SparkSession, data_dir: str, inputs: Inputs | None) -> Inputs:
     return inputs if inputs is not None else Inputs(spark, data_dir)
@@ -408,9 +409,6 @@ def conversion_analysis(spark: SparkSession, data_dir: str, out_dir: str | None
     table and written under ``out_dir/reports/<name>``; the summary is also
     written as a headed CSV file without an index column.
     """
-    from visitlens.plans.inputs import MaterialisedInputs
-    from visitlens.workspace import new_run_dir
-
     out = out_dir or new_run_dir(spark, "conversion_analysis")
     base = Inputs(spark, data_dir)
     base.with_hit_totals().write.mode("overwrite").parquet(f"{out}/labelled_sessions")
@@ -425,6 +423,4 @@ def conversion_analysis(spark: SparkSession, data_dir: str, out_dir: str | None
         list(pool.map(write_report, ANALYSIS_REPORTS.items()))
     summary = summary_of(_hypothesis_suite(inputs))
     summary.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out}/summary_statistics")
-    return spark.read.parquet(f"{out}/labelled_sessions").transform(
-        lambda t: summary_of(_hypothesis_suite(MaterialisedInputs(spark, data_dir, t, base.lists)))
-    )
+    return summary

@@ -16,6 +16,7 @@ from visitlens.operators.joins import join_small
 from visitlens.schemas import HIT_COLUMNS, SESSION_COLUMNS
 from visitlens.sources import csv_export, drop_files
 from visitlens.sources.tables import SOURCE_FILE, SOURCE_ROW, read_table, with_stored_order
+from visitlens.workspace import materialise
 
 # Load order of drop files.
 FILE_ORDER = ["arrived_at", "file_name"]
@@ -56,7 +57,7 @@ def drop_stored(candidates: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """
     # Candidates are few but costly to derive (parsing, first-record choice):
     # write them once so the size check and the joins read the written rows.
-    candidates = _cut(candidates.sparkSession, candidates)
+    candidates = materialise(candidates)
     keys = candidates.select("session_id")
     clashing = join_small(stored_keys.select("session_id"), keys, "session_id", "left_semi", MAX_BROADCAST_KEYS)
     return candidates.join(clashing.distinct(), "session_id", "left_anti")
@@ -140,7 +141,7 @@ def strict_file_decisions(candidates: DataFrame, stored_keys: DataFrame, files:
         "session_id",
         (F.coalesce(F.col("_stored"), F.lit(False)) | (F.col("position") > F.col("_first_pos"))).alias("_static"),
     )
-    rec = _cut(spark, rec)
+    rec = materialise(rec)
     static_bad = rec.groupBy("file_name").agg(F.max(F.col("_static").cast("int")).alias("_bad"))
     # Distinct (key, file) occurrences of files without a static clash.
     occ_files = (
@@ -153,7 +154,7 @@ def strict_file_decisions(candidates: DataFrame, stored_keys: DataFrame, files:
         "arrived_at",
         F.when(F.coalesce(F.col("_bad"), F.lit(0)) == 1, F.lit("rejected")).otherwise(F.lit(None)).alias("decision"),
     )
-    state = _cut(spark, state)
+    state = materialise(state)
     while True:
         pending = state.where(F.col("decision").isNull())
         if pending.limit(1).count() == 0:
@@ -182,7 +183,7 @@ def strict_file_decisions(candidates: DataFrame, stored_keys: DataFrame, files:
                 .alias("decision"),
             )
         )
-        state = _cut(spark, new)
+        state = materialise(new)
     accepted = state.where(F.col("decision") == "accepted").select("file_name", "arrived_at")
     # Conflicts: records whose key is stored, earlier in the file, or in an
     # earlier accepted file.
@@ -207,19 +208,11 @@ def strict_file_decisions(candidates: DataFrame, stored_keys: DataFrame, files:
     )
 
 
-def _cut(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame to the checkpoint folder to cut the lineage of an iteration."""
-    from visitlens.workspace import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
-
-
 def insert_strict_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict-mode session load: any repeated session key makes its whole file fail."""
     files_df = _drop_files(spark, data_dir)
     # Parsed once and written: the decision rounds read the verdicts many times.
-    verdicts = _cut(spark, drop_files.file_verdicts(files_df).drop("_obj"))
+    verdicts = materialise(drop_files.file_verdicts(files_df).drop("_obj"))
     valid = verdicts.where(F.col("reason").isNull()).select("file_name", "arrived_at")
     candidates = drop_files.aligned_records(files_df, "session", verdicts)
     stored = read_table(spark, data_dir, "ga_sessions").select("session_id").distinct()

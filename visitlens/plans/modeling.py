@@ -9,18 +9,19 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitlens.ml import features as feat
 from visitlens.ml import models
-from visitlens.ml.requests import request_base, request_features as _request_features
+from visitlens.ml.requests import request_features as _request_features
+from visitlens.ml.scoring import score_requests
 from visitlens.operators import sampling
 from visitlens.operators.auc import auc_by_group
 from visitlens.operators.labels import attach_hit_totals, target_sessions as _targets
 from visitlens.plans.inputs import Inputs
 from visitlens.sources.tables import read_table
-from visitlens.workspace import ensure_checkpoint_dir, shared_root
+from visitlens.workspace import materialise, new_run_dir, shared_root
 
 TEST_SHARE = 0.2
 SAMPLE_SIZE = 200_000
@@ -110,8 +111,6 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class weights n / (2 · n_class) from the training rows."""
     train = stratified_split(spark, data_dir).where(F.col("split") == "train")
     counts = train.groupBy("converted").agg(F.count(F.lit(1)).alias("train_rows"))
-    from pyspark.sql import Window
-
     total = F.sum("train_rows").over(Window.partitionBy())
     # At most two rows (one per class) reach this window.
     return counts.select(
@@ -132,19 +131,10 @@ def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 # Full models --------------------------------------------------------------------------
 
 
-def _materialised(df: DataFrame) -> DataFrame:
-    """Write a derived table once to the shared folder; later passes read it, not its lineage.
-
-    The exact split scans its input several times (bucket counts, then the
-    rows), and training scans it again; without this each scan would repeat
-    deduplication and labelling.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _split_full(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    base = _materialised(_full_base(inputs))
+    # The exact split scans its input several times and training scans it
+    # again; written once, none of those scans repeats deduplication.
+    base = materialise(_full_base(inputs))
     split = sampling.stratified_split(
         base.select("session_id", (F.col("label") == 1).alias("converted")), "session_id", "converted", TEST_SHARE, models.SEED
     ).select("session_id", "split")
@@ -268,7 +258,7 @@ def train_fast_model(spark: SparkSession, data_dir: str, root: str | None = None
     root = root or models_root(spark, data_dir)
     inputs = Inputs(spark, data_dir)
     sample = sampling.sample_exact(inputs.sessions(feat.FEATURE_INPUTS), "session_id", SAMPLE_SIZE, models.SEED)
-    base = _materialised(feat.fast_base(_fast_labelled(inputs, sample), inputs.lists))
+    base = materialise(feat.fast_base(_fast_labelled(inputs, sample), inputs.lists))
     split = sampling.stratified_split(
         base.select("session_id", (F.col("label") == 1).alias("converted")), "session_id", "converted", TEST_SHARE, models.SEED
     ).select("session_id", "split")
@@ -294,35 +284,8 @@ def fast_bundle(spark: SparkSession, data_dir: str) -> models.Bundle:
     return models.Bundle.load(spark, f"{root}/fast_bundle")
 
 
-def score_requests(requests: DataFrame, bundle: models.Bundle, lists) -> DataFrame:
-    """Prediction, probability and decision per request, or status 'error' for invalid ones.
-
-    One row-wise pass: invalid requests go through the model with placeholder
-    inputs and have their outputs nulled, so batch and stream share the plan.
-    """
-    base = request_base(requests, lists)
-    filled = base.select(
-        "request_id",
-        "valid",
-        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in feat.FAST_NUMERIC],
-        *[feat.category_filled(c).alias(c) for c in feat.CATEGORY_COLUMNS],
-    )
-    scored = models.conversion_probability(bundle.model, filled)
-    ok = F.col("valid")
-    prediction = F.when(ok, (F.col("probability") > F.lit(0.5)).cast("int"))
-    return scored.select(
-        "request_id",
-        F.when(ok, F.lit("ok")).otherwise(F.lit("error")).alias("status"),
-        prediction.alias("prediction"),
-        F.when(ok, F.col("probability")).alias("probability"),
-        F.when(ok, prediction == 1).alias("will_convert"),
-    )
-
-
 def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the scoring-request table with the saved quick model; scores are written to a table."""
-    from visitlens.workspace import new_run_dir
-
     bundle = fast_bundle(spark, data_dir)
     inputs = Inputs(spark, data_dir)
     scored = score_requests(read_table(spark, data_dir, "score_requests"), bundle, inputs.lists)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from visitlens.config import SegmentLists
 from visitlens.ml.models import Bundle
+from visitlens.ml.scoring import score_requests
 
 
 def run_request_scoring(
@@ -27,8 +28,6 @@ def run_request_scoring(
 
     With ``every`` (such as '10 seconds') the query keeps running and is returned.
     """
-    from visitlens.plans.modeling import score_requests
-
     scored = score_requests(requests, bundle, lists)
     writer = (
         scored.writeStream.format("parquet")
