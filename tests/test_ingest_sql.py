@@ -13,6 +13,9 @@ CASES = {
     "split_drop_files": sql.SPLIT_DROP_FILES_SQL,
     "drop_unknown_keys": sql.DROP_UNKNOWN_KEYS_SQL,
     "quarantine_drop_files": sql.QUARANTINE_DROP_FILES_SQL,
+    "align_drop_sessions": sql.ALIGN_DROP_SESSIONS_SQL,
+    "align_drop_hits": sql.ALIGN_DROP_HITS_SQL,
+    "insert_ignore_sessions": sql.INSERT_IGNORE_SESSIONS_SQL,
 }
 
 
@@ -21,7 +24,8 @@ CASES = {
 def test_job_matches_reference_sql(spark, sf001, odd, which, name):
     folder = sf001 if which == "sf0.01" else odd
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW drop_files AS SELECT * FROM read_parquet('{folder}/drop_files.parquet')")
+    for t in ["drop_files", "ga_sessions"]:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     df = getattr(ingest, name)(spark, folder)
     res = con.execute(CASES[name])
     assert df.columns == [d[0] for d in res.description]

@@ -57,8 +57,8 @@ def _fits(kind: str) -> str:
 
 _FIT_CASES = " ".join(f"WHEN '{k}' THEN {_fits(t)}" for k, t in _TYPES.items())
 
-# Rejected read files with the first reason that applies.
-QUARANTINE_DROP_FILES_SQL = f"""
+# Verdict per read file (reason null when valid), over all records.
+_VERDICTS_CTE = f"""
 WITH files AS (
   SELECT file_name, CASE WHEN coalesce(json_valid(body), false) THEN body END AS body
   FROM drop_files WHERE suffix(file_name, '.json')
@@ -99,5 +99,44 @@ WITH files AS (
          WHEN f.file_name IN (SELECT file_name FROM bad_values) THEN 'bad_value' END AS reason
   FROM files f JOIN checked c USING (file_name)
 )
+"""
+
+# Rejected read files with the first reason that applies.
+QUARANTINE_DROP_FILES_SQL = _VERDICTS_CTE + """
 SELECT file_name, reason FROM verdicts WHERE reason IS NOT NULL
 """
+
+
+def _typed(name: str, dtype: str) -> str:
+    s = f"json_extract_string(el, '$.{name}')"
+    if dtype == "double":
+        return f"TRY_CAST({s} AS DOUBLE) AS {name}"
+    if dtype == "int":
+        return f"CAST(TRY_CAST({s} AS DOUBLE) AS INTEGER) AS {name}"
+    if dtype == "date":
+        return f"CAST(TRY_STRPTIME({s}, '%Y-%m-%d') AS DATE) AS {name}"
+    return f"{s} AS {name}"
+
+
+def _aligned(kind: str, columns) -> str:
+    typed = ",\n  ".join(_typed(c, _TYPES.get(c, "text")) for c in columns)
+    return f"""SELECT r.file_name, r.position::INT AS position,
+  {typed}
+FROM records r JOIN verdicts v ON v.file_name = r.file_name AND v.reason IS NULL
+WHERE r.kind = '{kind}'"""
+
+
+ALIGN_DROP_SESSIONS_SQL = _VERDICTS_CTE + _aligned("session", SESSION_COLUMNS)
+ALIGN_DROP_HITS_SQL = _VERDICTS_CTE + _aligned("hit", HIT_COLUMNS)
+
+# First record of each new session_id in (arrived_at, file_name, position) order.
+INSERT_IGNORE_SESSIONS_SQL = _VERDICTS_CTE + f"""
+, aligned AS (
+{_aligned("session", SESSION_COLUMNS)}
+), ordered AS (
+  SELECT a.*, row_number() OVER (PARTITION BY a.session_id ORDER BY d.arrived_at, a.file_name, a.position) AS k
+  FROM aligned a JOIN drop_files d ON d.file_name = a.file_name
+  WHERE a.session_id NOT IN (SELECT session_id FROM ga_sessions WHERE session_id IS NOT NULL)
+)
+SELECT {", ".join(SESSION_COLUMNS)}, file_name FROM ordered WHERE k = 1
+"""
