@@ -1,4 +1,4 @@
-"""Drop-file jobs against their reference SQL (DuckDB's JSON functions)."""
+"""Loading jobs against their reference SQL (DuckDB's JSON and list functions)."""
 
 from __future__ import annotations
 
@@ -16,6 +16,8 @@ CASES = {
     "align_drop_sessions": sql.ALIGN_DROP_SESSIONS_SQL,
     "align_drop_hits": sql.ALIGN_DROP_HITS_SQL,
     "insert_ignore_sessions": sql.INSERT_IGNORE_SESSIONS_SQL,
+    "parse_session_csv": sql.PARSE_SESSION_CSV_SQL,
+    "csv_reject_lines": sql.CSV_REJECT_LINES_SQL,
 }
 
 
@@ -24,7 +26,7 @@ CASES = {
 def test_job_matches_reference_sql(spark, sf001, odd, which, name):
     folder = sf001 if which == "sf0.01" else odd
     con = duckdb.connect()
-    for t in ["drop_files", "ga_sessions"]:
+    for t in ["drop_files", "ga_sessions", "session_csv_lines"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     df = getattr(ingest, name)(spark, folder)
     res = con.execute(CASES[name])

@@ -140,3 +140,63 @@ INSERT_IGNORE_SESSIONS_SQL = _VERDICTS_CTE + f"""
 )
 SELECT {", ".join(SESSION_COLUMNS)}, file_name FROM ordered WHERE k = 1
 """
+
+_NA = ", ".join("'" + t + "'" for t in [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "None", "n/a", "nan", "null",
+])
+
+_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+
+
+def _unquote(x: str) -> str:
+    return (
+        f"CASE WHEN length({x}) >= 2 AND starts_with({x}, '\"') AND ends_with({x}, '\"') "
+        f"THEN replace({x}[2:length({x}) - 1], '\"\"', '\"') ELSE {x} END"
+    )
+
+
+def _text(name: str) -> str:
+    raw = f"CASE WHEN list_position(header, '{name}') > 0 THEN fields[list_position(header, '{name}')] END"
+    return f"CASE WHEN ({raw}) IN ({_NA}) THEN NULL ELSE ({raw}) END"
+
+
+# Every non-blank data line: typed columns matched to its file's header by name, and a rejection reason.
+_CLASSIFIED_CTE = f"""
+WITH headers AS (
+  SELECT file_name, list_transform(regexp_extract_all(line, '{_FIELD}', 1), lambda x: {_unquote('x')}) AS header
+  FROM session_csv_lines WHERE line_number = 1
+), data AS (
+  SELECT l.file_name, l.line_number, h.header,
+         list_transform(regexp_extract_all(l.line, '{_FIELD}', 1), lambda x: {_unquote('x')}) AS fields
+  FROM session_csv_lines l JOIN headers h USING (file_name)
+  WHERE l.line_number > 1 AND l.line <> ''
+), texts AS (
+  SELECT file_name, line_number, len(fields) <> len(header) AS bad_count,
+    {", ".join(_text(c) + " AS " + c for c in SESSION_COLUMNS)}
+  FROM data
+), classified AS (
+  SELECT *,
+    CASE WHEN bad_count THEN 'field_count'
+         WHEN (client_id IS NOT NULL AND TRY_CAST(client_id AS DOUBLE) IS NULL)
+           OR (visit_number IS NOT NULL AND TRY_CAST(visit_number AS INTEGER) IS NULL)
+           OR (visit_date IS NOT NULL AND (NOT regexp_full_match(visit_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                                           OR TRY_STRPTIME(visit_date, '%Y-%m-%d') IS NULL))
+         THEN 'bad_value' END AS reason
+  FROM texts
+)
+"""
+
+PARSE_SESSION_CSV_SQL = _CLASSIFIED_CTE + f"""
+SELECT file_name, line_number,
+  {", ".join(
+      f"TRY_CAST({c} AS DOUBLE) AS {c}" if c == "client_id" else
+      f"TRY_CAST({c} AS INTEGER) AS {c}" if c == "visit_number" else
+      f"CAST(TRY_STRPTIME({c}, '%Y-%m-%d') AS DATE) AS {c}" if c == "visit_date" else c
+      for c in SESSION_COLUMNS)}
+FROM classified WHERE reason IS NULL
+"""
+
+CSV_REJECT_LINES_SQL = _CLASSIFIED_CTE + """
+SELECT file_name, line_number, reason FROM classified WHERE reason IS NOT NULL
+"""
