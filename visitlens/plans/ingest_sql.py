@@ -200,3 +200,40 @@ FROM classified WHERE reason IS NULL
 CSV_REJECT_LINES_SQL = _CLASSIFIED_CTE + """
 SELECT file_name, line_number, reason FROM classified WHERE reason IS NOT NULL
 """
+
+# Per read file: status, records offered (array lengths) and rows inserted, when
+# stored sessions start as ga_sessions and files load in (arrived_at, file_name) order.
+INCREMENTAL_INGEST_SQL = _VERDICTS_CTE + f"""
+, aligned AS (
+{_aligned("session", SESSION_COLUMNS)}
+), first_new AS (
+  SELECT a.file_name, row_number() OVER (PARTITION BY a.session_id ORDER BY d.arrived_at, a.file_name, a.position) AS k
+  FROM aligned a JOIN drop_files d ON d.file_name = a.file_name
+  WHERE a.session_id NOT IN (SELECT session_id FROM ga_sessions WHERE session_id IS NOT NULL)
+), inserted AS (
+  SELECT file_name, count(*) AS n FROM first_new WHERE k = 1 GROUP BY file_name
+), offered AS (
+  SELECT f.file_name,
+    coalesce(max(CASE WHEN a.kind = 'session' AND json_type(a.arr) = 'ARRAY' THEN json_array_length(a.arr) END), 0) AS so,
+    coalesce(max(CASE WHEN a.kind = 'hit' AND json_type(a.arr) = 'ARRAY' THEN json_array_length(a.arr) END), 0) AS ho
+  FROM files f LEFT JOIN arrays a USING (file_name) GROUP BY f.file_name
+)
+SELECT v.file_name,
+  CASE WHEN v.reason IS NULL THEN 'loaded' ELSE 'rejected' END AS status,
+  o.so::INT AS sessions_offered, o.ho::INT AS hits_offered,
+  (CASE WHEN v.reason IS NULL THEN coalesce(i.n, 0) ELSE 0 END)::INT AS sessions_inserted,
+  (CASE WHEN v.reason IS NULL THEN o.ho ELSE 0 END)::INT AS hits_inserted
+FROM verdicts v JOIN offered o USING (file_name) LEFT JOIN inserted i USING (file_name)
+"""
+
+WRITE_CLUSTERED_TABLES_SQL = """
+SELECT 'ga_sessions' AS table_name, count(DISTINCT session_id) AS rows FROM ga_sessions
+UNION ALL SELECT 'ga_hits', count(*) FROM ga_hits
+"""
+
+STREAM_TARGET_SESSIONS_SQL = """
+SELECT session_id, count(*) AS hits,
+  count(*) FILTER (WHERE event_action IN (SELECT item FROM segment_lists WHERE list_name = 'target_action')) AS target_hits,
+  count(*) FILTER (WHERE event_action IN (SELECT item FROM segment_lists WHERE list_name = 'target_action')) > 0 AS converted
+FROM ga_hits WHERE session_id IS NOT NULL GROUP BY session_id
+"""
