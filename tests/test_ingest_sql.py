@@ -16,6 +16,7 @@ CASES = {
     "align_drop_sessions": sql.ALIGN_DROP_SESSIONS_SQL,
     "align_drop_hits": sql.ALIGN_DROP_HITS_SQL,
     "insert_ignore_sessions": sql.INSERT_IGNORE_SESSIONS_SQL,
+    "insert_strict_sessions": sql.INSERT_STRICT_SESSIONS_SQL,
     "parse_session_csv": sql.PARSE_SESSION_CSV_SQL,
     "csv_reject_lines": sql.CSV_REJECT_LINES_SQL,
 }

@@ -237,3 +237,33 @@ SELECT session_id, count(*) AS hits,
   count(*) FILTER (WHERE event_action IN (SELECT item FROM segment_lists WHERE list_name = 'target_action')) > 0 AS converted
 FROM ga_hits WHERE session_id IS NOT NULL GROUP BY session_id
 """
+
+# Strict mode, decided one file at a time in (arrived_at, file_name) order: a
+# file is accepted when none of its session keys is stored, in an earlier
+# accepted file, or earlier in the same file.
+INSERT_STRICT_SESSIONS_SQL = _VERDICTS_CTE + f"""
+, aligned AS (
+{_aligned("session", SESSION_COLUMNS)}
+), valid AS (
+  SELECT v.file_name, d.arrived_at,
+    coalesce((SELECT list(a.session_id ORDER BY a.position) FROM aligned a WHERE a.file_name = v.file_name), []) AS keys
+  FROM verdicts v JOIN drop_files d USING (file_name) WHERE v.reason IS NULL
+), ordered AS (
+  SELECT *, row_number() OVER (ORDER BY arrived_at, file_name) AS n FROM valid
+), walk AS (
+  SELECT * FROM (
+    WITH RECURSIVE w(n, seen, file_name, conflicts) AS (
+      SELECT 0::BIGINT, (SELECT list(DISTINCT session_id) FROM ga_sessions WHERE session_id IS NOT NULL), NULL::VARCHAR, 0::BIGINT
+      UNION ALL
+      SELECT o.n,
+        CASE WHEN c.k = 0 THEN list_concat(w.seen, o.keys) ELSE w.seen END,
+        o.file_name, c.k
+      FROM w JOIN ordered o ON o.n = w.n + 1,
+      LATERAL (SELECT len(list_filter(range(1, len(o.keys) + 1),
+                 lambda i: list_contains(w.seen, o.keys[i]) OR list_contains(o.keys[1:i - 1], o.keys[i]))) AS k) c
+    )
+    SELECT file_name, conflicts FROM w WHERE n > 0
+  )
+)
+SELECT file_name, conflicts = 0 AS accepted, conflicts::INT AS conflicts FROM walk
+"""
