@@ -201,3 +201,23 @@ def test_csv_files_read_with_exact_line_numbers(spark, scratch):
     assert got == expected
     parsed = csv_export.parse_session_csv(spark.createDataFrame(list((k[0], k[1], v) for k, v in got.items()), "file_name string, line_number int, line string"))
     assert parsed.count() == 20002
+
+
+def test_session_writes_replace_only_their_partitions(spark, sf0001, scratch):
+    from visitlens.operators.dedup import dedup_sessions_keep_first
+
+    sessions_t, _ = loads.create_clustered_tables(spark, f"file:{scratch}/p")
+    rows = dedup_sessions_keep_first(spark.read.parquet(f"{sf0001}/ga_sessions.parquet")).withColumn(
+        "created_at", F.current_timestamp()
+    )
+    loads.write_sessions(spark, sessions_t, rows)
+    before = spark.table(sessions_t).groupBy("visit_date").count()
+    one = rows.orderBy("session_id").limit(1)
+    day = one.first()["visit_date"]
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    loads.write_sessions(spark, sessions_t, one)
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == mode
+    after = {r.visit_date: r["count"] for r in spark.table(sessions_t).groupBy("visit_date").count().collect()}
+    expected = {r.visit_date: r["count"] for r in before.collect()}
+    expected[day] = 1
+    assert after == expected
