@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Words and word parts that a worker remembers before it starts afresh.
+#: Words, and word parts, that a worker remembers before it starts afresh.
 CACHE_WORDS = 400_000
 
 PIECES_TYPE = "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
@@ -47,6 +47,8 @@ class WordIds(dict):
     def _part(self, part: str) -> bytes:
         ids = self.parts.get(part)
         if ids is None:
+            if len(self.parts) >= CACHE_WORDS:
+                self.parts.clear()
             letters = part.encode().decode("latin-1").translate(self.letters)
             ids = self.parts[part] = np.array([t.id for t in self.model.tokenize(letters)], dtype="<u4").tobytes()
         return ids
@@ -55,11 +57,14 @@ class WordIds(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) + len(self.parts) >= CACHE_WORDS:
+        if len(self) >= CACHE_WORDS:
             self.clear()
-            self.parts.clear()
         if max(word) > LAST_PLAIN or "<|" in word:
             ids = self.whole(word)
+        elif word.isalpha():
+            ids = self._part(word.lower())
+        elif word[-1] in ".,;:!?" and word[:-1].isalpha():
+            ids = self._part(word[:-1].lower()) + self._part(word[-1])
         else:
             ids = b"".join(map(self._part, PARTS.findall(word.lower())))
         if len(word) <= 64:
