@@ -94,7 +94,8 @@ def near_duplicates(documents: DataFrame, key: str, text: str, shingle_words: in
     shared = near.groupBy("root").agg(F.min("least").alias("shared"))
     named = near.join(shared, "root").select("fingerprint", "shared")
     named = groups.join(named, "fingerprint", "left").select("fingerprint", F.coalesce("shared", "least").alias("component_id"))
-    return marked.join(named, "fingerprint").select(key, "fingerprint", "component_id")
+    # Written first, so that adaptive execution can split a fingerprint that very many documents share.
+    return marked.join(materialise(named), "fingerprint").select(key, "fingerprint", "component_id")
 
 
 def keep_one(documents: DataFrame, key: str, text: str, shingle_words: int = 3, most_bits: int = 3) -> DataFrame:

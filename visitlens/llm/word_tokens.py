@@ -59,14 +59,15 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHE_WORDS:
             self.clear()
+        plain = word.lower()
         if max(word) > LAST_PLAIN or "<|" in word:
             ids = self.whole(word)
-        elif word.isalpha():
-            ids = self._part(word.lower())
-        elif word[-1] in ".,;:!?" and word[:-1].isalpha():
-            ids = self._part(word[:-1].lower()) + self._part(word[-1])
+        elif plain.isalpha():
+            ids = self._part(plain)
+        elif plain[-1] in ".,;:!?" and plain[:-1].isalpha():
+            ids = self._part(plain[:-1]) + self._part(plain[-1])
         else:
-            ids = b"".join(map(self._part, PARTS.findall(word.lower())))
+            ids = b"".join(map(self._part, PARTS.findall(plain)))
         if len(word) <= 64:
             self[word] = ids
         return ids
