@@ -128,7 +128,9 @@ def test_toxic_words_are_learned_and_found(spark):
     words = [f"{a}{b}{c}" for a in "bdfglm" for b in "aeiou" for c in ("ran", "sto", "vel")]
     text = lambda extra: " ".join(rng.choice(words) for _ in range(80)) + extra + " ".join(rng.choice(words) for _ in range(80))
     rows = [(text(" zugbor " if i % 5 == 0 else " "), int(i % 5 == 0)) for i in range(400)]
-    model = toxicity.fit(spark.createDataFrame([*rows, (None, 0), ("x", None)], "text string, toxic int"))
+    rows = spark.createDataFrame([(i, *r) for i, r in enumerate([*rows, (None, 0), ("x", None)])], "id int, text string, toxic int")
+    model = toxicity.fit(rows.select("id", "text"), rows.select("id", "toxic"))
+    assert toxicity.fit(rows.select("id", "text").limit(0), rows.select("id", "toxic").limit(0)).scores == {}
     texts = [text(" Zugbor, "), text(" "), "", None]
     found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").select("i", toxicity.judged(F.col("text"), model).alias("j"))
     judged = {r.i: r.j for r in found.collect()}
@@ -180,10 +182,11 @@ def test_network_learns_to_tell_repetition_from_text(spark):
     good = lambda: " ".join(word() for _ in range(rng.randint(40, 300)))
     bad = lambda: f"{word()} {word()} " * rng.randint(20, 150)
     rows = [(i, bad() if i % 4 == 0 else good(), int(i % 4 > 0)) for i in range(600)]
-    network = byte_cnn.fit(spark.createDataFrame([*rows, (-1, None, 1), (-2, "x", None)], "id int, text string, label int"))
+    rows = spark.createDataFrame([*rows, (-1, None, 1), (-2, "x", None)], "id int, text string, label int")
+    network = byte_cnn.fit(rows.select("id", "text"), rows.select("id", "label"))
     scores = byte_cnn.score_texts(network, [good() for _ in range(50)] + [bad() for _ in range(50)])
     assert (scores[:50] >= 0.5).mean() > 0.95
     assert (scores[50:] < 0.5).mean() > 0.95
     assert np.isfinite(byte_cnn.score_texts(network, ["", None, "a", "b" * 100_000])).all()
     assert byte_cnn.score_texts(network, []).size == 0
-    assert byte_cnn.fit(spark.createDataFrame([], "id int, text string, label int")) == 1.0
+    assert byte_cnn.fit(rows.select("id", "text").limit(0), rows.select("id", "label").limit(0)) == 1.0

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitlens.workspace import materialise
+
 #: Bytes a filter sees, and bytes between its positions.
 WIDTH, STRIDE = 8, 4
 #: Positions in a chunk; neighbouring chunks overlap by what a filter sees.
@@ -136,20 +138,20 @@ def train(data: np.ndarray, again: np.ndarray, owner: np.ndarray, labels: np.nda
     return net
 
 
-def fit(labelled: DataFrame) -> Network | float:
-    """Learn from rows of ``id``, ``text`` and ``label`` (0 or 1; others take no part).
+def fit(documents: DataFrame, labels: DataFrame) -> Network | float:
+    """Learn from ``documents`` (``id``, ``text``) by ``labels`` (``id``, ``label``: 0 or 1; others take no part).
 
     Training uses a sample of at most TRAINING_DOCUMENTS rows with at most
     TRAINING_CHUNKS chunks of each, chosen by hashes, so that what reaches the
     driver is bounded. With one label only, the result is that label.
     """
-    labelled = labelled.where(F.col("label").isin(0, 1))
-    counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    known = materialise(labels.where(F.col("label").isin(0, 1)).join(documents.select("id"), "id").select("id", "label"))
+    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     if len(counts) < 2:
         return float(next(iter(counts), 1))
     order = F.xxhash64(F.col("id").cast("string"), F.lit("sample"))
-    halves = [labelled.where(F.col("label") == k).select("id", "label").orderBy(order, "id").limit(TRAINING_DOCUMENTS // 2) for k in (0, 1)]
-    sample = labelled.sparkSession.createDataFrame([tuple(r) for h in halves for r in h.collect()], halves[0].schema)
+    halves = [known.where(F.col("label") == k).orderBy(order, "id").limit(TRAINING_DOCUMENTS // 2).collect() for k in (0, 1)]
+    sample = known.sparkSession.createDataFrame([tuple(r) for half in halves for r in half], known.schema).distinct()
 
     @F.arrow_udf("binary")
     def some_chunks(texts: pa.Array) -> pa.Array:
@@ -160,7 +162,7 @@ def fit(labelled: DataFrame) -> Network | float:
             out.append(np.stack([data[rows], again[rows]], axis=1).tobytes())
         return pa.array(out, pa.binary())
 
-    chosen = labelled.select("id", "text").join(F.broadcast(sample), "id").select("id", "label", some_chunks(F.col("text")).alias("chunks"))
+    chosen = documents.join(F.broadcast(sample), "id").select("id", "label", some_chunks(F.col("text")).alias("chunks"))
     rows = sorted(chosen.collect(), key=lambda r: (r["id"], r["chunks"]))
     parts = [np.frombuffer(r["chunks"], np.uint8).reshape(-1, 2, CHUNK) for r in rows]
     both = np.concatenate(parts)

@@ -55,7 +55,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document, with the passages it rests on; a quarter is held out of learning."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     labels = _table(spark, data_dir, "labels").select("doc_id", "toxic").where(_remainder("doc_id", 4) != 2)
-    model = toxicity.fit(documents.join(labels, "doc_id").select("text", "toxic"))
+    model = toxicity.fit(documents.withColumnRenamed("doc_id", "id"), labels.withColumnRenamed("doc_id", "id"))
     scored = documents.select("doc_id", (_remainder("doc_id", 4) == 2).alias("held_out"), toxicity.judged(F.col("text"), model).alias("j"))
     score = F.col("j.score")
     return scored.select("doc_id", "held_out", score.alias("score"), (score >= TOXIC_FROM).cast("int").alias("predicted"), "j.passages")
@@ -107,8 +107,8 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_network(documents: DataFrame, labels: DataFrame) -> byte_cnn.Network | float:
     """The quality network, learned from labelled documents but for the held-out third."""
-    labels = labels.where(_remainder("doc_id", 3) != 1).select("doc_id", F.col("quality").alias("label"))
-    return byte_cnn.fit(documents.select("doc_id", "text").join(labels, "doc_id").select(F.col("doc_id").alias("id"), "text", "label"))
+    labels = labels.where(_remainder("doc_id", 3) != 1).select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
+    return byte_cnn.fit(documents.select(F.col("doc_id").alias("id"), "text"), labels)
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:

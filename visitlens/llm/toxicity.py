@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 
 from visitlens.workspace import materialise
 
-#: Lengths of the word beginnings that are weighed beside whole words, which end in a dollar sign.
+#: Lengths of the word beginnings that are weighed; a shorter word counts whole, with a dollar sign as its end.
 BEGINNINGS = (4, 6, 8)
+#: Labelled documents that are learned from, about, if there are more; their ids and weights go to every executor.
+TRAINING_DOCUMENTS = 200_000
 #: Documents that the prior weighs as much as.
 PRIOR_DOCUMENTS = 20.0
 #: What each word without a score of its own takes from a passage; words that score less count as such.
 WORD_COST = 1.0
-#: A scored word is in at least this share of the toxic documents' distinct words, so at most a million have scores.
+#: A scored word is at least this share of the toxic documents' words, so at most a million or so have scores.
 LEAST_SHARE = 1e-6
 #: And in at least so many different toxic documents.
 LEAST_DOCUMENTS = 3.0
@@ -35,12 +37,11 @@ SHARE_IF_UNKNOWN = 0.1
 CACHE_WORDS = 400_000
 
 WORD = re.compile(r"[^\W\d_]+")
-FEATURES_TYPE = "struct<signature: bigint, n_words: bigint, units: array<string>>"
 RESULT_TYPE = "struct<score: double, passages: array<struct<start: int, end: int, score: double>>>"
 
 
 class Model(NamedTuple):
-    """Scores of words and their beginnings, the longest known one counts; ``decay`` and ``share`` calibrate passages."""
+    """Scores of words' beginnings, of which the longest known one counts; ``decay`` and ``share`` calibrate passages."""
 
     scores: dict[str, float]
     decay: float
@@ -48,66 +49,70 @@ class Model(NamedTuple):
 
 
 def ladder(word: str) -> list[str]:
-    """A word's beginnings, shortest first, and the whole word last."""
+    """A word's beginnings, shortest first."""
     whole = word + "$"
-    return [whole[:n] for n in BEGINNINGS if n < len(whole)] + [whole]
+    return list(dict.fromkeys(whole[:n] for n in BEGINNINGS))
 
 
-def units(text: Column) -> Column:
-    """A text's distinct words and their beginnings, and a signature that most near copies of it share."""
+def units(texts: pa.Array) -> pa.Array:
+    """The distinct beginnings of a text's words."""
+    found = (set(WORD.findall((t or "").lower())) for t in texts.to_pylist())
+    return pa.array([list({u for w in words for u in ladder(w)}) for words in found], pa.list_(pa.string()))
 
-    @F.arrow_udf(FEATURES_TYPE)
-    def found(texts: pa.Array) -> pa.Array:
-        rows = []
-        for text in texts.to_pylist():
-            words = WORD.findall((text or "").lower())
-            distinct = set(words)
-            # The smallest hash of any two neighbouring words is the same for texts that differ in few places.
-            pairs = set(zip(words, words[1:])) or {(w, "") for w in distinct}
-            signature = min(map(_pair_hash, pairs), default=0)
-            rows.append({"signature": signature, "n_words": len(words), "units": list({u for w in distinct for u in ladder(w)})})
-        types = pa.struct([("signature", pa.int64()), ("n_words", pa.int64()), ("units", pa.list_(pa.string()))])
-        return pa.array(rows, types)
 
-    return found.asNondeterministic()(text)
+def signed(texts: pa.Array) -> pa.Array:
+    """A text's number of words and a signature that most near copies of it share.
 
-
-def _pair_hash(pair: tuple[str, str]) -> int:
-    return xxhash.xxh64_intdigest(" ".join(pair)) >> 1
+    The smallest hash of any two neighbouring words seldom changes with a few words.
+    """
+    rows = []
+    for text in texts.to_pylist():
+        words = WORD.findall((text or "").lower())
+        pairs = set(zip(words, words[1:]))
+        smallest = min((xxhash.xxh64_intdigest(a + " " + b) for a, b in pairs), default=0) >> 1
+        rows.append({"signature": smallest, "n_words": len(words)})
+    return pa.array(rows, pa.struct([("signature", pa.int64()), ("n_words", pa.int64())]))
 
 
-def fit(labelled: DataFrame) -> Model:
-    """Learn from all rows of ``text`` and ``toxic`` (0 or 1; others take no part).
+def fit(documents: DataFrame, labels: DataFrame) -> Model:
+    """Learn from ``documents`` (``id``, ``text``) by ``labels`` (``id``, ``toxic``: 0 or 1; others take no part).
 
     Copies of a document count as one document together. Without toxic or clean
     rows no word has a score.
     """
-    labelled = labelled.where(F.col("toxic").isin(0, 1)).select("toxic", units(F.col("text")).alias("_units"))
-    labelled = materialise(labelled.select("toxic", "_units.*"))
-    copies = labelled.groupBy("signature", "toxic").agg((1 / F.count(F.lit(1))).alias("weight"))
+    signature = F.arrow_udf(signed, "struct<signature: bigint, n_words: bigint>")
+    beginnings = F.arrow_udf(units, "array<string>")
+    labels = labels.where(F.col("toxic").isin(0, 1))
+    share = min(1.0, TRAINING_DOCUMENTS / max(1, labels.count()))
+    labels = labels.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
+    known = documents.join(F.broadcast(labels), "id").select("id", "toxic", signature(F.col("text")).alias("_s"))
+    known = materialise(known.select("id", "toxic", "_s.*"))
+    copies = known.groupBy("signature", "toxic").agg((1 / F.count(F.lit(1))).alias("weight"))
+    weights = materialise(known.join(copies, ["signature", "toxic"]).select("id", "toxic", "n_words", "weight"))
     toxic = F.col("toxic") == 1
-    weighed = labelled.join(copies, ["signature", "toxic"])
-    totals = weighed.agg(
+    totals = weights.agg(
         F.sum(F.when(toxic, F.col("weight"))),
         F.sum(F.when(~toxic, F.col("weight"))),
-        F.sum(F.when(toxic, F.col("weight") * F.size("units"))),
+        F.sum(F.when(toxic, F.col("weight") * F.col("n_words"))),
         F.sum(F.when(~toxic, F.col("weight") * F.col("n_words"))),
     ).first()
-    toxic_documents, clean_documents, toxic_units, clean_words = (float(t or 0) for t in totals)
+    toxic_documents, clean_documents, toxic_words, clean_words = (float(t or 0) for t in totals)
     if not toxic_documents or not clean_documents:
-        return Model({}, 1.0, SHARE_IF_UNKNOWN if not (toxic_documents or clean_documents) else float(bool(toxic_documents)))
+        return Model({}, 1.0, float(toxic_documents > 0) if toxic_documents or clean_documents else SHARE_IF_UNKNOWN)
     share = toxic_documents / (toxic_documents + clean_documents)
 
-    counted = weighed.select("toxic", "weight", F.explode("units").alias("unit")).groupBy("unit")
-    counted = counted.agg(F.sum(F.when(toxic, F.col("weight")).otherwise(0)).alias("bad"), F.sum("weight").alias("all"))
-    enough = max(LEAST_DOCUMENTS, LEAST_SHARE * toxic_units)
+    weights = F.broadcast(weights.select("id", "toxic", "weight").distinct())
+    counted = documents.join(weights, "id").select("toxic", F.col("weight").cast("float"), F.explode(beginnings(F.col("text"))).alias("unit"))
+    bad = F.sum(F.when(toxic, F.col("weight")).otherwise(F.lit(0).cast("float")))
+    counted = counted.groupBy("unit").agg(bad.alias("bad"), F.sum("weight").alias("all"))
+    enough = max(LEAST_DOCUMENTS, LEAST_SHARE * toxic_words)
     least = 1 / (1 + math.exp(-(math.log(share / (1 - share)) + WORD_COST)))  # no prior lifts a smaller share over the cost
-    counted = materialise(counted)
+    counted = materialise(counted.where(F.col("all") >= enough))
     listed = counted.where((F.col("bad") >= enough) & (F.col("bad") >= least * F.col("all")))
     rows = {r["unit"]: (r["bad"], r["all"]) for r in listed.collect()}
     # Longer units below a listed one that clean text holds after all.
     shorter = F.explode(F.array(*[F.substring("unit", 1, n) for n in BEGINNINGS])).alias("_listed")
-    others = counted.where((F.col("all") >= enough) & (F.col("bad") < least * F.col("all"))).select("*", shorter)
+    others = counted.where(F.col("bad") < least * F.col("all")).select("*", shorter)
     above = F.broadcast(listed.select(F.col("unit").alias("_listed")))  # as bounded as the list collected before
     others = others.where("unit != _listed").join(above, "_listed", "left_semi").select("unit", "bad", "all").distinct()
     rows |= {r["unit"]: (r["bad"], r["all"]) for r in others.collect()}
