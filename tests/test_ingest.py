@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -221,3 +223,42 @@ def test_session_writes_replace_only_their_partitions(spark, sf0001, scratch):
     expected = {r.visit_date: r["count"] for r in before.collect()}
     expected[day] = 1
     assert after == expected
+
+
+def test_csv_fields_that_are_empty_long_or_almost_numbers(spark):
+    # Made-up export lines for the test.
+    long = "x" * 100_000
+    lines = ["client_id,session_id,geo_city", ",s1,Moscow", ",,", f'1,s2,"{long}"', "12d,s3,a", '1e3,s4,""""', " 7.5 ,s5,"]
+    df = spark.createDataFrame([("f.csv", n, t) for n, t in enumerate(lines, 1)], "file_name string, line_number int, line string")
+    rows = {r.line_number: (r.client_id, r.session_id, r.geo_city) for r in csv_export.parse_session_csv(df).collect()}
+    assert rows[2] == (None, "s1", "Moscow")
+    assert rows[4] == (1.0, "s2", long)
+    assert rows[6] == (1000.0, "s4", '"')
+    assert rows[7][0] == 7.5
+    assert [(r.line_number, r.reason) for r in csv_export.csv_reject_lines(df).collect()] == [(5, "bad_value")]
+
+
+def test_appending_hits_again_changes_nothing(spark, sf0001, scratch):
+    scratch = f"{scratch}/hits_{uuid.uuid4().hex}"
+    first = loads.append_hits_with_ids(spark, sf0001, scratch).collect()
+    _, table = loads.create_clustered_tables(spark, scratch)
+    before = spark.table(table).count()
+    again = loads.append_hits_with_ids(spark, sf0001, scratch).collect()
+    assert sorted(map(repr, again)) == sorted(map(repr, first))
+    assert spark.table(table).count() == before == spark.table(table).select("id").distinct().count()
+    files = spark.table(table).select("_metadata.file_path").distinct().count()
+    assert files <= 2 * loads.HIT_BUCKETS * loads.FILES_PER_BUCKET
+
+
+def test_a_second_export_keeps_the_rows_of_the_first(spark, scratch):
+    # Made-up export lines for the test.
+    def export(*ids):
+        lines = ["session_id,visit_date", *(f"{i},2024-06-01" for i in ids)]
+        return spark.createDataFrame([("f.csv", n, t) for n, t in enumerate(lines, 1)], "file_name string, line_number int, line string")
+
+    scratch = f"{scratch}/exports_{uuid.uuid4().hex}"
+    schema = ", ".join(f"{n} {t}" for n, t in spark.table(loads.create_clustered_tables(spark, scratch)[0]).dtypes if n != "created_at")
+    stored = spark.createDataFrame([], schema)
+    loads.load_csv_sessions(spark, export("n1", "n2"), stored, scratch)
+    both = loads.load_csv_sessions(spark, export("n2", "n3"), stored, scratch).collect()
+    assert sorted((r.session_id, r.origin) for r in both) == [("n1", "csv"), ("n2", "csv"), ("n3", "csv")]

@@ -62,3 +62,9 @@ def test_split_job_keeps_class_counts(spark, sf001):
     test = out.where(F.col("split") == "test").count()
     assert test == math.ceil(0.2 * n)
     assert out.select("session_id").distinct().count() == n
+
+
+def test_quotas_are_exact_for_very_large_classes(spark):
+    counts = spark.createDataFrame([(0, 9_700_000_001), (1, 300_000_002)], "label int, n_c long")
+    quotas = {r.label: r.k for r in sampling.stratified_quotas(counts, "label", 0.2).collect()}
+    assert quotas == {0: 1_940_000_001, 1: 60_000_000}

@@ -117,3 +117,14 @@ def test_hit_counts_keep_running_on_an_interval(spark, scratch):
         query.stop()
     got = {r.session_id: (r.hits, r.target_hits) for r in current_labels(spark, f"file:{scratch}/counts").collect()}
     assert got == {"s1": (4, 2)}
+
+
+def test_files_that_arrive_late_are_loaded(spark, scratch):
+    # Made-up drop files for the test.
+    drop, store = os.path.join(scratch, "new_data"), TableStore(f"file:{scratch}/store")
+    run = lambda: run_drop_folder(spark, drop, store, f"file:{scratch}/ck", relative_to=f"file:{scratch}")
+    _write(drop, "new.json", '{"sessions": [{"session_id": "s1"}]}', 1_700_000_000)
+    run()
+    _write(drop, "late.json", '{"sessions": [{"session_id": "s2"}]}', 1_700_000_000 - 30 * 86_400)
+    run()
+    assert {r.file_name: r.sessions_inserted for r in load_report(spark, store).collect()} == {"new_data/new.json": 1, "new_data/late.json": 1}

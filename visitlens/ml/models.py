@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitlens.ml.features import CATEGORY_COLUMNS
+from visitlens.workspace import path_exists
 
 SEED = 42
 # Split candidates per feature for the tree models.
@@ -192,6 +193,4 @@ class Bundle:
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(f"{path}/meta/_SUCCESS")
-        return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+        return path_exists(spark, f"{path}/meta/_SUCCESS")

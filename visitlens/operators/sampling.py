@@ -82,9 +82,12 @@ def stratified_quotas(class_counts: DataFrame, label: str, test_share: float) ->
     w = Window.partitionBy()
     n = F.sum("n_c").over(w)
     t = F.ceil(F.lit(test_share) * n)
-    exact = t * F.col("n_c") / n
-    base = class_counts.select(
-        label, "n_c", F.floor(exact).cast("long").alias("_floor"), (exact - F.floor(exact)).alias("_frac"), t.alias("_t")
+    # The product of two counts needs more digits than a long has.
+    shares = class_counts.select(
+        label, "n_c", (t.cast("decimal(19,0)") * F.col("n_c").cast("decimal(18,0)")).alias("_product"), n.alias("_n"), t.alias("_t")
+    )
+    base = shares.select(
+        label, "n_c", "_t", F.expr("_product div _n").alias("_floor"), F.expr("_product % _n").alias("_frac")
     )
     left = F.col("_t") - F.sum("_floor").over(w)
     # Two rows at most reach these windows (one per class).

@@ -184,11 +184,12 @@ def train_full_model(spark: SparkSession, data_dir: str, root: str | None = None
         m.write().overwrite().save(f"{root}/models/{name}")
     best = max(board, key=lambda r: (r[2], -r[1]))[0]
     bundle = models.Bundle(fitted[best], best, feat.FULL_FEATURES, dict((n, a) for n, _, a in board)[best], inputs.lists.to_json())
-    bundle.save(spark, f"{root}/full_bundle")
     scored = models.conversion_probability(fitted[best], test).select("session_id", "label", "probability")
     scored.write.mode("overwrite").parquet(f"{root}/full_bundle/test_scores")
     models.classification_report(scored).write.mode("overwrite").parquet(f"{root}/full_bundle/classification_report")
     _top_importances(spark, fitted["forest"]).write.mode("overwrite").parquet(f"{root}/full_bundle/forest_importances")
+    # Last, as its marker says that everything above is there.
+    bundle.save(spark, f"{root}/full_bundle")
     train.unpersist()
     test.unpersist()
     rows = [(n, p, a, n == best) for n, p, a in board]

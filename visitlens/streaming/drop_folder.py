@@ -31,6 +31,9 @@ BINARY_FILE_SCHEMA = T.StructType(
     ]
 )
 
+# By default the file source skips files a week older than the newest one taken.
+MAX_FILE_AGE = "36500d"
+
 REPORT_COLUMNS = ["file_name", "status", "sessions_offered", "hits_offered", "sessions_inserted", "hits_inserted"]
 
 
@@ -94,8 +97,14 @@ def drop_folder_stream(
     archive_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of (file_name, arrived_at, body) over the '*.json' files of ``folder``."""
+    """A stream of (file_name, arrived_at, body) over the '*.json' files of ``folder``.
+
+    Files are taken however late they arrive. Spark archives a taken file when
+    it starts a later batch, so those of the last batch stay in the folder, but
+    are not taken again, until new files come.
+    """
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.json")
+    reader = reader.option("maxFileAge", MAX_FILE_AGE)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     if max_files_per_trigger:
