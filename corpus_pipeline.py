@@ -16,22 +16,26 @@ from visitlens.workspace import new_run_dir
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the rules, and those of hosts that mostly fail."""
+    jobs.send_few_rows(spark)
     return host_rules.keep_good(docs, "text", "source")
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality network rejects."""
+    jobs.send_few_rows(spark)
     network = jobs.quality_network(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(byte_cnn.quality(F.col("text"), network) >= jobs.GOOD_FROM)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    jobs.send_few_rows(spark)
     return simhash.keep_one(docs, "doc_id", "text")
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into full sequences."""
+    jobs.send_few_rows(spark)
     return jobs.packed(docs)
 
 

@@ -128,8 +128,7 @@ def keep_good(documents: DataFrame, text: str, host: str) -> DataFrame:
     Texts are measured in both passes, for the hosts and for the documents:
     reading them again costs less than writing or shuffling them.
     """
-    failed = fails(stats(F.col(text)))
-    verdicts = host_verdicts(documents.select(F.col(host).alias("host"), failed.alias("failed")))
-    columns = documents.columns
-    joined = join_verdicts(documents.withColumn("_failed", failed), host, verdicts)
-    return joined.where(~F.col("_failed") & F.col("_host_kept")).select(*columns)
+    measured = documents.withColumn("_stats", stats(F.col(text)))  # a column of its own, so that it is measured once
+    verdicts = host_verdicts(measured.select(F.col(host).alias("host"), fails(F.col("_stats")).alias("failed")))
+    joined = join_verdicts(measured, host, verdicts)
+    return joined.where(~fails(F.col("_stats")) & F.col("_host_kept")).select(*documents.columns)

@@ -23,7 +23,18 @@ TOXIC_FROM, GOOD_FROM = 0.3, 0.5
 WARC_DATE = "2025-01-01T00:00:00Z"
 
 
+def send_few_rows(spark: SparkSession) -> None:
+    """Lower Spark's usual 10,000 rows for each batch sent to Python, unless the user chose a number.
+
+    Rows with whole texts, or with their tokens, are wide; fewer keep workers small.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(name) == "10000":
+        spark.conf.set(name, "1000")
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    send_few_rows(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
