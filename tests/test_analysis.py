@@ -46,6 +46,8 @@ CASES = {
     "session_hit_counts": sql.SESSION_HIT_COUNTS_SQL,
     "target_sessions": sql.TARGET_SESSIONS_SQL,
     "session_flags": sql.SESSION_FLAGS_SQL,
+    "car_demand": sql.CAR_DEMAND_SQL,
+    "conversion_journeys": sql.CONVERSION_JOURNEYS_SQL,
     "conversion_summary": sql.CONVERSION_SUMMARY_SQL,
 }
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.functions.columns import contains_any, device_code, in_list, page_type, percent
-from visitlens.operators import breakdown, profile, stats
-from visitlens.operators.dedup import duplicate_key_count
+from visitlens.operators import breakdown, journeys, profile, stats
+from visitlens.operators.dedup import dedup_sessions_keep_first as dedup, duplicate_key_count
 from visitlens.operators.labels import product_viewer_ids, target_sessions as _targets
 from visitlens.operators.segments import FLAG_INPUTS, FLAG_NAMES, flag_columns, time_columns
 from visitlens.plans.inputs import Inputs, MaterialisedInputs
@@ -147,6 +147,20 @@ def product_view_campaigns(spark: SparkSession, data_dir: str, inputs: Inputs |
     return breakdown.top_k(breakdown.conversion_breakdown(viewed, "utm_campaign"), "visits", "utm_campaign", 10)
 
 
+def car_demand(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
+    """Visits, conversions and rate of every car model, over the sessions that viewed one of its pages."""
+    inputs = _inputs(spark, data_dir, inputs)
+    viewed = journeys.viewed_cars(inputs.hits()).join(inputs.labelled(["session_id"]), "session_id")
+    demand = viewed.groupBy("brand", "model").agg(F.count(F.lit(1)).alias("visits"), F.count_if("converted").alias("conversions"))
+    return demand.withColumn("cr", percent("conversions", "visits"))
+
+
+def conversion_journeys(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
+    """Where each converting session entered, what it did just before, and after how many hits it converted."""
+    inputs = _inputs(spark, data_dir, inputs)
+    return journeys.conversion_journeys(inputs.hits(), inputs.lists.target_action)
+
+
 def social_comparison(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Social-network traffic against the rest, and whether more social presence is advised."""
     inputs = _inputs(spark, data_dir, inputs)
@@ -216,6 +230,22 @@ def hypothesis_suite(spark: SparkSession, data_dir: str, inputs: Inputs | None =
     return tests.select("hypothesis", "cr1", "cr2", "chi2", "p_value", "cramers_v", "significant")
 
 
+def hit_funnel_by_page_type(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
+    """Conversion of sessions that viewed a car card against all others, with the Yates test on both rows."""
+    inputs = _inputs(spark, data_dir, inputs)
+    viewers = product_viewer_ids(inputs.hits(), inputs.lists.product_page_marker).withColumn("viewed", F.lit(True))
+    sessions = inputs.labelled(["session_id"]).join(viewers, "session_id", "left")
+    viewed = F.coalesce(F.col("viewed"), F.lit(False))
+    test = stats.chi_square_tests(stats.contingency_tables(sessions, [("viewed_car_card", viewed)]))
+    rows = F.array(
+        F.struct(F.lit(True).alias("viewed_car_card"), F.col("a").alias("converted"), F.col("b").alias("not_converted")),
+        F.struct(F.lit(False).alias("viewed_car_card"), F.col("c").alias("converted"), F.col("d").alias("not_converted")),
+    )
+    out = test.select(F.inline(rows), "chi2", "p_value", "cramers_v", "significant")
+    cr = percent("converted", F.col("converted") + F.col("not_converted")).alias("cr")
+    return out.select("viewed_car_card", "converted", "not_converted", cr, "chi2", "p_value", "cramers_v", "significant")
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Pearson correlations among visit number, device, organic, presence city and conversion."""
     inputs = _inputs(spark, data_dir, inputs)
@@ -303,8 +333,12 @@ def orphan_hits(spark: SparkSession, data_dir: str, inputs: Inputs | None = None
 
 def preview_rows(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """A few columns of the three stored sessions with the smallest session_id."""
-    s = _inputs(spark, data_dir, inputs).sessions(["session_id", "visit_date", "utm_source", "device_category"])
-    return s.orderBy("session_id").limit(3)
+    inputs = _inputs(spark, data_dir, inputs)
+    columns = ["session_id", "visit_date", "utm_source", "device_category"]
+    smallest = [r[0] for r in inputs.raw_sessions().select("session_id").distinct().orderBy("session_id").limit(3).collect()]
+    # Only the rows of these keys are read in full and deduplicated.
+    found = dedup(inputs.raw_sessions().where(F.col("session_id").isin(smallest)), columns)
+    return found.orderBy("session_id")
 
 
 # Labels and flags ----------------------------------------------------------------

@@ -330,3 +330,32 @@ CONVERSION_BY_VISIT_HOUR_SQL = (
     "       100.0 * count(*) FILTER (WHERE converted) / count(*) AS cr\n"
     "FROM (\n" + CONVERSION_BY_VISIT_HOUR_SQL + "\n) GROUP BY visit_hour"
 )
+
+CAR_DEMAND_SQL = LABELLED_SESSIONS_CTE + """
+, pages AS (
+  SELECT session_id, split_part(split_part(hit_page_path, '?', 1), '#', 1) AS page FROM ga_hits
+), cars AS (
+  SELECT session_id, string_split(substr(page, strpos(page, '/cars/all/') + 10), '/') AS parts
+  FROM pages WHERE contains(page, '/cars/all/')
+), viewed AS (
+  SELECT DISTINCT session_id, parts[1] AS brand, parts[2] AS model FROM cars WHERE parts[1] <> '' AND parts[2] <> ''
+)
+SELECT brand, model, count(*) AS visits, count(*) FILTER (WHERE converted) AS conversions,
+       100.0 * count(*) FILTER (WHERE converted) / count(*) AS cr
+FROM viewed JOIN labelled USING (session_id) GROUP BY brand, model
+"""
+
+CONVERSION_JOURNEYS_SQL = """
+WITH steps AS (
+  SELECT DISTINCT session_id, hit_number, hit_date, hit_page_path, event_action,
+         event_action IN (SELECT item FROM segment_lists WHERE list_name = 'target_action') AS is_target
+  FROM ga_hits WHERE session_id IS NOT NULL
+), ordered AS (
+  SELECT *, row_number() OVER w - 1 AS hits_before, first_value(hit_page_path) OVER w AS entry_page,
+         lag(event_action) OVER w AS previous_action
+  FROM steps WINDOW w AS (PARTITION BY session_id ORDER BY hit_number)
+)
+SELECT session_id, event_action AS target_action, hit_date AS conversion_date, hits_before, entry_page, previous_action
+FROM ordered WHERE is_target
+QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY hit_number) = 1
+"""
