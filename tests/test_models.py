@@ -9,6 +9,7 @@ from visitlens.ml import features as feat
 from visitlens.ml import models
 from visitlens.plans import modeling
 from visitlens.plans.inputs import Inputs
+from visitlens.workspace import materialise
 
 
 def test_classification_report_on_fixed_scores(spark):
@@ -79,3 +80,13 @@ def test_logistic_scores_exactly_the_test_rows_and_refits_identically(spark, sf0
     assert a == b
     labels = {r.session_id: int(r.converted) for r in split.collect()}
     assert {r.session_id: r.label for r in first.collect()} == labels
+
+
+def test_forest_does_not_depend_on_partitions(spark, sf001):
+    rows = materialise(modeling._full_base(Inputs(spark, sf001)))
+    first, again = (
+        {r.session_id: r.probability for r in models.conversion_probability(models.fit_pipeline(t, feat.FULL_FEATURES, "_encoded", "forest", 4), rows).collect()}
+        for t in (rows, rows.repartition(6))
+    )
+    assert first == pytest.approx(again)
+    assert all(0 <= p <= 1 for p in first.values())

@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"visitlens-{args.job}").getOrCreate()
     df = table[args.job](spark, args.data_dir)
     if args.out:
-        writer = df.write.mode("overwrite")
+        writer = df.write
         if args.format == "csv":
             writer.option("header", True).csv(args.out)
         else:

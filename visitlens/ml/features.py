@@ -6,6 +6,8 @@ quick set (12 session-only features, also computable from a scoring request).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,8 +90,11 @@ def full_base(sessions: DataFrame, lists: SegmentLists) -> DataFrame:
     )
 
 
-def fast_base(sessions: DataFrame, lists: SegmentLists) -> DataFrame:
-    """Session features of the quick model before category encoding; needs a 0/1 ``label``."""
+def fast_base(sessions: DataFrame, lists: SegmentLists, keep: Sequence[str] = ()) -> DataFrame:
+    """Session features of the quick model before category encoding; needs a 0/1 ``label``.
+
+    ``keep`` names further columns of ``sessions`` to hand through.
+    """
     flags = flag_columns(lists)
     t = time_columns()
     return sessions.select(
@@ -100,6 +105,7 @@ def fast_base(sessions: DataFrame, lists: SegmentLists) -> DataFrame:
         F.coalesce(t["visit_dayofweek"], F.lit(0)).cast("int").alias("visit_dayofweek"),
         *[flags[n].cast("int").alias(n) for n in ["is_organic", "is_mobile", "is_desktop", "is_first_visit"]],
         *[category_filled(c).alias(c) for c in CATEGORY_COLUMNS],
+        *keep,
     )
 
 

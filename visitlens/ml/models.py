@@ -26,6 +26,8 @@ from visitlens.workspace import path_exists
 SEED = 42
 # Split candidates per feature for the tree models.
 MAX_BINS = 64
+# How training rows are spread over tasks.
+ROWS_PER_TASK, LEAST_TASKS = 100_000, 8
 
 
 def encoder_stages(suffix: str) -> list:
@@ -70,16 +72,28 @@ def balanced_weights(train: DataFrame, label: str = "label") -> DataFrame:
     return train.join(F.broadcast(weights), label, "left")
 
 
-def fit_pipeline(train: DataFrame, features: list[str], suffix: str, model: str, depth: int = 10) -> PipelineModel:
-    """Fit encoders, assembler and one classifier ('logistic', 'forest' or 'boosting')."""
+def in_fixed_order(rows: DataFrame, count: int, key: str) -> DataFrame:
+    """The same rows in the same tasks and order, however they were partitioned before.
+
+    Tree models draw their samples task by task, so their result depends on it.
+    """
+    tasks = max(LEAST_TASKS, -(-count // ROWS_PER_TASK))
+    return rows.repartition(tasks, key).sortWithinPartitions(key)
+
+
+def fit_pipeline(
+    train: DataFrame, features: list[str], suffix: str, model: str, depth: int = 10, key: str = "session_id"
+) -> PipelineModel:
+    """Fit encoders, assembler and one classifier ('logistic', 'forest' or 'boosting') on rows with a unique ``key``."""
+    n = train.count()
+    train = in_fixed_order(train, n, key)
     stages = encoder_stages(suffix) + [VectorAssembler(inputCols=features, outputCol="features")]
     if model == "logistic":
-        n = train.count()
         clf = logistic().setRegParam(1.0 / max(n, 1))
         data = train
     elif model == "forest":
         clf = forest(depth)
-        data = balanced_weights(train)
+        data = in_fixed_order(balanced_weights(train), n, key)
     elif model == "boosting":
         clf = boosting()
         data = train

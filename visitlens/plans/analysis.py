@@ -441,20 +441,21 @@ def conversion_analysis(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Labelled sessions are written once; every report is computed from that
     table and written under ``out_dir/reports/<name>``; the summary is also
-    written as a headed CSV file without an index column.
+    written as a headed CSV file without an index column. Nothing is
+    overwritten: give each run its own ``out_dir``.
     """
     out = out_dir or new_run_dir(spark, "conversion_analysis")
     base = Inputs(spark, data_dir)
-    base.with_hit_totals().write.mode("overwrite").parquet(f"{out}/labelled_sessions")
+    base.with_hit_totals().write.parquet(f"{out}/labelled_sessions")
     inputs = MaterialisedInputs(spark, data_dir, spark.read.parquet(f"{out}/labelled_sessions"), base.lists)
     # The reports are independent small jobs over one written table; submitting
     # them together lets the scheduler run their tasks side by side.
     def write_report(item):
         name, job = item
-        job(spark, data_dir, inputs).write.mode("overwrite").parquet(f"{out}/reports/{name}")
+        job(spark, data_dir, inputs).write.parquet(f"{out}/reports/{name}")
 
     with ThreadPoolExecutor(max_workers=REPORT_THREADS) as pool:
         list(pool.map(write_report, ANALYSIS_REPORTS.items()))
     summary = summary_of(_hypothesis_suite(inputs))
-    summary.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out}/summary_statistics")
+    summary.coalesce(1).write.option("header", True).csv(f"{out}/summary_statistics")
     return summary

@@ -130,7 +130,9 @@ def strict_file_decisions(candidates: DataFrame, stored_keys: DataFrame, files:
     """
     spark = candidates.sparkSession
     occ = candidates.select("file_name", "arrived_at", "position", "session_id")
-    stored_hit = occ.join(stored_keys.withColumn("_stored", F.lit(True)), "session_id", "left")
+    offered = occ.select("session_id").distinct()
+    clashing = join_small(stored_keys, offered, "session_id", "left_semi", MAX_BROADCAST_KEYS).distinct()
+    stored_hit = occ.join(clashing.withColumn("_stored", F.lit(True)), "session_id", "left")
     # Records that clash before any cross-file decision: stored keys, or a key
     # seen earlier in the same file.
     first_in_file = occ.groupBy("file_name", "session_id").agg(F.min("position").alias("_first_pos"))
@@ -215,7 +217,7 @@ def insert_strict_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = materialise(drop_files.file_verdicts(files_df).drop("_obj"))
     valid = verdicts.where(F.col("reason").isNull()).select("file_name", "arrived_at")
     candidates = drop_files.aligned_records(files_df, "session", verdicts)
-    stored = read_table(spark, data_dir, "ga_sessions").select("session_id").distinct()
+    stored = read_table(spark, data_dir, "ga_sessions").select("session_id")
     return strict_file_decisions(candidates, stored, valid)
 
 

@@ -72,3 +72,24 @@ class MaterialisedInputs(Inputs):
     def with_hit_totals(self, columns: Sequence[str] | None = None) -> DataFrame:
         cols = list(columns) if columns is not None else SESSION_COLUMNS
         return self._table.select(*cols, "total_events", "target_events", "has_hits", "converted")
+
+
+class LoadedInputs(Inputs):
+    """Inputs served from the tables that the loads fill, where each session is stored once.
+
+    Every analysis job takes them in place of a data folder's tables.
+    """
+
+    def __init__(self, spark: SparkSession, sessions_table: str, hits_table: str, lists: SegmentLists):
+        super().__init__(spark, "", lists)
+        self._sessions_table = sessions_table
+        self._hits_table = hits_table
+
+    def raw_sessions(self) -> DataFrame:
+        return self.spark.table(self._sessions_table)
+
+    def hits(self) -> DataFrame:
+        return self.spark.table(self._hits_table)
+
+    def sessions(self, columns: Sequence[str] | None = None) -> DataFrame:
+        return self.raw_sessions().select(*(list(columns) if columns is not None else SESSION_COLUMNS))

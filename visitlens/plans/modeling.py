@@ -1,7 +1,7 @@
 """Modelling jobs: category codes, feature matrices, sampling, training, scoring.
 
-Trained models are kept as bundles below the shared folder, one set per data
-folder, so that scoring and reporting jobs reuse the models a training job
+Trained models are kept as bundles below the shared folder, one set per state of
+a data folder, so that scoring and reporting jobs reuse the models a training job
 saved instead of training again.
 """
 
@@ -20,8 +20,10 @@ from visitlens.operators import sampling
 from visitlens.operators.auc import auc_by_group
 from visitlens.operators.labels import attach_hit_totals, target_sessions as _targets
 from visitlens.plans.inputs import Inputs
-from visitlens.sources.tables import read_table
-from visitlens.workspace import materialise, new_run_dir, shared_root
+from visitlens.plans.ingest import first_new_sessions
+from visitlens.sources import drop_files
+from visitlens.sources.tables import read_table, table_path
+from visitlens.workspace import files_stamp, materialise, new_run_dir, shared_root
 
 TEST_SHARE = 0.2
 SAMPLE_SIZE = 200_000
@@ -31,8 +33,9 @@ BUNDLE_FORMAT = "bundle-v1"
 
 
 def models_root(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the bundles trained on one data folder."""
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    """Folder of the bundles trained on the present files of one data folder."""
+    stamp = files_stamp(spark, [table_path(data_dir, t) for t in ["ga_sessions", "ga_hits", "segment_lists"]])
+    digest = hashlib.sha1(f"{data_dir.rstrip('/')} {stamp}".encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/visitlens/models/{BUNDLE_FORMAT}/{digest}"
 
 
@@ -285,6 +288,34 @@ def fast_bundle(spark: SparkSession, data_dir: str) -> models.Bundle:
     return models.Bundle.load(spark, f"{root}/fast_bundle")
 
 
+def check_model_on_new_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the saved quick model does, month by month, on visits that arrived after its training.
+
+    New visits are the drop-file sessions that the stored table lacks. Their
+    scores are written to a table; the report compares them with conversions.
+    """
+    bundle = fast_bundle(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
+    verdicts = materialise(drop_files.file_verdicts(read_table(spark, data_dir, "drop_files")).drop("_obj"))
+    new = first_new_sessions(drop_files.aligned_records(verdicts, "session", verdicts), inputs.raw_sessions())
+    new = new.where(F.col("visit_date").isNotNull()).select(*feat.FEATURE_INPUTS, F.date_format("visit_date", "yyyy-MM").alias("visit_month"))
+    actions = inputs.hits().select("session_id", "event_action")
+    actions = actions.unionByName(drop_files.aligned_records(verdicts, "hit", verdicts).select("session_id", "event_action"))
+    targets = _targets(actions, inputs.lists.target_action).select("session_id", F.lit(1).alias("_t"))
+    labelled = new.join(targets, "session_id", "left").withColumn("label", F.coalesce("_t", F.lit(0)))
+    scores = models.conversion_probability(bundle.model, feat.fast_base(labelled, inputs.lists, ["visit_month"]))
+    out = new_run_dir(spark, "new_visit_scores")
+    scores.select("session_id", "visit_month", "label", "probability").write.parquet(out)
+
+    scores = spark.read.parquet(out)
+    monthly = scores.groupBy("visit_month").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.sum("label").cast("long").alias("conversions"),
+        F.count_if(F.col("probability") > 0.5).alias("predicted"),
+    )
+    return monthly.join(auc_by_group(scores, "visit_month", "probability", "label"), "visit_month")
+
+
 def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the scoring-request table with the saved quick model; scores are written to a table."""
     bundle = fast_bundle(spark, data_dir)

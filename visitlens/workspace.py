@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -45,6 +46,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where))
 
 
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files below a path."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(where).getLength()
+
+
+def files_stamp(spark: SparkSession, paths: list[str]) -> str:
+    """Changes whenever a file below the paths is added, removed or rewritten; reads no file."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return str(files.agg(F.sum(each)).first()[0])
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it from there.
 
