@@ -75,6 +75,27 @@ def test_page_text_is_the_article_alone(page, text):
     assert html_text.page_text(page) == text
 
 
+STORY = "The story of a town that is by the sea and of the people who live in it all of the year."
+COMMENTS = f"<section class='comments'><article class='comment'><p>{'I think that this is the best that I have read in all of my life. ' * 9}</p></article></section>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<body><div class='layout has-sidebar'><article><p>{STORY}</p></article><div class='sidebar'>Other stories</div></div></body>",
+        f"<body><div class='sidebar-right'><article><p>{STORY}</p></article><div class='sidebar'>Other stories</div></div></body>",
+        f"<body><article class='post comments-open'><p>{STORY}</p></article>{COMMENTS}</body>",
+        f"<body><div id='sidebar-layout'><article><p>{STORY}</p></article>{COMMENTS}</div></body>",
+        f"<body><form id='page'><main><p>{STORY}</p></main></form></body>",
+        f"<html><head><title>Town</title><meta charset=utf-8><body><p>{STORY}</p></body></html>",
+        f"<html><head><title>Town</title><p>{STORY}</p></html>",
+        f"<head><title>Town</title>{STORY}",
+    ],
+)
+def test_wrappers_named_after_parts_and_open_heads_keep_the_story(page):
+    assert html_text.page_text(page) == STORY
+
+
 def plain_stats(text: str) -> tuple[int, ...]:
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = list(zip(words, words[1:], words[2:]))

@@ -22,6 +22,8 @@ MOST_LINKED = 0.5
 SHORT_CHARS = 70
 #: Outside an article, running text has at least this share of stop words.
 STOP_WORD_SHARE = 0.3
+#: An element named like a part around the main text may be the main text's own wrapper from so many characters of running text.
+MUCH_TEXT = 250
 
 #: Common words of running text in English, German, French, Spanish, Italian, Portuguese and Dutch.
 STOP_WORDS = frozenset(
@@ -37,7 +39,9 @@ STOP_WORDS = frozenset(
 )
 
 #: Elements that never hold a page's main text.
-SKIPPED = frozenset("aside button dialog footer form iframe menu nav noscript object select svg template textarea head".split())
+SKIPPED = frozenset("aside button dialog footer iframe menu nav noscript object select svg template textarea head".split())
+#: Elements that may stand in a page's head; any other one ends a head left open.
+IN_HEAD = frozenset("noscript object template".split())
 #: Elements whose content isn't markup.
 RAW = frozenset("script style title textarea".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -45,39 +49,81 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose end tag is often left out, and what opening one of them closes.
 CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
-#: Words in class, id and role attributes that name parts around the main text.
+#: Words in class, id and role attributes that name parts around the main text, or an element that also holds such parts.
 PARTS_AROUND = frozenset(
     """
     ad ads adsense advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
-    cookie cookies dialog disclaimer disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted
+    cookie cookies dialog disclaimer disqus footer gdpr hidden masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted
     promotion recommended related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
     """.split()
 )
 #: The same for headers, which may also be an article's own.
 HEADERS = frozenset("header topbar".split())
+#: With one of these, a name such as "has-sidebar" or "comments-open" tells an element's state, not what it is.
+STATES = frozenset("closed disabled enabled has no open with without".split())
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
+HIDDEN = re.compile(r"""display\s*:\s*none|^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?:\s|=|/|$)""", re.I)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Block(NamedTuple):
     text: str
     linked: float
+    stop_words: float
     around: bool
+    suspects: tuple[int, ...]
     article: int
     heading: bool
 
+    @property
+    def running(self) -> bool:
+        """Whether it reads like a paragraph."""
+        return len(self.text) >= SHORT_CHARS and self.linked <= MOST_LINKED and self.stop_words >= STOP_WORD_SHARE
 
-def _around(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element is a part around the main text."""
-    if tag in SKIPPED or tag == "header" and not in_article:
+
+class Suspect(NamedTuple):
+    """An element named like a part around the main text."""
+
+    within: frozenset[int]
+    holds: set[str]
+
+
+def _named_around(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element's name, class, id or role is that of a part around the main text."""
+    if tag == "form" or tag == "header" and not in_article:
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
-    words = {w.lower() for _, value in NAMES.findall(attributes) for w in NAME_WORD.findall(value)}
-    return bool(words & PARTS_AROUND or words & HEADERS and not in_article or HIDDEN.search(attributes))
+    for _, value in NAMES.findall(attributes):
+        for name in value.strip("\"'").split():
+            words = {w.lower() for w in NAME_WORD.findall(name)}
+            if not words & STATES and (words & PARTS_AROUND or words & HEADERS and not in_article):
+                return True
+    return False
+
+
+def _confirmed(found: list[Block], suspects: list[Suspect]) -> set[int]:
+    """The suspects that are parts around the main text, and don't hold it.
+
+    One holds it that has the page's main element, or its title with running
+    text, or most of the running text while no article stands beside it.
+    """
+    running = [b for b in found if b.running and not b.around]
+    total = sum(len(b.text) for b in running)
+    own = [0] * len(suspects)
+    for block in running:
+        for i in block.suspects:
+            own[i] += len(block.text)
+    confirmed = set()
+    for i, (within, holds) in enumerate(suspects):
+        if "main" in holds or own[i] and "h1" in holds:
+            continue
+        most = 2 * own[i] >= total and (own[i] >= MUCH_TEXT or "article" in holds)
+        if not most or any(b.article and within.issuperset(b.suspects) for b in running or found):
+            confirmed.add(i)
+    return confirmed
 
 
 def blocks(page: str) -> list[Block]:
@@ -85,15 +131,18 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     parts: list[str] = []
     linked = articles = 0
-    stack: list[tuple[str, bool, int]] = []  # open elements: tag, around the main text, number of the article or 0
+    stack: list[tuple[str, bool, tuple[int, ...], int]] = []  # open elements: tag, around the main text, suspects, number of the article or 0
+    suspects: list[Suspect] = []
     heading = False
 
     def close() -> None:
         nonlocal linked, heading
         text = " ".join("".join(parts).split())
         if text:
-            _, around, article = stack[-1] if stack else ("", False, 0)
-            found.append(Block(text, min(1.0, linked / len(text)), around, article, heading))
+            _, around, within, article = stack[-1] if stack else ("", False, (), 0)
+            words = re.findall(r"\w+", text.lower())
+            stop_words = sum(w in STOP_WORDS for w in words) / max(1, len(words))
+            found.append(Block(text, min(1.0, linked / len(text)), stop_words, around, within, article, heading))
         parts.clear()
         linked = 0
 
@@ -106,6 +155,8 @@ def blocks(page: str) -> list[Block]:
     def add(text: str) -> None:
         nonlocal linked
         if text:
+            if stack and stack[-1][0] == "head" and text.strip():
+                end(len(stack) - 1)
             text = html.unescape(text)
             parts.append(text)
             if any(tag == "a" for tag, *_ in stack):
@@ -134,6 +185,8 @@ def blocks(page: str) -> list[Block]:
             if tag in ("br", "hr", "img", "input"):
                 parts.append(" ")
             continue
+        if tag not in IN_HEAD and (opened := next((i for i, e in enumerate(stack[:3]) if e[0] == "head"), None)) is not None:
+            end(opened)
         if tag not in INLINE:
             close()
             for i in range(len(stack) - 1, -1, -1):
@@ -143,15 +196,23 @@ def blocks(page: str) -> list[Block]:
                 if stack[i][0] not in INLINE and stack[i][0] != "p":
                     break
             heading = bool(re.fullmatch("h[1-6]", tag))
-        _, around, article = stack[-1] if stack else ("", False, 0)
-        around = around or tag not in INLINE and _around(tag, attributes, bool(article)) or tag in INLINE and bool(attributes) and _around(tag, attributes, True)
+        _, around, within, article = stack[-1] if stack else ("", False, (), 0)
+        around = around or tag in SKIPPED or bool(attributes) and tag not in ("html", "body", "main") and bool(HIDDEN.search(attributes))
+        suspect = not around and _named_around(tag, attributes, bool(article) or tag in INLINE)
+        if tag in ("main", "h1") or tag == "article" and not suspect:
+            for i in within:
+                suspects[i].holds.add(tag)
+        if suspect:
+            suspects.append(Suspect(frozenset(within), {tag}))
+            within = (*within, len(suspects) - 1)
         if tag in ("article", "main") and not around and not article:
             articles += 1
             article = articles
-        stack.append((tag, around, article))
+        stack.append((tag, around, within, article))
     add(page[at:])
     close()
-    return found
+    confirmed = _confirmed(found, suspects)
+    return [b._replace(around=True) if not confirmed.isdisjoint(b.suspects) else b for b in found]
 
 
 def first_pass(block: Block, has_article: bool) -> str:
@@ -160,8 +221,7 @@ def first_pass(block: Block, has_article: bool) -> str:
         return BAD
     if block.linked > MOST_LINKED:
         return BAD
-    words = re.findall(r"\w+", block.text.lower())
-    dense = sum(w in STOP_WORDS for w in words) >= STOP_WORD_SHARE * max(1, len(words))
+    dense = block.stop_words >= STOP_WORD_SHARE
     if dense and len(block.text) >= SHORT_CHARS:
         return GOOD
     return UNCLEAR if block.article or block.heading or dense or len(block.text) < SHORT_CHARS else BAD
@@ -205,7 +265,7 @@ def second_pass(found: list[Block], labels: list[str]) -> list[bool]:
 def page_text(page: str | None) -> str:
     """The main text of one page; empty for null and empty pages and where no block is kept."""
     found = blocks(page or "")
-    has_article = any(b.article for b in found)
+    has_article = any(b.article and not b.around for b in found)
     labels = [first_pass(b, has_article) for b in found]
     return " ".join(b.text for b, keep in zip(found, second_pass(found, labels)) if keep)
 
