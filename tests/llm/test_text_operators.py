@@ -96,6 +96,18 @@ def test_wrappers_named_after_parts_and_open_heads_keep_the_story(page):
     assert html_text.page_text(page) == STORY
 
 
+def test_stop_words_decide_inside_articles_and_outside_them():
+    """The advert is made up for the test."""
+    advert = "Turbo blender 3000: 50% off, free shipping, order today, limited stock, code SAVE50, blender-shop.example"
+    cards = "<article><h3>Harbour</h3><p>New boats</p></article><article><h3>Market</h3><p>Fresh fish</p></article>"
+    russian = "Город стоит у моря, и люди живут в нём круглый год, а летом сюда приезжают гости со всей страны."
+    code = "for (int i = 0; i < count; i++) { total += price[i] * quantity[i]; } printf(total);"
+    assert html_text.page_text(f"<article><p>{STORY}</p><p>{advert}</p><p>It ends.</p></article>") == f"{STORY} It ends."
+    assert html_text.page_text(f"<div><h1>Town</h1><p>{STORY}</p><p>It ends.</p></div>{cards}") == f"Town {STORY} It ends."
+    assert html_text.page_text(f"<article><p>{STORY}</p><pre>{code}</pre></article><div>Shop 2024</div>") == f"{STORY} {code}"
+    assert html_text.page_text(f"<div class='sidebar-right'><p>{russian * 3}</p></div>") == russian * 3
+
+
 def plain_stats(text: str) -> tuple[int, ...]:
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = list(zip(words, words[1:], words[2:]))

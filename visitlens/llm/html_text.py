@@ -1,9 +1,9 @@
 """The main text of web pages, by two passes over their blocks.
 
 The first pass decides blocks by stop-word density, length and link density,
-and by the part of the page they stand in. The second gives short and unclear
-blocks the label of their nearest decided neighbours. All text of kept blocks
-is returned, in page order.
+inside articles and outside them. The second gives short and unclear blocks the
+label of their nearest decided neighbours; that they stand in an article is a
+hint there. All text of kept blocks is returned, in page order.
 """
 
 import html
@@ -18,10 +18,12 @@ GOOD, BAD, UNCLEAR = "good", "bad", "unclear"
 
 #: Blocks with a larger share of their characters in links are menus.
 MOST_LINKED = 0.5
-#: Outside an article, shorter blocks are decided by their neighbours.
+#: Shorter blocks are decided by their neighbours.
 SHORT_CHARS = 70
-#: Outside an article, running text has at least this share of stop words.
+#: Running text has at least this share of stop words.
 STOP_WORD_SHARE = 0.3
+#: Long blocks with a smaller share aren't running text, wherever they stand. Pages with a smaller share are in other languages.
+LEAST_STOP_WORDS = 0.15
 #: An element named like a part around the main text may be the main text's own wrapper from so many characters of running text.
 MUCH_TEXT = 250
 
@@ -76,6 +78,8 @@ class Block(NamedTuple):
     suspects: tuple[int, ...]
     article: int
     heading: bool
+    preformatted: bool
+    n_words: int
 
     @property
     def running(self) -> bool:
@@ -142,7 +146,7 @@ def blocks(page: str) -> list[Block]:
             _, around, within, article = stack[-1] if stack else ("", False, (), 0)
             words = re.findall(r"\w+", text.lower())
             stop_words = sum(w in STOP_WORDS for w in words) / max(1, len(words))
-            found.append(Block(text, min(1.0, linked / len(text)), stop_words, around, within, article, heading))
+            found.append(Block(text, min(1.0, linked / len(text)), stop_words, around, within, article, heading, any(e[0] == "pre" for e in stack), len(words)))
         parts.clear()
         linked = 0
 
@@ -211,41 +215,45 @@ def blocks(page: str) -> list[Block]:
         stack.append((tag, around, within, article))
     add(page[at:])
     close()
+    long = [b for b in found if len(b.text) >= SHORT_CHARS and b.linked <= MOST_LINKED and not b.around]
+    if sum(b.stop_words * b.n_words for b in long) < LEAST_STOP_WORDS * sum(b.n_words for b in long):
+        found = [b._replace(stop_words=1.0) for b in found]  # stop words say nothing here: length and links decide
     confirmed = _confirmed(found, suspects)
     return [b._replace(around=True) if not confirmed.isdisjoint(b.suspects) else b for b in found]
 
 
-def first_pass(block: Block, has_article: bool) -> str:
+def first_pass(block: Block) -> str:
     """The label that a block gets by itself."""
-    if block.around or has_article and not block.article:
+    if block.around or block.linked > MOST_LINKED:
         return BAD
-    if block.linked > MOST_LINKED:
-        return BAD
-    dense = block.stop_words >= STOP_WORD_SHARE
-    if dense and len(block.text) >= SHORT_CHARS:
+    if block.running:
         return GOOD
-    return UNCLEAR if block.article or block.heading or dense or len(block.text) < SHORT_CHARS else BAD
+    if len(block.text) < SHORT_CHARS or block.heading or block.preformatted:
+        return UNCLEAR
+    return UNCLEAR if block.article and block.stop_words >= LEAST_STOP_WORDS else BAD
 
 
 def second_pass(found: list[Block], labels: list[str]) -> list[bool]:
     """Which blocks are kept: unclear ones follow their nearest decided neighbours.
 
-    Neighbours are sought within the same article, whose edges count as good;
-    outside one, a page's edges count as bad unless nothing on it is good.
-    Where neighbours at equal distance differ, the block is kept; headings
-    follow what comes after them.
+    Neighbours are sought within the same article, or between articles. The
+    edges of an article count as good if it has a good block, other edges as
+    bad. On a page without good blocks, the edges of articles count as good, or
+    the page's where it has none. Where neighbours at equal distance differ, the
+    block is kept; headings follow what comes after them.
     """
-    edge = BAD if GOOD in labels else GOOD
+    articles = {b.article for b in found if b.article and not b.around}
+    whole = {b.article for b, label in zip(found, labels) if b.article and label == GOOD} if GOOD in labels else articles or {0}
     count = len(found)
-    before, after = [(count, edge)] * count, [(count, edge)] * count
+    before, after = [(count, BAD)] * count, [(count, BAD)] * count
     for near, order in ((before, range(count)), (after, range(count - 1, -1, -1))):
-        last, article = (None, edge), None
+        last, article = (None, BAD), None
         for i in order:
             if found[i].around:
                 continue
             if found[i].article != article:
                 article = found[i].article
-                last = (i, GOOD) if article else last
+                last = (None, GOOD if article in whole else BAD)
             near[i] = (abs(i - last[0]) if last[0] is not None else count, last[1])
             if labels[i] != UNCLEAR:
                 last = (i, labels[i])
@@ -265,8 +273,7 @@ def second_pass(found: list[Block], labels: list[str]) -> list[bool]:
 def page_text(page: str | None) -> str:
     """The main text of one page; empty for null and empty pages and where no block is kept."""
     found = blocks(page or "")
-    has_article = any(b.article and not b.around for b in found)
-    labels = [first_pass(b, has_article) for b in found]
+    labels = [first_pass(b) for b in found]
     return " ".join(b.text for b, keep in zip(found, second_pass(found, labels)) if keep)
 
 
