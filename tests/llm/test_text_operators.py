@@ -138,6 +138,31 @@ def test_hosts_that_mostly_fail_lose_their_good_documents_and_small_ones_do_not(
     assert host_rules.judge(documents.limit(0), ["doc_id"], "text", "source").count() == 0
 
 
+@pytest.mark.parametrize("failing", [50, 4, 3])
+def test_small_hosts_among_small_hosts_keep_their_good_documents(spark, failing):
+    """Thousands of hosts with one document each, of which every so-manieth fails, and one with three."""
+    rows = [(f"one{i}", i % failing == 0) for i in range(3000)] + [("three", True), ("three", True), ("three", False)]
+    verdicts = host_rules.host_verdicts(spark.createDataFrame(rows, "host string, failed boolean"))
+    found = {r.host: r for r in verdicts.collect()}
+    assert found["three"].host_kept and found["three"].fail_rate < 0.5
+    assert found["one1"].host_kept
+
+
+def test_good_documents_stay_where_most_hosts_fail(spark):
+    rows = [(f"one{i}", i % 3 > 0) for i in range(3000)]
+    verdicts = host_rules.host_verdicts(spark.createDataFrame(rows, "host string, failed boolean"))
+    assert verdicts.where("host_kept").count() == 1000
+
+
+def test_the_priors_weight_is_found_again(spark):
+    rng = np.random.default_rng(4)
+    for weight in (1, 5, 80):
+        documents = rng.integers(1, 12, 20_000)
+        failures = rng.binomial(documents, rng.beta(0.3 * weight, 0.7 * weight, 20_000))
+        hosts = spark.createDataFrame(list(zip(documents.tolist(), failures.tolist())), "documents long, failures long")
+        assert 0.7 < host_rules.prior_weight(hosts, 0.3) / weight < 1.45
+
+
 def test_passages_are_the_maximal_ones():
     """Against the definition: the best passage first, then the same on both sides of it."""
 

@@ -6,6 +6,10 @@ empirical beta prior, so that a host with few documents isn't condemned by
 them), and the documents of hosts that mostly fail are dropped with the rest.
 """
 
+import math
+from functools import reduce
+from operator import mul
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,6 +24,10 @@ LEAST_WORDS = 50
 MOST_REPEATED = 0.5
 #: Hosts whose shrunk failure rate is higher are dropped whole.
 MOST_FAILING = 0.5
+#: Documents that the prior weighs as much as, as long as the hosts don't tell.
+USUAL_WEIGHT = 10.0
+#: Weights tried for the prior, from 0.08 to 1,280 documents.
+WEIGHTS = [USUAL_WEIGHT * 2 ** (i / 2) for i in range(-14, 15)]
 #: Host verdicts, of some 100 bytes each, that may be sent to every executor.
 HOSTS_BROADCAST = 100_000
 
@@ -83,12 +91,40 @@ def fails(stats: Column) -> Column:
     return few | (stats["n_repeat_words"] > MOST_REPEATED * stats["n_words"])
 
 
+def _log_gamma(x: Column) -> Column:
+    """Logarithm of the gamma function, less half that of 2 pi, by Stirling's series from x + 8 on."""
+    z = x + 8
+    return (z - 0.5) * F.log(z) - z + 1 / (12 * z) - 1 / (360 * z * z * z) - F.log(reduce(mul, [x + i for i in range(8)]))
+
+
+def prior_weight(hosts: DataFrame, mean: float) -> float:
+    """The number of documents that a beta prior of this mean weighs as much as, from ``documents`` and ``failures``.
+
+    The likeliest of WEIGHTS, given how many documents of each host fail: chance
+    alone spreads the rates of small hosts, which says nothing about the prior.
+    Weights far from the usual one need more hosts to speak for them.
+    """
+    if not 0 < mean < 1:
+        return USUAL_WEIGHT
+    alike = hosts.where(F.col("documents") > 1).groupBy("documents", "failures").agg(F.count(F.lit(1)).alias("_hosts"))
+    tried = alike.withColumn("_weight", F.explode(F.array(*map(F.lit, WEIGHTS))))
+    weight, documents, failures = F.col("_weight"), F.col("documents"), F.col("failures")
+    failing, passing = weight * mean, weight * (1 - mean)
+    likelihood = (
+        _log_gamma(failures + failing) - _log_gamma(failing)
+        + _log_gamma(documents - failures + passing) - _log_gamma(passing)
+        - _log_gamma(documents + weight) + _log_gamma(weight)
+    )
+    found = dict(tried.groupBy("_weight").agg(F.sum(F.col("_hosts") * likelihood)).collect())  # one row for each weight
+    return max(WEIGHTS, key=lambda w: found.get(w, 0.0) - math.log(w / USUAL_WEIGHT) ** 2 / 2)
+
+
 def host_verdicts(judged: DataFrame) -> DataFrame:
     """``host``, its documents, its shrunk ``fail_rate`` and ``host_kept``, from rows of ``host`` and ``failed``.
 
-    The prior is the beta distribution whose mean and variance are those of the
-    hosts' failure rates; where hosts don't differ, or there is one host only,
-    it weighs as much as ten documents. Documents without a host form no group.
+    The prior is a beta distribution with the mean of the hosts' failure rates
+    and the weight that explains their failures best. Hosts are dropped only if
+    their own documents mostly fail too. Documents without a host form no group.
     """
     hosts = (
         judged.where(F.col("host").isNotNull())
@@ -97,13 +133,11 @@ def host_verdicts(judged: DataFrame) -> DataFrame:
     )
     hosts = materialise(hosts)  # measured once, read three times
     rate = F.col("failures") / F.col("documents")
-    usual = hosts.agg(F.avg(rate).alias("_mean"), F.var_samp(rate).alias("_var"))
-    spread = F.col("_mean") * (1 - F.col("_mean"))
-    weight = F.when((F.col("_var") > 0) & (F.col("_var") < spread), spread / F.col("_var") - 1).otherwise(10.0)
-    prior = usual.select("_mean", weight.alias("_weight")).first()  # one row
-    mean, weight = prior["_mean"] or 0.0, prior["_weight"]
+    mean = hosts.agg(F.avg(rate)).first()[0] or 0.0
+    weight = prior_weight(hosts, mean)
     shrunk = (F.col("failures") + mean * weight) / (F.col("documents") + weight)
-    return hosts.select("host", "documents", shrunk.alias("fail_rate"), (shrunk <= MOST_FAILING).alias("host_kept"))
+    kept = (shrunk <= MOST_FAILING) | (rate <= MOST_FAILING)
+    return hosts.select("host", "documents", shrunk.alias("fail_rate"), kept.alias("host_kept"))
 
 
 def join_verdicts(rows: DataFrame, host: str, verdicts: DataFrame) -> DataFrame:
