@@ -210,6 +210,19 @@ def test_licences_are_named_with_their_version():
     assert [f["license"] for f in licenses.text_licenses("Intro\n" + mit)] == ["MIT"]
 
 
+def test_every_notice_on_one_long_line_is_found():
+    from visitlens.llm.license_texts import WORDINGS
+
+    wordings = [(name, " ".join(text.split())) for name, texts in WORDINGS.items() for text in texts]
+    for between in (" ", " Some words of the story, with no licence at all. ", " word" * 400 + " "):
+        text, expected = "Intro", []
+        for name, wording in wordings + wordings[::-1]:
+            text += between
+            expected.append((name, len(text)))
+            text += wording
+        assert [(f["license"], f["start"]) for f in licenses.text_licenses(text)] == expected
+
+
 def test_damaged_archives_are_refused():
     payload = b"<p>hello</p>"
     good = warc.record(1, "http://a.example/", payload, hashlib.sha1(payload).hexdigest(), None, "2025-01-01T00:00:00Z")

@@ -1,12 +1,14 @@
 """Licence notices in texts, found by how well known wordings compress them.
 
-Lines that speak of licences are candidates, with their neighbours where a
-notice runs over several lines. Each is compressed by itself and with every
-known wording as a raw dictionary; the wordings that save most are then compared
-word by word, because a notice of another version compresses almost as well.
+Every mention of a licence makes its line a candidate, or the words around it
+where the line is long or a notice runs over several lines. Each candidate is
+compressed by itself and with the wordings whose words it has as raw
+dictionaries; wordings that save anything are then compared word by word where
+the mention stands, because a notice of another version compresses almost as well.
 """
 
 import re
+from bisect import bisect_right
 from difflib import SequenceMatcher
 from functools import lru_cache
 
@@ -20,13 +22,11 @@ from visitlens.llm.license_texts import WORDINGS
 #: What a candidate line mentions.
 CANDIDATE = r"(?i)licen[cs]e|copyright|permission|redistribute|public domain|creative commons|\bCC[ -]BY\b|\bCC0\b|endorse or promote"
 #: Words read before and after a mention: more than the longest known wording has.
-CONTEXT_WORDS = 80
-#: Wordings compared word by word for each candidate.
-COMPARED = 4
+CONTEXT_WORDS = 120
 #: Long wordings may differ in this share of their words; short ones and all numbers must agree.
 MOST_DIFFERENT = 0.1
 #: Candidates that a worker remembers, as notices repeat.
-CACHE_CANDIDATES = 50_000
+CACHE_CANDIDATES = 10_000
 
 FOUND_TYPE = "array<struct<license: string, start: int, end: int, saved: double, differences: int>>"
 WORD = re.compile(r"\w+(?:[.]\w+)*")
@@ -35,12 +35,20 @@ WORD = re.compile(r"\w+(?:[.]\w+)*")
 class Wording:
     def __init__(self, license: str, text: str):
         self.license = license
-        self.words = WORD.findall(text.lower())
+        places = list(WORD.finditer(text.lower()))
+        self.words = [p[0] for p in places]
+        self.mentions = sorted({_word_at(places, m.start()) for m in re.finditer(CANDIDATE, text)})
+        self.most_different = int(MOST_DIFFERENT * len(self.words))
         content = " ".join(self.words).encode()
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(level=3, dict_data=dictionary, write_content_size=False)
 
 
+def _word_at(places: list[re.Match], at: int) -> int:
+    """The number of the word that a character stands in."""
+    return bisect_right(places, at, key=lambda p: p.start()) - 1
+
+
 @lru_cache(maxsize=1)
 def _wordings() -> tuple[list[Wording], zstandard.ZstdCompressor]:
     known = [Wording(name, text) for name, texts in WORDINGS.items() for text in texts]
@@ -56,57 +64,68 @@ def _differences(wording: list[str], words: list[str]) -> tuple[int, int, int] |
     start, end = first.b, last.b + last.size
     same = sum(b.size for b in blocks)
     different = max(len(wording), end - start) - same
+    if different > MOST_DIFFERENT * len(wording):
+        return None
     matched = {i for b in blocks for i in range(b.a, b.a + b.size)}
-    numbers = all(i in matched for i, w in enumerate(wording) if any(c.isdigit() for c in w))
-    if not numbers or different > MOST_DIFFERENT * len(wording):
+    missing = [w for i, w in enumerate(wording) if i not in matched]
+    if any(c.isdigit() for w in missing for c in w):
         return None
     return start, end, different
 
 
 @lru_cache(maxsize=CACHE_CANDIDATES)
-def _notices(words: tuple[str, ...]) -> list[tuple[str, int, int, float, int]]:
-    """Confirmed notices among the words of one candidate, none overlapping a better one."""
+def _likely(words: tuple[str, ...]) -> list[tuple[float, int]]:
+    """Wordings that may stand among the words of a candidate, and the share of its bytes that each saves."""
     known, plain = _wordings()
+    present = set(words)
+    possible = [i for i, w in enumerate(known) if sum(word not in present for word in w.words) <= w.most_different]
+    if not possible:
+        return []
     content = " ".join(words).encode()
     alone = len(plain.compress(content))
-    saved = sorted(((alone - len(w.compressor.compress(content)), i) for i, w in enumerate(known)), key=lambda x: (-x[0], x[1]))
-    found: list[tuple[str, int, int, float, int]] = []
-    for gain, i in saved[:COMPARED]:
-        if gain > 0 and (place := _differences(known[i].words, list(words))):
-            start, end, different = place
-            found.append((known[i].license, start, end, gain / alone, different))
-    found.sort(key=lambda x: (x[4], x[1] - x[2]))  # the most exact, then the longest
-    kept: list[tuple[str, int, int, float, int]] = []
-    for notice in found:
-        if all(notice[2] <= k[1] or notice[1] >= k[2] for k in kept):
-            kept.append(notice)
-    return kept
+    saved = [((alone - len(known[i].compressor.compress(content))) / alone, i) for i in possible]
+    return sorted((s for s in saved if s[0] > 0), key=lambda s: (-s[0], s[1]))
+
+
+@lru_cache(maxsize=CACHE_CANDIDATES)
+def _notice(words: tuple[str, ...], at: int) -> tuple[str, int, int, float, int] | None:
+    """The notice that a mention belongs to: the one with most words in agreement."""
+    known, _ = _wordings()
+    best, most = None, (0, 0)
+    for saved, i in _likely(words):
+        wording = known[i]
+        for mention in wording.mentions:
+            first = max(0, at - mention - wording.most_different)
+            place = _differences(wording.words, list(words[first : at - mention + len(wording.words) + wording.most_different]))
+            if place and first + place[0] <= at < first + place[1]:
+                start, end, different = place
+                agreement = (max(len(wording.words), end - start) - different, -different)
+                if agreement > most:
+                    best, most = (wording.license, first + start, first + end, saved, different), agreement
+    return best
 
 
 def text_licenses(text: str | None) -> list[dict]:
     """Notices in one text in order, with their place in characters; none for null and empty texts."""
     text = text or ""
-    mentions = [m.start() for m in re.finditer(CANDIDATE, text)]
-    if not mentions:
-        return []
-    found: dict[tuple[int, int], dict] = {}
-    lines = [0, *(m.end() for m in re.finditer("\n", text)), len(text) + 1]
-    done = -1
-    at = 0
-    for mention in mentions:
-        while lines[at + 1] <= mention:
-            at += 1
-        if at == done:
+    found: list[dict] = []
+    done = 0  # where the last notice ends
+    for match in re.finditer(CANDIDATE, text):
+        mention = match.start()
+        if mention < done:
             continue
-        done = at
-        # The line itself, then a window around it for notices broken over lines.
-        for window in ((lines[at], lines[at + 1] - 1), _around(text, mention)):
-            places = list(WORD.finditer(text, *window))
-            for license, start, end, saved, different in _notices(tuple(p[0].lower() for p in places)):
-                span = places[start].start(), places[end - 1].end()
-                if all(span[1] <= a or span[0] >= b for a, b in found):
-                    found[span] = {"license": license, "start": span[0], "end": span[1], "saved": saved, "differences": different}
-    return [found[span] for span in sorted(found)]
+        around = _around(text, mention)
+        line = text.rfind("\n", around[0], mention) + 1, text.find("\n", mention, around[1])
+        # The line itself, then a window around the mention for long lines and notices broken over lines.
+        for start, end in ((line[0] or around[0], line[1] if line[1] >= 0 else around[1]), around):
+            places = list(WORD.finditer(text, max(start, done), end))
+            notice = _notice(tuple(p[0].lower() for p in places), _word_at(places, mention))
+            if notice:
+                license, first, last, saved, different = notice
+                done = places[last - 1].end()
+                found.append({"license": license, "start": places[first].start(), "end": done, "saved": saved, "differences": different})
+                break
+    return found
 
 
 def _around(text: str, at: int) -> tuple[int, int]:
