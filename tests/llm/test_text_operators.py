@@ -210,6 +210,31 @@ def test_licences_are_named_with_their_version():
     assert [f["license"] for f in licenses.text_licenses("Intro\n" + mit)] == ["MIT"]
 
 
+GNU_NOTICE = """This %s is free software: you can redistribute it and/or modify
+it under the terms of the GNU %s Public License as published by
+the Free Software Foundation, either version %s of the License, or
+(at your option) any later version."""
+
+
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        (GNU_NOTICE % ("program", "General", "3"), ["GPL-3.0"]),
+        (GNU_NOTICE % ("program", "Affero General", "3"), ["AGPL-3.0"]),
+        (GNU_NOTICE % ("library", "Lesser General", "3"), ["LGPL-3.0"]),
+        (GNU_NOTICE % ("library", "Lesser General", "2.1"), ["LGPL-2.1"]),
+        (GNU_NOTICE % ("library", "Lesser General", "7"), []),
+        ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", ["CC-BY-ND-4.0"]),
+        ("Creative Commons Attribution-NoDerivatives 4.0 International", ["CC-BY-ND-4.0"]),
+        ("This work is licensed under a Creative Commons Attribution-Sampling 4.0 International License.", []),
+        ("This program and the accompanying materials are made available under the\nterms of the Eclipse Public License 2.0 which is available at", ["EPL-2.0"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ],
+)
+def test_licences_with_similar_notices_are_told_apart(text, names):
+    assert [f["license"] for f in licenses.text_licenses(f"Intro.\n{text}\nMore.")] == names
+
+
 def test_every_notice_on_one_long_line_is_found():
     from visitlens.llm.license_texts import WORDINGS
 

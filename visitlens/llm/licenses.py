@@ -25,6 +25,13 @@ CANDIDATE = r"(?i)licen[cs]e|copyright|permission|redistribute|public domain|cre
 CONTEXT_WORDS = 120
 #: Long wordings may differ in this share of their words; short ones and all numbers must agree.
 MOST_DIFFERENT = 0.1
+#: Words that tell licences apart: a notice never differs from its wording in one of them.
+TELLING = frozenset(
+    """
+    affero lesser noderivatives noderivs noncommercial sampling sharealike nd nc sa commercial alike derivative derivatives
+    apache mit bsd isc mozilla eclipse boost artistic academic python postgresql european microsoft
+    """.split()
+)
 #: Candidates that a worker remembers, as notices repeat.
 CACHE_CANDIDATES = 10_000
 
@@ -67,8 +74,10 @@ def _differences(wording: list[str], words: list[str]) -> tuple[int, int, int] |
     if different > MOST_DIFFERENT * len(wording):
         return None
     matched = {i for b in blocks for i in range(b.a, b.a + b.size)}
+    found = {i for b in blocks for i in range(b.b, b.b + b.size)}
     missing = [w for i, w in enumerate(wording) if i not in matched]
-    if any(c.isdigit() for w in missing for c in w):
+    added = [words[i] for i in range(start, end) if i not in found]
+    if any(c.isdigit() for w in missing for c in w) or not TELLING.isdisjoint(missing + added):
         return None
     return start, end, different
 
