@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -180,6 +181,18 @@ def test_passages_are_the_maximal_ones():
         assert [p[:2] for p in toxicity.passages(at, [scores[i] for i in at])] == best(scores, 0)
 
 
+def test_only_near_copies_share_a_signature():
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
+    pairs = [f"{word()} {word()}" for _ in range(200)]
+    texts = [" ".join(rng.sample(pairs, 80)) for _ in range(300)]  # any two share some pairs of words
+    signatures = [r["signature"] for r in toxicity.signed(pa.array([*texts, "one", "two"])).to_pylist()]
+    assert len(set(signatures)) > 290
+    long = [" ".join(word() for _ in range(400)) for _ in range(200)]
+    copies = toxicity.signed(pa.array([text + " more" for text in long])).to_pylist()
+    assert sum(a["signature"] == b["signature"] for a, b in zip(toxicity.signed(pa.array(long)).to_pylist(), copies)) > 180
+
+
 def test_toxic_words_are_learned_and_found(spark):
     """The insults are made up for the test."""
     rng = random.Random(1)

@@ -60,17 +60,23 @@ def units(texts: pa.Array) -> pa.Array:
     return pa.array([list({u for w in words for u in ladder(w)}) for words in found], pa.list_(pa.string()))
 
 
+#: Odd factors that make independent hashes of one.
+HASHES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
+
+
 def signed(texts: pa.Array) -> pa.Array:
-    """A text's number of words and a signature that most near copies of it share.
+    """A text's number of words and a signature that most near copies of it share, and hardly any other text.
 
-    The smallest hash of any two neighbouring words seldom changes with a few words.
+    The smallest hash of any two neighbouring words seldom changes with a few
+    words, but other texts may have it too; they don't share several such hashes.
     """
     rows = []
     for text in texts.to_pylist():
         words = WORD.findall((text or "").lower())
-        pairs = set(zip(words, words[1:]))
-        smallest = min((xxhash.xxh64_intdigest(a + " " + b) for a, b in pairs), default=0) >> 1
-        rows.append({"signature": smallest, "n_words": len(words)})
+        pairs = {a + " " + b for a, b in zip(words, words[1:])} or set(words)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, pairs), np.uint64, len(pairs))
+        smallest = b"".join((hashes * by ^ hashes >> np.uint64(32)).min().tobytes() for by in HASHES) if pairs else b""
+        rows.append({"signature": xxhash.xxh64_intdigest(smallest) >> 1, "n_words": len(words)})
     return pa.array(rows, pa.struct([("signature", pa.int64()), ("n_words", pa.int64())]))
 
 
