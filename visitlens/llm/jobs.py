@@ -1,7 +1,7 @@
 """The corpus operators applied to the tables of a data folder.
 
 Each job reads whole tables (``documents``, ``pages``, ``embeddings``,
-``labels``) and returns one row per document, page, query or piece. Vocabulary
+``labels``, ``benchmark``) and returns one row per document, page, query, phrase or piece. Vocabulary
 files come from the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm import byte_bpe, byte_cnn, host_rules, html_text, nearest, packing, simhash, toxicity, warc
+from visitlens.llm import byte_bpe, byte_cnn, host_rules, html_text, nearest, packing, ranked_search, simhash, toxicity, warc
+from visitlens.llm.collocations import collocations
 from visitlens.llm.licenses import licenses
+from visitlens.llm.token_counts import token_count
 from visitlens.llm.vocab_files import read_vocabulary, vocabulary_path
 from visitlens.llm.word_tokens import token_pieces
 from visitlens.workspace import new_run_dir
@@ -20,6 +22,8 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 #: Documents with at least this score are called toxic, or good.
 TOXIC_FROM, GOOD_FROM = 0.3, 0.5
+#: Tokens that fit a context window.
+CONTEXT_TOKENS = 512
 WARC_DATE = "2025-01-01T00:00:00Z"
 
 
@@ -128,3 +132,24 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     network = quality_network(documents, _table(spark, data_dir, "labels"))
     scored = documents.select("doc_id", (_remainder("doc_id", 3) == 1).alias("held_out"), byte_cnn.quality(F.col("text"), network).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by the words they share."""
+    items = _table(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    found = ranked_search.top_documents(_table(spark, data_dir, "documents"), "doc_id", "text", items, 10)
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language whose words keep company most."""
+    found = collocations(_table(spark, data_dir, "documents"), "doc_id", "text", "lang", first=2000)
+    return found.withColumnRenamed("group", "lang").withColumnRenamed("first_id", "first_doc_id")
+
+
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether the tokens pass the limit of a context window."""
+    vocabulary = read_vocabulary(vocabulary_path("byte_bpe_50k.json"))
+    text = F.coalesce(F.col("text"), F.lit(""))
+    counted = _table(spark, data_dir, "documents").select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), token_count(text, vocabulary).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
