@@ -16,6 +16,7 @@ are empty, a null group is called ``und``, and a repeated row counts again.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,9 @@ from pyspark.sql import functions as F
 from visitlens.workspace import materialise
 
 #: Bytes of text that are worked on together; a longer text is taken alone.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 #: Fingerprints, and phrases, that a task counts before it passes them on.
-PENDING_PRINTS, PENDING_PHRASES = 3_000_000, 500_000
+PENDING_PRINTS, PENDING_PHRASES = 1_500_000, 250_000
 #: A table of frequent fingerprints has about so many bits for each, and at most 2**27 (16 MB) in all.
 BITS_EACH, MOST_BITS = 16, 27
 #: Parts into which a group's phrases are split before the best are sought in all of them.
@@ -45,6 +46,7 @@ _SMALL[ord("A") : ord("Z") + 1] += 32
 _RANDOM = np.random.default_rng(20240601)
 _VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = int(_RANDOM.integers(2**62, 2**63)) | 1
+LAST_ID = np.iinfo(np.int64).max
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -55,6 +57,58 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
+class Tally(NamedTuple):
+    """Phrases with their counts; the letters of all phrases lie end to end."""
+
+    prints: np.ndarray
+    groups: np.ndarray
+    counts: np.ndarray
+    ids: np.ndarray
+    sizes: np.ndarray
+    letters: np.ndarray
+
+
+def _runs(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal fingerprints together, and where each run of them starts."""
+    order = np.argsort(prints, kind="stable")
+    prints = prints[order]
+    new = np.ones(len(prints), bool)
+    new[1:] = prints[1:] != prints[:-1]
+    return order, np.flatnonzero(new)
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of ranges, one range after the other."""
+    shifts = np.repeat((starts - np.cumsum(sizes) + sizes).astype(np.int32), sizes)  # one chunk's places fit 32 bits
+    shifts += np.arange(len(shifts), dtype=np.int32)
+    return shifts
+
+
+def _same(letters: np.ndarray, begins: np.ndarray, sizes: np.ndarray, groups: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether each phrase has the letters and group of the first one in its run."""
+    pointer = np.repeat(starts, np.diff(starts, append=len(begins)))
+    same = (sizes == sizes[pointer]) & (groups == groups[pointer])
+    rows = np.flatnonzero(same & (pointer != np.arange(len(begins))))
+    sizes = sizes[rows]
+    wrong = letters[_ranges(begins[rows], sizes)] != letters[_ranges(begins[pointer[rows]], sizes)]
+    same[rows[np.searchsorted(np.cumsum(sizes), np.flatnonzero(wrong), "right")]] = False
+    return same
+
+
+def merged(tallies: list[Tally]) -> Tally:
+    """One tally of several; equal phrases are added up where their letters agree."""
+    prints, groups, counts, ids, sizes, letters = (np.concatenate(parts) for parts in zip(*tallies))
+    order, starts = _runs(prints)
+    begins = (np.cumsum(sizes) - sizes)[order]
+    groups, counts, ids, sizes = groups[order], counts[order], ids[order], sizes[order]
+    same = _same(letters, begins, sizes, groups, starts)
+    others = np.flatnonzero(~same)
+    rows = np.concatenate([starts, others])
+    counts = np.concatenate([np.add.reduceat(np.where(same, counts, 0), starts), counts[others]])
+    ids = np.concatenate([np.minimum.reduceat(np.where(same, ids, LAST_ID), starts), ids[others]])
+    return Tally(prints[order][rows], groups[rows], counts, ids, sizes[rows], letters[_ranges(begins[rows], sizes[rows])])
+
+
 class Words:
     """The words of many texts, laid end to end with one blank after each.
 
@@ -76,7 +130,7 @@ class Words:
         piece = np.cumsum(kind == PIECE_END)[last_letters]
         self.left = np.searchsorted(piece, piece, "right") - np.arange(len(piece))
         self.text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), last_letters, "right")
-        self.group = groups[self.text]
+        self.text_groups, self.group = groups, groups[self.text]
         self.sums = np.zeros(len(self.bytes) + 1, np.uint64)
         np.cumsum(_VALUES[self.bytes] * _powers(_BASE, len(self.bytes) + 1)[:-1], out=self.sums[1:])
         self.inverse = _powers(pow(_BASE, -1, 2**64), len(self.bytes) + 1)
@@ -89,18 +143,19 @@ class Words:
         prints = (prints ^ prints >> np.uint64(32) ^ self.group[first]) * _MIXER
         return first, prints ^ prints >> np.uint64(29)
 
-    def same(self, n: int, first: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """Whether the phrases of ``n`` words at ``first`` and ``other`` have the same letters and group."""
-        a, b = self.starts[first], self.starts[other]
-        sizes = self.ends[first + n - 1] - a
-        equal = (sizes == self.ends[other + n - 1] - b) & (self.group[first] == self.group[other])
-        rows = np.flatnonzero(equal & (first != other))
-        a, b, sizes = a[rows], b[rows], sizes[rows]
-        upto = np.cumsum(sizes)
-        letters = np.arange(sizes.sum()) - np.repeat(upto - sizes, sizes)
-        wrong = self.bytes[np.repeat(a, sizes) + letters] != self.bytes[np.repeat(b, sizes) + letters]
-        equal[rows[np.searchsorted(upto, np.flatnonzero(wrong), "right")]] = False
-        return equal
+    def tally(self, n: int, first: np.ndarray, prints: np.ndarray, ids: np.ndarray) -> Tally:
+        """Counts of the phrases of ``n`` words at ``first``."""
+        order, starts = _runs(prints)
+        first, ids = first[order], ids[self.text[first[order]]]
+        places = self.starts[first], self.ends[first + n - 1] - self.starts[first]
+        same = _same(self.bytes, *places, self.group[first], starts)
+        # Phrases that only share a fingerprint with the one they point to count by themselves.
+        others = np.flatnonzero(~same)
+        rows = np.concatenate([starts, others])
+        counts = np.concatenate([np.add.reduceat(same.astype(np.int64), starts), np.ones(len(others), np.int64)])
+        least = np.concatenate([np.minimum.reduceat(np.where(same, ids, LAST_ID), starts), ids[others]])
+        letters = self.bytes[_ranges(places[0][rows], places[1][rows])]
+        return Tally(prints[order][rows], self.group[first][rows], counts, least, places[1][rows], letters)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, list[str], np.ndarray]]:
@@ -145,23 +200,16 @@ def _likely(words: Words, n: int, tables: dict[int, np.ndarray]) -> tuple[np.nda
     return first[kept], prints[kept]
 
 
-def _runs(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order that brings equal fingerprints together, and where each run of them starts."""
-    order = np.argsort(prints, kind="stable")
-    prints = prints[order]
-    return order, np.flatnonzero(np.concatenate([prints[:1] == prints[:1], prints[1:] != prints[:-1]]))
-
-
 def _print_counter(lengths: list[int], tables: dict[int, np.ndarray]) -> Callable:
     """A task's counts of the fingerprints of phrases with these numbers of words."""
 
-    def merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    def summed(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         prints, counts = map(np.concatenate, zip(*found))
         order, starts = _runs(prints)
         return prints[order][starts], np.add.reduceat(counts[order], starts) if len(starts) else counts
 
     def sent(n: int, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        prints, counts = merged(found)
+        prints, counts = summed(found)
         columns = [pa.array(np.full(len(prints), n, np.int32)), pa.array(prints.view(np.int64)), pa.array(counts)]
         return pa.RecordBatch.from_arrays(columns, ["n_words", "print", "n"])
 
@@ -170,7 +218,7 @@ def _print_counter(lengths: list[int], tables: dict[int, np.ndarray]) -> Callabl
         for words, _, _ in _read(batches):
             for n, found in pending.items():
                 _, prints = _likely(words, n, tables)
-                found.append(merged([(prints, np.ones(len(prints), np.int64))]))
+                found.append(summed([(prints, np.ones(len(prints), np.int64))]))
                 if sum(len(p) for p, _ in found) > PENDING_PRINTS:
                     yield sent(n, found)
                     found.clear()
@@ -182,48 +230,31 @@ def _print_counter(lengths: list[int], tables: dict[int, np.ndarray]) -> Callabl
 def _phrase_counter(longest: int, tables: dict[int, np.ndarray]) -> Callable:
     """A task's counts of the frequent phrases themselves; the empty phrase stands for all words of a group."""
 
-    def sent(tally: dict) -> pa.RecordBatch:
-        groups, phrases = zip(*tally)
-        counts, ids = zip(*tally.values())
-        columns = [pa.array(groups), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()), pa.array(ids, pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["group", "phrase", "n", "first_id"])
+    def sent(tally: Tally, names: dict[int, str]) -> pa.RecordBatch:
+        ends = np.concatenate([[0], np.cumsum(tally.sizes)]).astype(np.int32)
+        phrases = pa.StringArray.from_buffers(len(tally.sizes), pa.py_buffer(ends), pa.py_buffer(tally.letters))
+        known, at = np.unique(tally.groups, return_inverse=True)
+        groups = pa.array([names[g] for g in known.tolist()], pa.string()).take(pa.array(at))
+        return pa.RecordBatch.from_arrays([groups, phrases, pa.array(tally.counts), pa.array(tally.ids)], ["group", "phrase", "n", "first_id"])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally: dict[tuple[str, bytes], list[int]] = {}
-
-        def add(group: str, phrase: bytes, count: int, key: int) -> None:
-            known = tally.setdefault((group, phrase), [0, key])
-            known[0] += count
-            known[1] = min(known[1], key)
-
+        names: dict[int, str] = {}
+        pending: list[Tally] = []
         for words, groups, ids in _read(batches):
-            for text, count in enumerate(np.bincount(words.text, minlength=len(groups)).tolist()):
-                add(groups[text], b"", count, int(ids[text]))
-            string = words.bytes.tobytes()
+            names |= {g: name for g, name in zip(words.text_groups.tolist(), groups)}
+            nothing = np.zeros(len(groups), np.int64)
+            totals = np.bincount(words.text, minlength=len(groups))
+            pending.append(Tally(words.text_groups, words.text_groups, totals, ids, nothing, words.bytes[:0]))
             for n in range(1, longest + 1):
                 first, prints = _likely(words, n, tables)
-                order, starts = _runs(prints)
-                first = first[order]
-                if not len(first):
-                    continue
-                sizes = np.diff(starts, append=len(first))
-                pointer = np.repeat(first[starts], sizes)
-                same = words.same(n, first, pointer)
-                counts = np.add.reduceat(same.astype(np.int64), starts)
-                owners = words.text[first]
-                least = np.minimum.reduceat(np.where(same, ids[owners], np.iinfo(np.int64).max), starts)
-                at = first[starts]
-                places = zip(owners[starts].tolist(), words.starts[at].tolist(), words.ends[at + n - 1].tolist(), counts.tolist(), least.tolist())
-                for text, a, b, count, key in places:
-                    add(groups[text], string[a:b], count, key)
-                for i in first[~same].tolist():  # other phrases with the same fingerprint
-                    text = words.text[i]
-                    add(groups[text], string[words.starts[i] : words.ends[i + n - 1]], 1, int(ids[text]))
-            if len(tally) > PENDING_PHRASES:
-                yield sent(tally)
-                tally.clear()
-        if tally:
-            yield sent(tally)
+                if len(first):
+                    pending.append(words.tally(n, first, prints, ids))
+            if sum(len(t.sizes) for t in pending) > 2 * PENDING_PHRASES:
+                pending = [merged(pending)]
+                if len(pending[0].sizes) > PENDING_PHRASES:
+                    yield sent(pending.pop(), names)
+        if pending:
+            yield sent(merged(pending), names)
 
     return counted
 
