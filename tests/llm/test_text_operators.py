@@ -6,6 +6,7 @@ import hashlib
 import io
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -299,3 +300,30 @@ def test_network_learns_to_tell_repetition_from_text(spark):
     assert np.isfinite(byte_cnn.score_texts(network, ["", None, "a", "b" * 100_000])).all()
     assert byte_cnn.score_texts(network, []).size == 0
     assert byte_cnn.fit(rows.select("id", "text").limit(0), rows.select("id", "label").limit(0)) == 1.0
+
+
+def test_article_paragraphs_with_few_stop_words_stay():
+    prose = "The reader will find that it was the best of all the years, and so it is for us and for them too."
+    names = "Anna Berger, Paulo Ruiz, Jeanne Moreau, Tomas Nilsson, Ayumi Sato, Pedro Alves, Maria Rossi and Karl Braun"
+    page = f"<nav><a href=/>Home</a></nav><article><p>{prose}</p><p>{names}</p><p>Short end.</p></article><footer>{names}</footer>"
+    assert html_text.page_text(page) == f"{prose} {names} Short end."
+
+
+@pytest.mark.parametrize(
+    "page",
+    ["<a " * 100_000, '<a "' * 100_000 + '">"', "<div>" * 100_000, "<div class=menu>" * 100_000, "<p>" + "<b>" * 50_000 + "<dd></dd>" * 50_000, "<title>" + "</title " * 100_000],
+    ids=["unclosed tags", "open quotes", "nested elements", "nested menus", "open inline elements", "unclosed end tags"],
+)
+def test_time_grows_with_the_page(page):
+    began = time.process_time()
+    html_text.page_text(page)
+    assert time.process_time() - began < 30  # quadratic time takes minutes
+
+
+def test_main_text_of_a_column(spark):
+    story = "It was the first day of the year, and all of us were on the way to the sea with the dogs."
+    rows = [(1, f"<body><article><p>{story}</p></article></body>"), (2, None), (3, "")]
+    pages = spark.createDataFrame(rows, "page_id long, html string")
+    found = {r.page_id: r.text for r in pages.select("page_id", html_text.main_text(pages.html).alias("text")).collect()}
+    assert found == {1: story, 2: "", 3: ""}
+    assert pages.limit(0).select(html_text.main_text(pages.html)).count() == 0

@@ -8,6 +8,8 @@ hint there. All text of kept blocks is returned, in page order.
 
 import html
 import re
+from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,7 +24,7 @@ MOST_LINKED = 0.5
 SHORT_CHARS = 70
 #: Running text has at least this share of stop words.
 STOP_WORD_SHARE = 0.3
-#: Long blocks with a smaller share aren't running text, wherever they stand. Pages with a smaller share are in other languages.
+#: Long blocks with a smaller share aren't running text outside articles. Pages with a smaller share are in other languages.
 LEAST_STOP_WORDS = 0.15
 #: An element named like a part around the main text may be the main text's own wrapper from so many characters of running text.
 MUCH_TEXT = 250
@@ -64,7 +66,14 @@ HEADERS = frozenset("header topbar".split())
 #: With one of these, a name such as "has-sidebar" or "comments-open" tells an element's state, not what it is.
 STATES = frozenset("closed disabled enabled has no open with without".split())
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: What starts a comment, a declaration, or a tag; anything else after "<" is text.
+MARKUP = re.compile(r"<!--|<[!?]|</?(?=[a-zA-Z])")
+TAG_NAME = re.compile(r"[^\s/>]+")
+END_OR_QUOTE = re.compile("[>\"']")
+HEADING = re.compile("h[1-6]")
+#: Prices and percentages, and web addresses; adverts have both.
+OFFER = re.compile(r"\d\s?[%$€£]|[$€£]\s?\d")
+ADDRESS = re.compile(r"\b[\w-]+\.[a-z]{2,}\b")
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""display\s*:\s*none|^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?:\s|=|/|$)""", re.I)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -75,7 +84,7 @@ class Block(NamedTuple):
     linked: float
     stop_words: float
     around: bool
-    suspects: tuple[int, ...]
+    suspect: int
     article: int
     heading: bool
     preformatted: bool
@@ -87,11 +96,26 @@ class Block(NamedTuple):
         return len(self.text) >= SHORT_CHARS and self.linked <= MOST_LINKED and self.stop_words >= STOP_WORD_SHARE
 
 
-class Suspect(NamedTuple):
-    """An element named like a part around the main text."""
+class Suspect:
+    """An element named like a part around the main text, and which telling elements it holds."""
 
-    within: frozenset[int]
-    holds: set[str]
+    def __init__(self, parent: int, tag: str):
+        self.parent = parent
+        self.holds = {tag}
+
+
+class Element(NamedTuple):
+    """An open element; ``suspect``, ``article`` and ``block`` number the nearest such element, 0 or -1 if none."""
+
+    tag: str
+    around: bool
+    suspect: int
+    article: int
+    block: int
+
+
+#: What stands for the nearest open element where there is none.
+OUTSIDE = Element("", False, -1, 0, -1)
 
 
 def _named_around(tag: str, attributes: str, in_article: bool) -> bool:
@@ -108,118 +132,165 @@ def _named_around(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def _confirmed(found: list[Block], suspects: list[Suspect]) -> set[int]:
-    """The suspects that are parts around the main text, and don't hold it.
+def _confirmed(found: list[Block], suspects: list[Suspect]) -> list[bool]:
+    """Which suspects are, or lie in, parts around the main text that don't hold it.
 
     One holds it that has the page's main element, or its title with running
     text, or most of the running text while no article stands beside it.
     """
     running = [b for b in found if b.running and not b.around]
     total = sum(len(b.text) for b in running)
-    own = [0] * len(suspects)
+    own = [0] * (len(suspects) + 1)  # the last entry is for what lies in no suspect
     for block in running:
-        for i in block.suspects:
-            own[i] += len(block.text)
-    confirmed = set()
-    for i, (within, holds) in enumerate(suspects):
-        if "main" in holds or own[i] and "h1" in holds:
-            continue
-        most = 2 * own[i] >= total and (own[i] >= MUCH_TEXT or "article" in holds)
-        if not most or any(b.article and within.issuperset(b.suspects) for b in running or found):
-            confirmed.add(i)
+        own[block.suspect] += len(block.text)
+    for i in range(len(suspects) - 1, -1, -1):  # inner ones come after outer ones
+        parent = suspects[i].parent
+        own[parent] += own[i]
+        if parent >= 0:
+            suspects[parent].holds |= suspects[i].holds
+    with_article = {b.suspect for b in running or found if b.article}
+    beside, confirmed = [], []
+    for i, suspect in enumerate(suspects):
+        parent = suspect.parent
+        beside.append(parent in with_article or parent >= 0 and beside[parent])
+        holds_text = "main" in suspect.holds or own[i] and "h1" in suspect.holds
+        most = 2 * own[i] >= total and (own[i] >= MUCH_TEXT or "article" in suspect.holds)
+        confirmed.append(parent >= 0 and confirmed[parent] or not holds_text and (not most or beside[i]))
     return confirmed
 
 
+def _tag_end(page: str, at: int, quotes: bool) -> int:
+    """Where the tag that starts before ``at`` ends, or -1; an end inside quotes doesn't count if ``quotes``."""
+    while quotes and (match := END_OR_QUOTE.search(page, at)):
+        if match[0] == ">":
+            return match.start()
+        at = page.find(match[0], match.end()) + 1
+        if not at:
+            return -1
+    return -1 if quotes else page.find(">", at)
+
+
+def tags(page: str) -> Iterator[tuple[str, str, str, str]]:
+    """The text before each tag, then ``/`` if it closes an element, its name and its attributes; the last has no name.
+
+    Once a quote is left open for good, quotes no longer matter to the end of the
+    page; so no part of a page is read more than twice.
+    """
+    at, quotes, raw = 0, True, ""
+    text = []
+    while match := (re.compile(f"</(?={raw}(?![^\\s/>]))", re.I) if raw else MARKUP).search(page, at):
+        if match[0] == "<!--":
+            text.append(page[at : match.start()])
+            end = page.find("-->", match.end())
+            at = end + 3 if end >= 0 else len(page)
+            continue
+        end = _tag_end(page, match.end(), quotes and match[0] not in ("<!", "<?"))
+        if end < 0 and quotes:
+            quotes = False
+            end = page.find(">", match.end())
+        if end < 0:
+            break
+        if not raw:
+            text.append(page[at : match.start()])
+        at = end + 1
+        if match[0] in ("<!", "<?"):
+            continue
+        if raw:
+            raw = ""
+            continue
+        name = TAG_NAME.match(page, match.end())
+        tag = name[0].lower()
+        yield "".join(text), match[0][1:], tag, page[name.end() : end]
+        text = []
+        if tag in RAW and match[0] == "<":
+            raw = tag
+    yield "".join(text) + (page[at:] if not raw else ""), "", "", ""
+
+
 def blocks(page: str) -> list[Block]:
     """Texts between block-level tags, with character references decoded and white space made single."""
     found: list[Block] = []
     parts: list[str] = []
     linked = articles = 0
-    stack: list[tuple[str, bool, tuple[int, ...], int]] = []  # open elements: tag, around the main text, suspects, number of the article or 0
+    stack: list[Element] = []
+    opened: Counter[str] = Counter()
     suspects: list[Suspect] = []
     heading = False
 
     def close() -> None:
-        nonlocal linked, heading
+        nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            _, around, within, article = stack[-1] if stack else ("", False, (), 0)
+            inner = stack[-1] if stack else OUTSIDE
             words = re.findall(r"\w+", text.lower())
             stop_words = sum(w in STOP_WORDS for w in words) / max(1, len(words))
-            found.append(Block(text, min(1.0, linked / len(text)), stop_words, around, within, article, heading, any(e[0] == "pre" for e in stack), len(words)))
+            found.append(Block(text, min(1.0, linked / len(text)), stop_words, inner.around, inner.suspect, inner.article, heading, opened["pre"] > 0, len(words)))
         parts.clear()
         linked = 0
 
     def end(at: int) -> None:
         """Close the open elements from one on."""
-        if any(tag not in INLINE for tag, *_ in stack[at:]):
+        if stack[-1].block >= at:
             close()
+        opened.subtract(e.tag for e in stack[at:])
         del stack[at:]
 
-    def add(text: str) -> None:
-        nonlocal linked
+    for text, closing, tag, attributes in tags(page):
         if text:
-            if stack and stack[-1][0] == "head" and text.strip():
+            if stack and stack[-1].tag == "head" and text.strip():
                 end(len(stack) - 1)
             text = html.unescape(text)
             parts.append(text)
-            if any(tag == "a" for tag, *_ in stack):
+            if opened["a"] > 0:
                 linked += len(" ".join(text.split()))
-
-    at = 0
-    while match := TAG.search(page, at):
-        add(page[at : match.start()])
-        at = match.end()
-        closing, tag, attributes = match[1], (match[2] or "").lower(), match[3]
         if not tag:
             continue
         if closing:
-            where = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if where is not None:
-                end(where)
+            if opened[tag] > 0:
+                end(next(i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag))
             elif tag not in INLINE:
                 close()
-            heading = heading and not re.fullmatch("h[1-6]", tag)
+            heading = heading and not HEADING.fullmatch(tag)
             continue
         if tag in RAW:
-            stop = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
-            at = stop.end() if stop else len(page)
             continue
         if tag in VOID:
             if tag in ("br", "hr", "img", "input"):
                 parts.append(" ")
             continue
-        if tag not in IN_HEAD and (opened := next((i for i, e in enumerate(stack[:3]) if e[0] == "head"), None)) is not None:
-            end(opened)
+        if opened["head"] > 0 and tag not in IN_HEAD:
+            head = next((i for i, e in enumerate(stack[:3]) if e.tag == "head"), None)
+            if head is not None:
+                end(head)
         if tag not in INLINE:
             close()
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] in CLOSED_BY_NEXT.get(tag, ()):
-                    del stack[i:]
-                    break
-                if stack[i][0] not in INLINE and stack[i][0] != "p":
-                    break
-            heading = bool(re.fullmatch("h[1-6]", tag))
-        _, around, within, article = stack[-1] if stack else ("", False, (), 0)
-        around = around or tag in SKIPPED or bool(attributes) and tag not in ("html", "body", "main") and bool(HIDDEN.search(attributes))
-        suspect = not around and _named_around(tag, attributes, bool(article) or tag in INLINE)
-        if tag in ("main", "h1") or tag == "article" and not suspect:
-            for i in within:
-                suspects[i].holds.add(tag)
-        if suspect:
-            suspects.append(Suspect(frozenset(within), {tag}))
-            within = (*within, len(suspects) - 1)
+            closes = CLOSED_BY_NEXT.get(tag, ())
+            at = stack[-1].block if stack else -1
+            while at >= 0 and stack[at].tag == "p" and "p" not in closes:
+                at = stack[at - 1].block if at else -1
+            if at >= 0 and stack[at].tag in closes:
+                end(at)
+            heading = bool(HEADING.fullmatch(tag))
+        inner = stack[-1] if stack else OUTSIDE
+        suspect, article = inner.suspect, inner.article
+        around = inner.around or tag in SKIPPED or bool(attributes) and tag not in ("html", "body", "main") and bool(HIDDEN.search(attributes))
+        named = not around and _named_around(tag, attributes, bool(article) or tag in INLINE)
+        if suspect >= 0 and (tag in ("main", "h1") or tag == "article" and not named):
+            suspects[suspect].holds.add(tag)
+        if named:
+            suspects.append(Suspect(suspect, tag))
+            suspect = len(suspects) - 1
         if tag in ("article", "main") and not around and not article:
             articles += 1
             article = articles
-        stack.append((tag, around, within, article))
-    add(page[at:])
+        stack.append(Element(tag, around, suspect, article, inner.block if tag in INLINE else len(stack)))
+        opened[tag] += 1
     close()
     long = [b for b in found if len(b.text) >= SHORT_CHARS and b.linked <= MOST_LINKED and not b.around]
     if sum(b.stop_words * b.n_words for b in long) < LEAST_STOP_WORDS * sum(b.n_words for b in long):
         found = [b._replace(stop_words=1.0) for b in found]  # stop words say nothing here: length and links decide
     confirmed = _confirmed(found, suspects)
-    return [b._replace(around=True) if not confirmed.isdisjoint(b.suspects) else b for b in found]
+    return [b._replace(around=True) if b.suspect >= 0 and confirmed[b.suspect] else b for b in found]
 
 
 def first_pass(block: Block) -> str:
@@ -230,7 +301,9 @@ def first_pass(block: Block) -> str:
         return GOOD
     if len(block.text) < SHORT_CHARS or block.heading or block.preformatted:
         return UNCLEAR
-    return UNCLEAR if block.article and block.stop_words >= LEAST_STOP_WORDS else BAD
+    # Lists, tables and names have few stop words too, so inside an article an advert needs to show what it is.
+    advert = block.stop_words < LEAST_STOP_WORDS and OFFER.search(block.text) and ADDRESS.search(block.text)
+    return UNCLEAR if block.article and not advert else BAD
 
 
 def second_pass(found: list[Block], labels: list[str]) -> list[bool]:
