@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 import uuid
 
 import pyarrow.parquet as pq
@@ -71,12 +74,24 @@ def test_drop_file_cases(spark):
         "d/null_key.json": '{"hits": [{"session_id": null}]}',
         "d/not_array.json": '{"sessions": {"session_id": "s1"}}',
         "d/extra.json": '{"sessions": [{"session_id": "s2", "visit_number": 3.0}], "meta": 1}',
+        "d/two_objects.json": '{"sessions": [{"session_id": "a"}]}{"sessions": [{"session_id": "b"}]}',
+        "d/two_with_comma.json": '{"sessions": [{"session_id": "a"}]},{"sessions": [{"session_id": "b"}]}',
+        "d/text_after.json": '{"sessions": [{"session_id": "a"}]} end',
+        "d/brace_after.json": '{"sessions": [{"session_id": "a"}]}}',
+        "d/comma_after.json": '{"sessions": [{"session_id": "a"}]},',
+        "d/bracket_after.json": '{"sessions": [{"session_id": "a"}]}]',
+        "d/single_quotes.json": "{'sessions': []}",
+        "d/null.json": "null",
+        "d/text_for_array.json": '{"sessions": "[]", "hits": null}',
+        "d/number_in_array.json": '{"hits": [1]}',
+        "d/spaces.json": ' {"sessions": null, "hits": []} \n',
         "d/skip.txt": '{"sessions": []}',
     }
     df = spark.createDataFrame(
         [(n, b) for n, b in bodies.items()], "file_name string, body string"
     ).withColumn("arrived_at", F.current_timestamp())
     got = {r.file_name: r.reason for r in drop_files.file_verdicts(df).collect()}
+    not_one_object = "two_objects two_with_comma text_after brace_after comma_after bracket_after single_quotes null".split()
     assert got == {
         "d/hits_only.json": None,
         "d/empty_object.json": None,
@@ -86,6 +101,10 @@ def test_drop_file_cases(spark):
         "d/null_key.json": "missing_key",
         "d/not_array.json": "bad_array",
         "d/extra.json": None,
+        "d/text_for_array.json": "bad_array",
+        "d/number_in_array.json": "bad_array",
+        "d/spaces.json": None,
+        **{f"d/{name}.json": "not_json_object" for name in not_one_object},
     }
     keys = {(r.file_name, r.key) for r in drop_files.unknown_keys(df).collect()}
     assert keys == {("d/unknown.json", "utm_term")}
@@ -93,6 +112,27 @@ def test_drop_file_cases(spark):
     assert [(r.session_id, r.visit_number) for r in sessions] == [("s2", 3)]
 
 
+LARGE_FILE = """
+from pyspark.sql import SparkSession, functions as F
+from visitlens.sources import drop_files
+
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+record = "concat('{\\"session_id\\":\\"s', i, '\\",\\"utm_source\\":\\"', repeat('x', 1000), '\\"}')"
+records = F.expr(f"array_join(transform(sequence(1, 200000), i -> {record}), ',')")
+body = F.concat(F.lit('{"sessions":['), records, F.lit("]}")).alias("body")
+files = spark.range(1).select(F.lit("d/large.json").alias("file_name"), F.current_timestamp().alias("arrived_at"), body)
+found = drop_files.aligned_records(files, "session").agg(F.count("session_id"), F.max("position"), F.min(F.length("utm_source")))
+print("found", *found.first())
+"""
+
+
+def test_a_very_large_drop_file_loads():
+    """A body of 200 MB made up for the test, more than one variant holds; it needs a larger heap than the other tests."""
+    env = os.environ | {"PYSPARK_SUBMIT_ARGS": "--driver-memory 8g pyspark-shell", "PYTHONPATH": os.pathsep.join(filter(None, sys.path))}
+    out = subprocess.run([sys.executable, "-c", LARGE_FILE], env=env, capture_output=True, text=True, check=True).stdout
+    assert "found 200000 199999 1000" in out
+
+
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_insert_modes_match_sequential_reference(spark, sf001, odd, which):
     folder = sf001 if which == "sf0.01" else odd

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from visitlens.config import SegmentLists
-from visitlens.schemas import HIT_SCHEMA
+from visitlens.schemas import HIT_SCHEMA, SESSION_COLUMNS
 from visitlens.sources.store import TableStore
 from visitlens.streaming.drop_folder import load_report, run_drop_folder, seed_sessions
 from visitlens.streaming.hit_counts import current_labels, run_hit_counts
@@ -26,8 +27,6 @@ def test_drop_folder_loads_each_file_once(spark, scratch):
     drop = os.path.join(scratch, "new_data")
     store = TableStore(f"file:{scratch}/store")
     stored = spark.createDataFrame([("old",)], "session_id string")
-    from visitlens.schemas import SESSION_COLUMNS
-
     seed_sessions(spark, store, stored.select("session_id", *[F.lit(None).alias(c) for c in SESSION_COLUMNS[1:]]))
     _write(drop, "a.json", '{"sessions": [{"session_id": "s1"}, {"session_id": "old"}], "hits": [{"session_id": "s1", "hit_number": 1}]}', 1_700_000_000)
     _write(drop, "b.json", '{"sessions": [{"session_id": "s1", "visit_number": 2}], "hits": [{"session_id": "s1", "hit_number": 2}]}', 1_700_000_100)
@@ -49,6 +48,7 @@ def test_drop_folder_loads_each_file_once(spark, scratch):
         "new_data/bad.json": ("rejected", 1, 0, 0, 0),
         "new_data/empty.json": ("rejected", 0, 0, 0, 0),
     }
+    assert os.listdir(drop) == ["skip.txt"]  # every file read was archived in this run
     run()
     _write(drop, "c.json", '{"hits": [{"session_id": "old", "hit_number": 9}]}', 1_700_000_500)
     run()
@@ -80,7 +80,6 @@ def test_hit_counts_survive_restart(spark, scratch):
 
 def test_replayed_batch_changes_nothing(spark, scratch):
     # Made-up drop files for the test.
-    from visitlens.schemas import SESSION_COLUMNS
     from visitlens.streaming.drop_folder import load_drop_batch
 
     store = TableStore(f"file:{scratch}/store")
@@ -128,3 +127,25 @@ def test_files_that_arrive_late_are_loaded(spark, scratch):
     _write(drop, "late.json", '{"sessions": [{"session_id": "s2"}]}', 1_700_000_000 - 30 * 86_400)
     run()
     assert {r.file_name: r.sessions_inserted for r in load_report(spark, store).collect()} == {"new_data/new.json": 1, "new_data/late.json": 1}
+
+
+@pytest.mark.parametrize("per_batch", [1, 5])
+def test_result_does_not_depend_on_batches(spark, scratch, per_batch):
+    """Files that arrive at one time, in several folders, with records of one visit; made up for the test."""
+    store = TableStore(f"file:{scratch}/store")
+    stored = spark.createDataFrame([("old",)], "session_id string")
+    seed_sessions(spark, store, stored.select("session_id", *[F.lit(None).alias(c) for c in SESSION_COLUMNS[1:]]))
+
+    def load():
+        run_drop_folder(spark, f"file:{scratch}/drop", store, f"file:{scratch}/ck", relative_to=f"file:{scratch}/drop", max_files_per_trigger=per_batch)
+
+    for name in "edcba":
+        folder = os.path.join(scratch, "drop", "late" if name in "ac" else "new")
+        _write(folder, f"{name}.json", f'{{"sessions": [{{"session_id": "s", "utm_source": "{name}"}}, {{"session_id": "old"}}]}}', 1_700_000_000)
+        if per_batch == 1:  # each file is loaded before the next, earlier one comes
+            load()
+    load()
+    sessions = {(r.session_id, r.utm_source) for r in store.read(spark, "sessions").collect()}
+    assert sessions == {("old", None), ("s", "a")}
+    inserted = {r.file_name: r.sessions_inserted for r in load_report(spark, store).collect()}
+    assert inserted == {"late/a.json": 1, "late/c.json": 0, "new/b.json": 0, "new/d.json": 0, "new/e.json": 0}

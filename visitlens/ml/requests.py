@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from visitlens.config import SegmentLists
 from visitlens.functions.columns import encode_by_vocabulary, equals, in_list
+from visitlens.functions.json_text import object_map
 from visitlens.ml.features import CATEGORY_COLUMNS
 
 # Numeric request fields and the value an absent field takes.
@@ -50,9 +51,7 @@ def request_base(requests: DataFrame, lists: SegmentLists) -> DataFrame:
 
     Invalid requests carry null features.
     """
-    parsed = requests.select(
-        "request_id", F.expr("try_variant_get(try_parse_json(body), '$', 'map<string,variant>')").alias("_obj")
-    )
+    parsed = requests.select("request_id", object_map(F.col("body")).alias("_obj"))
     present = {n: F.expr(f"coalesce(map_contains_key(_obj, '{n}'), false)") for n in NUMERIC_DEFAULTS}
     nums = {n: _as_int(n) for n in NUMERIC_DEFAULTS}
     valid = F.col("_obj").isNotNull()

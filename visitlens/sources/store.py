@@ -31,6 +31,21 @@ REPORT_SCHEMA = T.StructType(
     ]
 )
 
+#: Where a stored session came from; null for the initial sessions, which always stay.
+ORIGIN = ["arrived_at", "file_name", "position"]
+SESSION_SCHEMA = T.StructType(
+    [
+        *STORED_SESSION_SCHEMA.fields,
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("position", T.IntegerType()),
+    ]
+)
+
+#: Stored sessions whose place a record of an earlier file took when it was loaded later.
+DISPLACED_KEY = ["session_id", "file_name", "position"]
+DISPLACED_SCHEMA = T.StructType([f for f in SESSION_SCHEMA.fields if f.name in DISPLACED_KEY])
+
 COMMIT_SCHEMA = T.StructType(
     [T.StructField("committed_at", T.TimestampType()), T.StructField("max_hit_id", T.LongType())]
 )
@@ -59,8 +74,8 @@ class TableStore:
         return f"{self.root}/load_reports"
 
     @property
-    def rejects(self) -> str:
-        return f"{self.root}/rejects"
+    def displaced(self) -> str:
+        return f"{self.root}/displaced_sessions"
 
     @property
     def commits(self) -> str:
@@ -69,7 +84,8 @@ class TableStore:
     def create_if_absent(self, spark: SparkSession) -> None:
         """Create the empty tables; existing tables are left untouched."""
         for path, schema in [
-            (self.sessions, _with_batch(STORED_SESSION_SCHEMA)),
+            (self.sessions, _with_batch(SESSION_SCHEMA)),
+            (self.displaced, _with_batch(DISPLACED_SCHEMA)),
             (self.hits, _with_batch(STORED_HIT_SCHEMA)),
             (self.reports, _with_batch(REPORT_SCHEMA)),
             (self.commits, _with_batch(COMMIT_SCHEMA)),
@@ -83,9 +99,13 @@ class TableStore:
         return self._read(spark, self.commits, COMMIT_SCHEMA).select(BATCH_COLUMN).distinct()
 
     def read(self, spark: SparkSession, which: str, before_batch: int | None = None) -> DataFrame:
-        """A stored table restricted to committed batches (and to those before a batch)."""
+        """A stored table restricted to committed batches (and to those before a batch).
+
+        Of sessions loaded under one key, only the one that comes first is read.
+        """
         path, schema = {
-            "sessions": (self.sessions, STORED_SESSION_SCHEMA),
+            "sessions": (self.sessions, SESSION_SCHEMA),
+            "displaced": (self.displaced, DISPLACED_SCHEMA),
             "hits": (self.hits, STORED_HIT_SCHEMA),
             "reports": (self.reports, REPORT_SCHEMA),
         }[which]
@@ -94,11 +114,14 @@ class TableStore:
         if before_batch is not None:
             df = df.where(F.col(BATCH_COLUMN) < before_batch)
             committed = committed.where(F.col(BATCH_COLUMN) < before_batch)
-        return df.join(committed, BATCH_COLUMN, "left_semi")
+        df = df.join(committed, BATCH_COLUMN, "left_semi")
+        if which == "sessions":
+            df = df.join(self.read(spark, "displaced", before_batch), DISPLACED_KEY, "left_anti").select(*SESSION_SCHEMA.names, BATCH_COLUMN)
+        return df
 
     def write_batch(self, df: DataFrame, which: str) -> None:
         """Replace the rows of the batches present in ``df`` (idempotent on replay)."""
-        path = {"sessions": self.sessions, "hits": self.hits, "reports": self.reports}[which]
+        path = {"sessions": self.sessions, "displaced": self.displaced, "hits": self.hits, "reports": self.reports}[which]
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
