@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import subprocess
 import sys
 import uuid
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
+from visitlens.operators.ids import group_offsets
 from visitlens.plans import ingest, loads
 from visitlens.sources import csv_export, drop_files
 
@@ -166,6 +168,54 @@ def test_strict_mode_chain_of_files(spark):
     assert got == {"a.json": (True, 0), "b.json": (False, 1), "c.json": (True, 0), "d.json": (False, 1), "e.json": (False, 1)}
 
 
+@pytest.mark.parametrize("at_once", [200_000, 3])
+def test_strict_mode_takes_files_one_after_the_other(spark, monkeypatch, at_once):
+    monkeypatch.setattr(ingest, "DECIDED_AT_ONCE", at_once)
+    rng = random.Random(8)
+    files = [(f"f{i:02}", rng.randrange(9), {f"k{rng.randrange(25)}" for _ in range(rng.randint(1, 3))}) for i in range(25)]
+    taken, refused = set(), set()
+    for name, _, keys in sorted(files, key=lambda f: (f[1], f[0])):
+        if taken & keys:
+            refused.add(name)
+        else:
+            taken |= keys
+    rows = [(key, name, at) for name, at, keys in files for key in keys]
+    found = ingest.refused_files(spark.createDataFrame(rows, "session_id string, file_name string, arrived_at int"))
+    assert sorted(r.file_name for r in found.collect()) == sorted(refused)
+
+
+def test_strict_mode_decides_a_long_chain_of_files(spark):
+    """Every file repeats a key of the one before it, so every other one is refused."""
+    rows = [(f"k{i + j}", f"f{i:04}", i) for i in range(1000) for j in (0, 1)]
+    found = ingest.refused_files(spark.createDataFrame(rows, "session_id string, file_name string, arrived_at int"))
+    assert sorted(r.file_name for r in found.collect()) == [f"f{i:04}" for i in range(1, 1000, 2)]
+
+
+def test_offsets_are_the_sizes_before_each_group(spark):
+    rng = random.Random(9)
+    groups = [(f"f{i}", rng.randrange(40), rng.randrange(5)) for i in range(500)]
+    expected, total = {}, 0
+    for name, _, size in sorted(groups, key=lambda g: (g[1], g[0])):
+        expected[name] = total
+        total += size
+    table = spark.createDataFrame(groups, "file_name string, at int, n long").repartition(7)
+    found = group_offsets(table, ["file_name"], ["at", "file_name"], "n")
+    assert {r.file_name: r._offset for r in found.collect()} == expected
+    assert group_offsets(table.limit(0), ["file_name"], ["at"], "n").count() == 0
+
+
+def test_appends_look_only_at_hits_after_the_last_load(spark, sf0001, scratch):
+    scratch = f"{scratch}/hits_{uuid.uuid4().hex}"
+    first = {tuple(r) for r in loads.append_hits_with_ids(spark, sf0001, scratch).select("id", "file_name").collect()}
+    mark = loads.full_up_to(spark, scratch)
+    assert mark == max(i for i, _ in first)
+    files = spark.createDataFrame([("d/new.json", '{"hits": [{"session_id": "a"}, {"session_id": "b"}]}')], "file_name string, body string")
+    verdicts = drop_files.file_verdicts(files.withColumn("arrived_at", F.current_timestamp())).drop("_obj")
+    again = loads.append_drop_hits(spark, verdicts, scratch)
+    assert {tuple(r) for r in again.select("id", "file_name").collect()} == first | {(mark + 1, "d/new.json"), (mark + 2, "d/new.json")}
+    assert loads.full_up_to(spark, scratch) == mark + 2
+
+
 def test_bulk_hits_and_appended_hits_get_increasing_unique_ids(spark, sf001):
     appended = loads.append_hits_with_ids(spark, sf001)
     n_bulk = spark.read.parquet(f"{sf001}/ga_hits.parquet").count()

@@ -7,7 +7,7 @@ at all. Hits are appended as they come, each with a new increasing id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.operators.dedup import keep_first
@@ -116,19 +116,59 @@ def insert_ignore_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_new_sessions(candidates, stored).select(*SESSION_COLUMNS, "file_name")
 
 
+#: Most rows of files in conflict that are decided in one pass over them, on the driver.
+DECIDED_AT_ONCE = 200_000
+
+
+def _refused(conflicts: list[Row]) -> set[str]:
+    """Files refused when all are taken in load order; ``conflicts`` are (arrived_at, file_name, session_id)."""
+    keys: dict[tuple, set[str]] = {}
+    for row in conflicts:
+        keys.setdefault((row.arrived_at, row.file_name), set()).add(row.session_id)
+    taken: set[str] = set()
+    refused = set()
+    for order in sorted(keys):
+        if taken.isdisjoint(keys[order]):
+            taken |= keys[order]
+        else:
+            refused.add(order[1])
+    return refused
+
+
+def refused_files(occurrences: DataFrame) -> DataFrame:
+    """(file_name) of the files that repeat a key of an earlier file that is itself accepted.
+
+    ``occurrences`` holds (session_id, file_name, arrived_at), once each. Only
+    files that share keys matter. While they are many, each round accepts those
+    that come first under all their keys, refuses those that share a key with
+    them, and leaves the others; a bounded rest is decided in one pass, so a long
+    chain of files takes no more rounds than a short one.
+    """
+    spark = occurrences.sparkSession
+    shared = occurrences.groupBy("session_id").agg(F.count(F.lit(1)).alias("_files")).where("_files > 1").select("session_id")
+    open_files = materialise(occurrences.join(shared, "session_id", "left_semi"))
+    refused = spark.createDataFrame([], "file_name string")
+    order = F.struct("arrived_at", "file_name")
+    while open_files.limit(DECIDED_AT_ONCE + 1).count() > DECIDED_AT_ONCE:
+        first = open_files.groupBy("session_id").agg(F.min(order).alias("_first"))
+        placed = open_files.join(first, "session_id")
+        accepted = placed.groupBy("file_name").agg(F.min(F.col("_first") == order).alias("_wins")).where("_wins").select("file_name")
+        accepted = materialise(open_files.join(accepted, "file_name", "left_semi").select("file_name", "session_id"))
+        touched = open_files.join(accepted.select("session_id"), "session_id", "left_semi").select("file_name").distinct()
+        lost = materialise(touched.join(accepted, "file_name", "left_anti"))
+        refused = refused.union(lost)
+        open_files = materialise(open_files.join(accepted.select("file_name").union(lost).distinct(), "file_name", "left_anti"))
+    rest = _refused(open_files.select("arrived_at", "file_name", "session_id").collect())
+    return refused.union(spark.createDataFrame([(name,) for name in sorted(rest)], "file_name string"))
+
+
 def strict_file_decisions(candidates: DataFrame, stored_keys: DataFrame, files: DataFrame) -> DataFrame:
     """Strict mode: accept a file only if none of its session keys repeats an earlier one.
 
     A key repeats if it is stored, in an earlier accepted file, or earlier in the
-    same file. Acceptance depends on earlier decisions, so files are decided in
-    rounds: a file is decided once every earlier file sharing one of its keys is
-    decided. Each round is a grouped aggregate and a join on the key, never a
-    pairing of files.
-
-    ``files`` holds (file_name, arrived_at) of the valid files. Returns
-    (file_name, accepted, conflicts).
+    same file. ``files`` holds (file_name, arrived_at) of the valid files.
+    Returns (file_name, accepted, conflicts).
     """
-    spark = candidates.sparkSession
     occ = candidates.select("file_name", "arrived_at", "position", "session_id")
     offered = occ.select("session_id").distinct()
     clashing = join_small(stored_keys, offered, "session_id", "left_semi", MAX_BROADCAST_KEYS).distinct()
@@ -144,69 +184,18 @@ def strict_file_decisions(candidates: DataFrame, stored_keys: DataFrame, files:
         (F.coalesce(F.col("_stored"), F.lit(False)) | (F.col("position") > F.col("_first_pos"))).alias("_static"),
     )
     rec = materialise(rec)
-    static_bad = rec.groupBy("file_name").agg(F.max(F.col("_static").cast("int")).alias("_bad"))
-    # Distinct (key, file) occurrences of files without a static clash.
-    occ_files = (
-        rec.join(static_bad.where(F.col("_bad") == 0), "file_name", "left_semi")
-        .select("session_id", "file_name", "arrived_at")
-        .distinct()
-    )
-    state = files.select("file_name", "arrived_at").join(static_bad, "file_name", "left").select(
-        "file_name",
-        "arrived_at",
-        F.when(F.coalesce(F.col("_bad"), F.lit(0)) == 1, F.lit("rejected")).otherwise(F.lit(None)).alias("decision"),
-    )
-    state = materialise(state)
-    while True:
-        pending = state.where(F.col("decision").isNull())
-        if pending.limit(1).count() == 0:
-            break
-        st = state.select("file_name", "decision")
-        o = occ_files.join(st, "file_name")
-        ordk = F.struct("arrived_at", "file_name")
-        per_key = o.groupBy("session_id").agg(
-            F.min(F.when(F.col("decision") == "accepted", ordk)).alias("_first_accepted"),
-            F.min(F.when(F.col("decision").isNull(), ordk)).alias("_first_pending"),
-        )
-        mine = o.where(F.col("decision").isNull()).join(per_key, "session_id")
-        per_file = mine.groupBy("file_name").agg(
-            F.max((F.col("_first_accepted") < ordk).cast("int")).alias("_clash"),
-            F.max((F.col("_first_pending") < ordk).cast("int")).alias("_blocked"),
-        )
-        new = (
-            state.join(per_file, "file_name", "left")
-            .select(
-                "file_name",
-                "arrived_at",
-                F.when(F.col("decision").isNotNull(), F.col("decision"))
-                .when(F.coalesce(F.col("_clash"), F.lit(0)) == 1, F.lit("rejected"))
-                .when(F.coalesce(F.col("_blocked"), F.lit(0)) == 1, F.lit(None))
-                .otherwise(F.lit("accepted"))
-                .alias("decision"),
-            )
-        )
-        state = materialise(new)
-    accepted = state.where(F.col("decision") == "accepted").select("file_name", "arrived_at")
+    clashes = rec.where("_static").select("file_name").distinct()
+    clean = rec.join(clashes, "file_name", "left_anti").select("session_id", "file_name", "arrived_at")
+    refused = clashes.union(refused_files(clean)).withColumn("_refused", F.lit(True))
+    state = materialise(files.select("file_name", "arrived_at").join(refused, "file_name", "left"))
     # Conflicts: records whose key is stored, earlier in the file, or in an
     # earlier accepted file.
-    acc_keys = occ.join(accepted, ["file_name", "arrived_at"], "left_semi").groupBy("session_id").agg(
-        F.min(F.struct("arrived_at", "file_name")).alias("_owner")
-    )
-    counted = rec.join(acc_keys, "session_id", "left").select(
-        "file_name",
-        (
-            F.col("_static")
-            | F.coalesce(F.col("_owner") < F.struct("arrived_at", "file_name"), F.lit(False))
-        ).alias("_conflict"),
-    )
-    conflicts = counted.groupBy("file_name").agg(F.count_if("_conflict").cast("int").alias("conflicts"))
-    return (
-        state.join(conflicts, "file_name", "left")
-        .select(
-            "file_name",
-            (F.col("decision") == "accepted").alias("accepted"),
-            F.coalesce(F.col("conflicts"), F.lit(0)).cast("int").alias("conflicts"),
-        )
+    accepted = state.where("_refused is null").select("file_name")
+    owners = clean.join(accepted, "file_name", "left_semi").groupBy("session_id").agg(F.min(F.struct("arrived_at", "file_name")).alias("_owner"))
+    in_conflict = F.col("_static") | F.coalesce(F.col("_owner") < F.struct("arrived_at", "file_name"), F.lit(False))
+    counted = rec.join(owners, "session_id", "left").groupBy("file_name").agg(F.count_if(in_conflict).cast("int").alias("conflicts"))
+    return state.join(counted, "file_name", "left").select(
+        "file_name", F.col("_refused").isNull().alias("accepted"), F.coalesce("conflicts", F.lit(0)).cast("int").alias("conflicts")
     )
 
 
@@ -243,6 +232,3 @@ def drop_hits_with_ids(files: DataFrame, base: int, verdicts: DataFrame | None =
     offsets = group_offsets(per_file, ["file_name"], FILE_ORDER, "_n")
     hits = drop_files.aligned_records(files, "hit", verdicts)
     return assign_ids(hits, offsets, ["file_name"], "position", base)
-
-
-
