@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from visitlens.llm import jobs, nearest, packing, simhash
+from visitlens.llm import host_rules, jobs, nearest, packing, simhash
 
 
 def check_places(rows, capacity: int) -> int:
@@ -122,6 +122,24 @@ def test_top_products_equal_brute_force(spark, monkeypatch, spread):
     assert len(found) == len(expected)
 
 
+def test_repeated_vectors_count_once(spark):
+    rows = [(0, [2.0, 1.0]), (0, [2.0, 1.0]), (1, [3.0, 0.0]), (1, [3.0, 0.0]), (2, [1.0, 1.0]), (3, [0.0, 1.0]), (None, [9.0, 9.0]), (4, None)]
+    vectors = spark.createDataFrame(rows, "id long, vector array<double>")
+    found = nearest.top_products(vectors, F.col("id") == 0, 2).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 6), (0, 2, 2, 3)]
+    assert nearest.top_products(vectors.limit(0), F.col("id") == 0, 2).count() == 0
+
+
+def test_filters_keep_columns_of_any_name(spark):
+    text = " ".join(f"word{i}" for i in range(80))
+    names = ["doc_id", "text", "source", "_stats", "_text", "_host", "_host_kept", "_other", "fingerprint", "component_id"]
+    rows = [(i, text, "a", *"stxyzuv") for i in range(2)]
+    documents = spark.createDataFrame(rows, names)
+    assert sorted(map(tuple, host_rules.keep_good(documents, "text", "source").collect())) == rows
+    kept = simhash.keep_one(documents, "doc_id", "text")
+    assert kept.columns == names and list(map(tuple, kept.collect())) == rows[:1]
+
+
 def test_pipeline_keeps_columns_and_ends_in_packed_pieces(spark, sf0001):
     documents = spark.read.parquet(f"{sf0001}/documents.parquet")
     docs = documents

@@ -162,7 +162,10 @@ def keep_good(documents: DataFrame, text: str, host: str) -> DataFrame:
     Texts are measured in both passes, for the hosts and for the documents:
     reading them again costs less than writing or shuffling them.
     """
+    columns = documents.columns
+    documents = documents.toDF(*[f"c{i}" for i in range(len(columns))])  # so that no column clashes with those added here
+    text, host = (documents.columns[columns.index(name)] for name in (text, host))
     measured = documents.withColumn("_stats", stats(F.col(text)))  # a column of its own, so that it is measured once
     verdicts = host_verdicts(measured.select(F.col(host).alias("host"), fails(F.col("_stats")).alias("failed")))
     joined = join_verdicts(measured, host, verdicts)
-    return joined.where(~fails(F.col("_stats")) & F.col("_host_kept")).select(*documents.columns)
+    return joined.where(~fails(F.col("_stats")) & F.col("_host_kept")).select(*documents.columns).toDF(*columns)

@@ -147,10 +147,13 @@ def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     ``vectors`` has ``id`` and ``vector``, whole numbers as doubles whose products
     stay below 2**53. Rows with a null id or vector take no part, nor do rows
     with the query's own id; only vectors of equal size are compared. Equal
-    scores rank by smaller id. Fewer than ``k`` candidates are all returned.
+    scores rank by smaller id. Fewer than ``k`` candidates are all returned. Of
+    rows that share an id one counts, that with the smallest vector.
     """
-    vectors = vectors.where(F.col("id").isNotNull() & F.col("vector").isNotNull()).select("id", "vector")
-    asked = materialise(vectors.where(is_query))
+    vectors = vectors.where(F.col("id").isNotNull() & F.col("vector").isNotNull())
+    vectors = vectors.groupBy("id", is_query.alias("_asked")).agg(F.min("vector").alias("vector"))
+    asked = materialise(vectors.where("_asked").select("id", "vector"))
+    vectors = vectors.select("id", "vector")
     groups = max(1, -(-asked.count() // BLOCK_ROWS))
     queries = materialise(_trees(asked.repartition(groups)).withColumn("group", F.monotonically_increasing_id()))
     names = [(r["group"], r["size"]) for r in queries.select("group", "size").collect()]  # one per block of queries

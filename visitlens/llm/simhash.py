@@ -104,7 +104,10 @@ def keep_one(documents: DataFrame, key: str, text: str, shingle_words: int = 3,
     Rows that repeat a kept document, key and text alike, go too. Documents
     without a key can't be told apart by it; they stay unless a row repeats them.
     """
+    columns = documents.columns
+    documents = documents.toDF(*[f"c{i}" for i in range(len(columns))])  # so that no column clashes with those added here
+    key, text = (documents.columns[columns.index(name)] for name in (key, text))
     found = near_duplicates(documents, key, text, shingle_words, most_bits)
     others = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_other")).distinct()
     kept = documents.join(others, F.col(key) == F.col("_other"), "left_anti")
-    return kept.withColumn("_text", F.xxhash64(text)).dropDuplicates([key, "_text"]).drop("_text")
+    return kept.withColumn("_text", F.xxhash64(text)).dropDuplicates([key, "_text"]).drop("_text").toDF(*columns)
