@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from visitlens.ml import features as feat
@@ -90,3 +91,28 @@ def test_forest_does_not_depend_on_partitions(spark, sf001):
     )
     assert first == pytest.approx(again)
     assert all(0 <= p <= 1 for p in first.values())
+
+
+def test_the_earlier_of_equally_good_models_is_best():
+    assert modeling.best_model([("a", 1, 0.6), ("b", 2, 0.7), ("c", 3, 0.7)]) == "b"
+
+
+def test_importances_rank_by_value_then_by_feature_order(spark, monkeypatch):
+    values = {name: 0.0 for name in feat.FULL_FEATURES} | {feat.FULL_FEATURES[4]: 0.5, feat.FULL_FEATURES[2]: 0.25, feat.FULL_FEATURES[1]: 0.25}
+    monkeypatch.setattr(models, "importances", lambda model, features: [(f, values[f]) for f in features])
+    rows = modeling._top_importances(spark, None, 4).collect()
+    assert [(r["rank"], r.feature) for r in rows] == [(i, feat.FULL_FEATURES[n]) for i, n in enumerate([4, 1, 2, 0], 1)]
+
+
+def test_boosting_learns_and_repeats(spark, monkeypatch):
+    """Visits that convert just if they come from one source; made up for the test."""
+    monkeypatch.setattr(models, "boosting", lambda: GBTClassifier(maxIter=3, maxDepth=2, seed=models.SEED, maxBins=models.MAX_BINS))
+    columns = {c: F.lit("x") for c in feat.CATEGORY_COLUMNS if c != "utm_source"}
+    rows = spark.range(60).select(F.col("id").cast("string").alias("session_id"), (F.col("id") % 3 == 0).cast("int").alias("label"))
+    rows = rows.withColumn("utm_source", F.when(F.col("label") == 1, "good").otherwise("other")).withColumns(columns)
+    first, again = (
+        {r.session_id: (r.label, r.probability) for r in models.conversion_probability(models.fit_pipeline(t, ["utm_source_encoded"], "_encoded", "boosting"), rows).collect()}
+        for t in (rows, rows.repartition(5))
+    )
+    assert first == again
+    assert all((p > 0.5) == (label == 1) for label, p in first.values())

@@ -166,6 +166,11 @@ def train_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_one(spark, data_dir, "boosting")
 
 
+def best_model(board: list[tuple[str, int, float]]) -> str:
+    """The model with the highest AUC of (name, position, auc); the earlier one of equals."""
+    return max(board, key=lambda r: (r[2], -r[1]))[0]
+
+
 def train_full_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Train the three full models, compare their test AUC, save the best as a bundle.
 
@@ -185,7 +190,7 @@ def train_full_model(spark: SparkSession, data_dir: str, root: str | None = None
         fitted[name] = m
         board.append((name, pos, models.roc_auc(scored)))
         m.write().overwrite().save(f"{root}/models/{name}")
-    best = max(board, key=lambda r: (r[2], -r[1]))[0]
+    best = best_model(board)
     bundle = models.Bundle(fitted[best], best, feat.FULL_FEATURES, dict((n, a) for n, _, a in board)[best], inputs.lists.to_json())
     scored = models.conversion_probability(fitted[best], test).select("session_id", "label", "probability")
     scored.write.mode("overwrite").parquet(f"{root}/full_bundle/test_scores")
