@@ -286,6 +286,64 @@ def test_archives_hold_equal_payloads_once(spark, scratch):
         assert page_id == 1 or bytes(rows[page_id].payload) == payload
 
 
+def drawn_network() -> byte_cnn.Network:
+    rng = np.random.default_rng(5)
+    wide = 2 * byte_cnn.STRIDE * byte_cnn.CHANNELS
+    shapes = (256, byte_cnn.CHANNELS), (wide, byte_cnn.FILTERS), (byte_cnn.FILTERS, byte_cnn.TRAITS), (byte_cnn.TRAITS,), (1,)
+    return byte_cnn.Network(*(rng.normal(size=shape).astype(np.float32) / 3 for shape in shapes))
+
+
+@pytest.mark.parametrize("size", [0, 1, byte_cnn.CHUNK, byte_cnn.CHUNK + 1, 1000])
+def test_network_scores_equal_plain_loops(size):
+    net = drawn_network()
+    text = "".join(random.Random(size).choices("ab c,é\n", k=size))
+    data = text.encode().ljust(byte_cnn.CHUNK, b"\0")
+    step = byte_cnn.POSITIONS * byte_cnn.STRIDE
+    begins = [*range(0, len(data) - byte_cnn.CHUNK, step), len(data) - byte_cnn.CHUNK]
+    traits = []
+    for begin in begins:
+        strongest = []
+        for f in range(byte_cnn.FILTERS):
+            seen = ([x for byte in data[at : at + 2 * byte_cnn.STRIDE] for x in net.bytes[byte]] for at in range(begin, begin + step, byte_cnn.STRIDE))
+            strongest.append(max(sum(x * w for x, w in zip(window, net.filters[:, f])) for window in seen))
+        traits.append([sum(s * w for s, w in zip(strongest, net.traits[:, t])) for t in range(byte_cnn.TRAITS)])
+    logit = sum(max(column) * w for column, w in zip(zip(*traits), net.weights)) + net.offset[0]
+    assert byte_cnn.score_texts(net, ["other", text])[1] == pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-4)
+
+
+@pytest.mark.parametrize("shift", [0, 1, 37])
+def test_chunks_cover_every_byte(shift):
+    for size in (1, byte_cnn.CHUNK, byte_cnn.CHUNK + 1, 3 * byte_cnn.CHUNK):
+        text = "".join(chr(32 + i % 90) for i in range(size))
+        rows = [bytes(row).rstrip(b"\0").decode() for row in byte_cnn.chunks(text, shift)]
+        covered = 0
+        for row in rows:
+            begin = max(i for i in range(covered + 1) if text.startswith(row, i))
+            covered = max(covered, begin + len(row))
+        assert covered == size
+
+
+def test_slopes_equal_small_changes_of_the_loss():
+    net = byte_cnn.Network(*(x.astype(np.float64) for x in drawn_network()))
+    texts, labels = ["abc " * 60, "The cat sat on a mat, and then. " * 9], np.array([0.0, 1.0])
+    cut = [byte_cnn.chunks(t) for t in texts]
+    found = byte_cnn.slopes(net, np.concatenate(cut), np.array([0, len(cut[0])]), labels)
+
+    def loss() -> float:
+        p = byte_cnn.score_texts(net, texts)
+        return -np.mean(labels * np.log(p) + (1 - labels) * np.log(1 - p))
+
+    for value, slope in zip(net, found):
+        at = np.unravel_index(np.abs(slope).argmax(), slope.shape)
+        before = value[at]
+        value[at] = before + 1e-2
+        above = loss()
+        value[at] = before - 1e-2
+        below = loss()
+        value[at] = before
+        assert slope[at] == pytest.approx((above - below) / 2e-2, rel=0.05, abs=1e-4)
+
+
 def test_network_learns_to_tell_repetition_from_text(spark):
     rng = random.Random(2)
     word = lambda: "".join(rng.choice("aeioubdfgklmnprst") for _ in range(rng.randint(2, 9)))

@@ -1,10 +1,10 @@
 """A small convolutional network over bytes that rates the quality of texts.
 
 A document is read whole, as overlapping chunks of bytes. Learned filters slide
-over each chunk; their strongest answers in each chunk are averaged over the
-document and combined into one probability. Beside the byte itself the filters
-see whether the bytes around it occurred earlier in the document, which makes
-repetition visible at any distance. Training and scoring are plain numpy.
+over each chunk, and their strongest answers describe it. Learned traits, such
+as few different answers in a chunk that repeats itself, are sums over such
+answers; their strongest values in the document are combined into one
+probability. Training and scoring are plain numpy.
 """
 
 from typing import NamedTuple
@@ -16,120 +16,110 @@ from pyspark.sql import functions as F
 
 from visitlens.workspace import materialise
 
-#: Bytes a filter sees, and bytes between its positions.
-WIDTH, STRIDE = 8, 4
-#: Positions in a chunk; neighbouring chunks overlap by what a filter sees.
-POSITIONS = 64
-CHUNK = POSITIONS * STRIDE + WIDTH - STRIDE
-CHANNELS, FILTERS = 7, 24
-#: Bytes compared to find repetition.
-REPEAT_BYTES = 8
+#: Bytes between a filter's positions; it sees twice as many.
+STRIDE = 2
+#: Positions in a chunk; neighbouring chunks overlap by STRIDE bytes or more.
+POSITIONS = 32
+CHUNK = (POSITIONS + 1) * STRIDE
+CHANNELS, FILTERS, TRAITS = 6, 24, 8
 
-#: Labelled documents that training uses at most, half of them from each class, and chunks of each.
+#: Labelled documents that training uses at most, half of them from each class, each with its whole text.
 TRAINING_DOCUMENTS = 3000
-TRAINING_CHUNKS = 4
-EPOCHS, BATCH, RATE = 8, 64, 0.01
-#: Chunks scored together.
-SCORED_TOGETHER = 2000
+EPOCHS, BATCH, RATE = 12, 64, 0.02
+#: Chunks whose answers are computed together.
+TOGETHER = 2000
 
 
 class Network(NamedTuple):
-    """``bytes`` gives each byte's learned channels; the rest are filters and the weights of their answers."""
+    """``bytes`` gives each byte's channels, ``filters`` and ``traits`` are sums over them, ``weights`` and ``offset`` the verdict."""
 
     bytes: np.ndarray
     filters: np.ndarray
-    bias: np.ndarray
+    traits: np.ndarray
     weights: np.ndarray
     offset: np.ndarray
 
 
-def repeats(data: np.ndarray) -> np.ndarray:
-    """For each byte, 1 if it and the bytes before it occurred earlier in the document."""
-    seen = np.zeros(len(data), dtype=np.uint8)
-    if len(data) <= REPEAT_BYTES:
-        return seen
-    grams = np.lib.stride_tricks.sliding_window_view(data, REPEAT_BYTES)
-    keys = np.ascontiguousarray(grams).view("<u8").ravel() * np.uint64(0x9E3779B97F4A7C15)
-    size = max(10, int(len(data)).bit_length() + 2)
-    keys >>= np.uint64(64 - size)
-    first = np.zeros(1 << size, dtype=np.int32)
-    order = np.arange(len(keys) - 1, -1, -1, dtype=np.int32)
-    first[keys[::-1]] = order  # the last write, of the earliest place, stays
-    seen[REPEAT_BYTES - 1 :] = first[keys] < np.arange(len(keys))
-    return seen
-
-
-def chunks(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """All chunks of a text, and the same for ``repeats``; the last is filled up with zero bytes."""
-    data = np.frombuffer((text or "").encode(), dtype=np.uint8)
-    step = POSITIONS * STRIDE
-    count = max(1, -(-(len(data) - (CHUNK - step)) // step))
-    both = np.zeros((2, count * step + CHUNK - step), dtype=np.uint8)
-    both[0, : len(data)] = data
-    both[1, : len(data)] = repeats(data)
-    cut = np.lib.stride_tricks.sliding_window_view(both, CHUNK, axis=1)[:, ::step]
-    return cut[0], cut[1]
-
-
-def _windows(net: Network, data: np.ndarray, again: np.ndarray) -> np.ndarray:
-    """What each filter position of each chunk sees."""
-    seen = np.empty((*data.shape, CHANNELS), dtype=np.float32)
-    seen[..., :-1] = net.bytes[data]
-    seen[..., -1] = again
-    flat = seen.reshape(len(data), CHUNK * CHANNELS)
-    return np.lib.stride_tricks.sliding_window_view(flat, WIDTH * CHANNELS, axis=1)[:, :: STRIDE * CHANNELS]
-
-
-def answers(net: Network, data: np.ndarray, again: np.ndarray) -> np.ndarray:
-    """The filters' strongest answers in each chunk, never below zero."""
-    found = []
-    for at in range(0, len(data), SCORED_TOGETHER):
-        windows = _windows(net, data[at : at + SCORED_TOGETHER], again[at : at + SCORED_TOGETHER])
-        product = windows.reshape(-1, WIDTH * CHANNELS) @ net.filters
-        found.append(np.maximum(product.reshape(-1, POSITIONS, FILTERS).max(axis=1) + net.bias, 0))
-    return np.concatenate(found)
-
+def chunks(text: str | None, shift: int = 0) -> np.ndarray:
+    """Chunks that cover a text, the first at its start and the last at its end, those between moved by ``shift`` bytes.
 
-def train(data: np.ndarray, again: np.ndarray, owner: np.ndarray, labels: np.ndarray, share: float) -> Network:
-    """Fit by Adam to documents' sampled chunks; ``owner`` is the document of each chunk, in order.
+    A text that is shorter than a chunk is filled up with zero bytes.
+    """
+    data = np.frombuffer((text or "").encode(), dtype=np.uint8)
+    if len(data) <= CHUNK:
+        return np.pad(data, (0, CHUNK - len(data)))[None]
+    last = len(data) - CHUNK
+    between = np.arange(shift or POSITIONS * STRIDE, last, POSITIONS * STRIDE)
+    return np.lib.stride_tricks.sliding_window_view(data, CHUNK)[np.concatenate([[0], between, [last]])]
+
+
+def answers(net: Network, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each filter's strongest answer in each chunk, and the position that gave it."""
+    top, where = np.empty((len(data), FILTERS), np.float32), np.empty((len(data), FILTERS), np.int64)
+    half = STRIDE * CHANNELS
+    for at in range(0, len(data), TOGETHER):
+        seen = net.bytes[data[at : at + TOGETHER]].reshape(-1, half)
+        # A filter's halves are applied to every group of STRIDE bytes once, and added where they meet.
+        left, right = ((seen @ part).reshape(-1, POSITIONS + 1, FILTERS) for part in (net.filters[:half], net.filters[half:]))
+        both = left[:, :-1] + right[:, 1:]
+        where[at : at + TOGETHER] = both.argmax(axis=1)
+        top[at : at + TOGETHER] = both.max(axis=1)
+    return top, where
+
+
+def slopes(net: Network, data: np.ndarray, begins: np.ndarray, labels: np.ndarray) -> Network:
+    """How the mean loss of documents changes with each number of the network.
+
+    ``data`` holds the documents' chunks one after another, from ``begins`` on.
+    Only chunks with a document's strongest trait, and there only the positions
+    with the strongest answers, have a part in the result.
+    """
+    top, where = answers(net, data)
+    found = top @ net.traits
+    ends = np.append(begins[1:], len(data))
+    winner = np.stack([a + found[a:b].argmax(axis=0) for a, b in zip(begins, ends)])  # document, trait
+    strongest = np.take_along_axis(found, winner, axis=0)
+    error = ((_probability(net, strongest) - labels) / len(labels)).astype(np.float32)
+    to_trait = error[:, None] * net.weights
+    to_traits = np.einsum("dt,dtf->ft", to_trait, top[winner])
+    rows, own = np.unique(winner, return_inverse=True)
+    shares = np.zeros((len(rows), TRAITS), np.float32)
+    np.add.at(shares, (own.reshape(winner.shape), np.arange(TRAITS)), to_trait)
+    to_answer = shares @ net.traits.T  # chunk, filter
+    places = where[rows][:, :, None] * STRIDE + np.arange(2 * STRIDE)
+    read = data[rows[:, None, None], places]  # chunk, filter, byte
+    to_filters = np.einsum("cf,cfx->xf", to_answer, net.bytes[read].reshape(len(rows), FILTERS, -1))
+    to_seen = (to_answer[:, :, None] * net.filters.T).reshape(-1, CHANNELS)
+    to_bytes = np.stack([np.bincount(read.ravel(), to_seen[:, c], 256) for c in range(CHANNELS)], axis=1)
+    return Network(to_bytes, to_filters, to_traits, strongest.T @ error, error.sum(keepdims=True))
+
+
+def _probability(net: Network, strongest: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip((strongest @ net.weights + net.offset).astype(np.float64), -500, 500)))
+
+
+def train(texts: list[str | None], labels: np.ndarray, share: float) -> Network:
+    """Fit to whole texts by Adam; each pass cuts them into chunks at other places.
 
     ``share`` is the usual share of label 1; training sees both labels equally
     often, and the offset is corrected for it afterwards.
     """
     rng = np.random.default_rng(0)
     draw = lambda *shape, by=1.0: (rng.normal(size=shape) * by).astype(np.float32)
-    net = Network(draw(256, CHANNELS - 1, by=0.5), draw(WIDTH * CHANNELS, FILTERS, by=(WIDTH * CHANNELS) ** -0.5), np.zeros(FILTERS, np.float32), draw(FILTERS, by=0.1), np.zeros(1, np.float32))
+    wide = 2 * STRIDE * CHANNELS
+    net = Network(draw(256, CHANNELS, by=0.5), draw(wide, FILTERS, by=wide**-0.5), draw(FILTERS, TRAITS, by=FILTERS**-0.5), draw(TRAITS, by=0.1), np.zeros(1, np.float32))
     first, second = ([np.zeros_like(p) for p in net] for _ in range(2))
-    begins = np.searchsorted(owner, np.arange(len(labels) + 1))
     step = 0
     for epoch in range(EPOCHS):
         shuffled = rng.permutation(len(labels))
         for at in range(0, len(labels), BATCH):
-            documents = shuffled[at : at + BATCH]
-            rows = np.concatenate([np.arange(begins[d], begins[d + 1]) for d in documents])
-            sizes = begins[documents + 1] - begins[documents]
-            own = np.repeat(np.arange(len(documents)), sizes)
-            windows = np.ascontiguousarray(_windows(net, data[rows], again[rows]))
-            product = windows.reshape(-1, WIDTH * CHANNELS) @ net.filters
-            product = product.reshape(len(rows), POSITIONS, FILTERS)
-            where = product.argmax(axis=1)
-            top = np.take_along_axis(product, where[:, None], axis=1)[:, 0] + net.bias
-            pooled = np.zeros((len(documents), FILTERS), np.float32)
-            np.add.at(pooled, own, np.maximum(top, 0) / sizes[own, None])
-            guess = 1 / (1 + np.exp(-(pooled @ net.weights + net.offset)))
-
-            error = ((guess - labels[documents]) / len(documents)).astype(np.float32)
-            back = error[own, None] * net.weights * (top > 0) / sizes[own, None]
-            chosen = windows[np.arange(len(rows))[:, None], where]  # chunk, filter, what it saw
-            to_filters = np.einsum("cf,cfw->wf", back, chosen)
-            to_seen = (back[:, :, None] * net.filters.T).reshape(len(rows), FILTERS, WIDTH, CHANNELS)[..., :-1]
-            places = where[:, :, None] * STRIDE + np.arange(WIDTH)
-            to_bytes = np.zeros_like(net.bytes)
-            np.add.at(to_bytes, data[rows[:, None, None], places], to_seen)
-            slopes = (to_bytes, to_filters, back.sum(axis=0), pooled.T @ error + 1e-4 * net.weights, error.sum(keepdims=True))
+            chosen = shuffled[at : at + BATCH]
+            cut = [chunks(texts[d], int(rng.integers(POSITIONS * STRIDE))) for d in chosen]
+            sizes = np.array([len(c) for c in cut])
+            found = slopes(net, np.concatenate(cut), np.cumsum(sizes) - sizes, labels[chosen])
             step += 1
             rate = RATE * (1 - epoch / EPOCHS)
-            for value, slope, m, v in zip(net, slopes, first, second):
+            for value, slope, m, v in zip(net, found, first, second):
                 m += 0.1 * (slope - m)
                 v += 0.001 * (slope**2 - v)
                 value -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
@@ -141,9 +131,9 @@ def train(data: np.ndarray, again: np.ndarray, owner: np.ndarray, labels: np.nda
 def fit(documents: DataFrame, labels: DataFrame) -> Network | float:
     """Learn from ``documents`` (``id``, ``text``) by ``labels`` (``id``, ``label``: 0 or 1; others take no part).
 
-    Training uses a sample of at most TRAINING_DOCUMENTS rows with at most
-    TRAINING_CHUNKS chunks of each, chosen by hashes, so that what reaches the
-    driver is bounded. With one label only, the result is that label.
+    Training uses the whole texts of at most TRAINING_DOCUMENTS rows, chosen by
+    hashes of their ids, which are brought to the driver. With one label only,
+    the result is that label.
     """
     known = materialise(labels.where(F.col("label").isin(0, 1)).join(documents.select("id"), "id").select("id", "label"))
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
@@ -153,46 +143,24 @@ def fit(documents: DataFrame, labels: DataFrame) -> Network | float:
     halves = [known.where(F.col("label") == k).orderBy(order, "id").limit(TRAINING_DOCUMENTS // 2).collect() for k in (0, 1)]
     sample = known.sparkSession.createDataFrame([tuple(r) for half in halves for r in half], known.schema).distinct()
 
-    @F.arrow_udf("binary")
-    def some_chunks(texts: pa.Array) -> pa.Array:
-        out = []
-        for text in texts.to_pylist():
-            data, again = chunks(text)
-            rows = np.random.default_rng(len(data)).permutation(len(data))[:TRAINING_CHUNKS]
-            out.append(np.stack([data[rows], again[rows]], axis=1).tobytes())
-        return pa.array(out, pa.binary())
-
-    chosen = documents.join(F.broadcast(sample), "id").select("id", "label", some_chunks(F.col("text")).alias("chunks"))
-    rows = sorted(chosen.collect(), key=lambda r: (r["id"], r["chunks"]))
-    parts = [np.frombuffer(r["chunks"], np.uint8).reshape(-1, 2, CHUNK) for r in rows]
-    both = np.concatenate(parts)
-    owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
-    return train(both[:, 0], both[:, 1], owner, np.array([r["label"] for r in rows], np.float32), counts[1] / sum(counts.values()))
+    rows = documents.join(F.broadcast(sample), "id").select("id", "label", F.coalesce("text", F.lit("")).alias("text")).collect()
+    rows.sort(key=lambda r: (r["id"], r["text"]))
+    return train([r["text"] for r in rows], np.array([r["label"] for r in rows], np.float32), counts[1] / sum(counts.values()))
 
 
 def score_texts(net: Network, texts: list[str | None]) -> np.ndarray:
     """The probability of label 1 for each text, from all of its chunks."""
     scores = np.empty(len(texts))
-    run: list[tuple[np.ndarray, np.ndarray]] = []
+    run: list[np.ndarray] = []
     done = held = 0
-
-    def flush() -> None:
-        nonlocal done, held
-        if run:
-            found = answers(net, *(np.concatenate(x) for x in zip(*run)))
-            sizes = np.array([len(d) for d, _ in run])
-            pooled = np.add.reduceat(found, np.cumsum(sizes) - sizes, axis=0) / sizes[:, None]
-            scores[done : done + len(run)] = 1 / (1 + np.exp(-(pooled @ net.weights + net.offset).astype(np.float64)))
-            done += len(run)
-            run.clear()
-            held = 0
-
-    for text in texts:
+    for number, text in enumerate(texts, 1):
         run.append(chunks(text))
-        held += len(run[-1][0])
-        if held >= SCORED_TOGETHER:
-            flush()
-    flush()
+        held += len(run[-1])
+        if held >= TOGETHER or number == len(texts):
+            sizes = np.array([len(c) for c in run])
+            found = answers(net, np.concatenate(run))[0] @ net.traits
+            scores[done:number] = _probability(net, np.maximum.reduceat(found, np.cumsum(sizes) - sizes, axis=0))
+            run, done, held = [], number, 0
     return scores
 
 
