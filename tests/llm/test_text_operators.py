@@ -249,6 +249,35 @@ def test_licences_with_similar_notices_are_told_apart(text, names):
     assert [f["license"] for f in licenses.text_licenses(f"Intro.\n{text}\nMore.")] == names
 
 
+def test_compression_chooses_between_wordings_that_both_fit(monkeypatch):
+    notice = GNU_NOTICE.replace("; you", ": you") % ("program", "General", "2")
+    assert [f["license"] for f in licenses.text_licenses(notice)] == ["GPL-2.0"]
+    licenses._notice.cache_clear()
+    monkeypatch.setattr(licenses, "_savings", lambda content, closer: [1] * len(licenses._wordings()))
+    assert [f["license"] for f in licenses.text_licenses(notice)] == ["LGPL-2.0"]  # one word longer
+    licenses._notice.cache_clear()
+
+
+@pytest.mark.parametrize(
+    ("text", "name"),
+    [
+        ("MIT License", "MIT"),
+        ("License: MIT", "MIT"),
+        ("                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/\n\n   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION", "Apache-2.0"),
+        ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007", "GPL-3.0"),
+    ],
+)
+def test_headings_of_whole_licences_are_found(text, name):
+    assert [(f["license"], f["differences"]) for f in licenses.text_licenses(f"Intro.\n\n{text}\n\nCopyright (C) someone.")] == [(name, 0)]
+
+
+def test_licences_of_a_column(spark):
+    rows = spark.createDataFrame([(1, "Under: License: MIT."), (2, ""), (3, None)], "id int, text string")
+    for table, expected in ((rows, {1: ["MIT"], 2: [], 3: []}), (rows.limit(0), {})):
+        found = table.select("id", licenses.licenses(F.col("text")).alias("n")).collect()
+        assert {r.id: [n.license for n in r.n] for r in found} == expected
+
+
 def test_every_notice_on_one_long_line_is_found():
     from visitlens.llm.license_texts import WORDINGS
 

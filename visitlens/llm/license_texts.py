@@ -4,6 +4,17 @@ BSD_CONDITIONS = """Redistributions of source code must retain the above copyrig
 disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution."""
 
+BSD_WARRANTY = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO
+EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
+OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+MIT_PERMISSION = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"""
+
 #: Short name, full name and versions of the GNU licences for programs.
 GNU = [
     ("GPL", "General", ["2.0", "3.0"]),
@@ -46,13 +57,21 @@ WORDINGS = {
         "Licensed under the Apache License, Version 2.0.",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
         the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0""",
+        """Apache License Version 2.0, January 2004 http://www.apache.org/licenses/
+        TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION""",
     ],
     "MIT": [
         "Released under the MIT License.",
         "Licensed under the MIT License.",
-        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-        documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-        rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software""",
+        "MIT License",
+        "The MIT License (MIT)",
+        MIT_PERMISSION,
+        f"""{MIT_PERMISSION}, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+        The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+        THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+        WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+        COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+        ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
     ],
     "BSD-3-Clause": [
         "Licensed under the BSD 3-Clause License.",
@@ -60,8 +79,10 @@ WORDINGS = {
         derived from this software without specific prior written permission.""",
         f"""{BSD_CONDITIONS} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
         promote products derived from this software without specific prior written permission.""",
+        f"""{BSD_CONDITIONS} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+        promote products derived from this software without specific prior written permission. {BSD_WARRANTY}""",
     ],
-    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", BSD_CONDITIONS],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", BSD_CONDITIONS, f"{BSD_CONDITIONS} {BSD_WARRANTY}"],
     "ISC": [
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
         provided that the above copyright notice and this permission notice appear in all copies."""
@@ -128,5 +149,16 @@ WORDINGS = {
         for version, region in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"))
     },
 }
+#: Versions of the GNU licences by the dates at the head of their whole texts.
+GNU_HEADS = {
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+}
+for _name, _head in GNU_HEADS.items():
+    WORDINGS[_name].append(_head)
 for _name, _texts in WORDINGS.items():
-    _texts.append(f"SPDX-License-Identifier: {_name}")
+    _texts += [f"SPDX-License-Identifier: {_name}", f"License: {_name}"]

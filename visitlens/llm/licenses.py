@@ -1,10 +1,10 @@
 """Licence notices in texts, found by how well known wordings compress them.
 
-Every mention of a licence makes its line a candidate, or the words around it
-where the line is long or a notice runs over several lines. Each candidate is
-compressed by itself and with the wordings whose words it has as raw
-dictionaries; wordings that save anything are then compared word by word where
-the mention stands, because a notice of another version compresses almost as well.
+Every mention of a licence makes the text around it a candidate. A candidate is
+compressed by itself and with each known wording as a raw dictionary, and the
+wordings are ranked by the bytes that they save. The first one down this ranking
+that stands at the mention, word by word but for small differences, names the
+licence; a notice of another version compresses almost as well, but fails there.
 """
 
 import re
@@ -21,8 +21,12 @@ from visitlens.llm.license_texts import WORDINGS
 
 #: What a candidate line mentions.
 CANDIDATE = r"(?i)licen[cs]e|copyright|permission|redistribute|public domain|creative commons|\bCC[ -]BY\b|\bCC0\b|endorse or promote"
-#: Words read before and after a mention: more than the longest known wording has.
-CONTEXT_WORDS = 120
+#: Characters read before and after a mention: more than the longest known wording has.
+CONTEXT = 1800
+#: Compression levels for wide contexts, and for short ones, where single bytes decide.
+LEVELS = 3, 13
+#: Words around a notice when it is ranked again.
+FEW_WORDS = 8
 #: Long wordings may differ in this share of their words; short ones and all numbers must agree.
 MOST_DIFFERENT = 0.1
 #: Words that tell licences apart: a notice never differs from its wording in one of them.
@@ -35,7 +39,7 @@ TELLING = frozenset(
 #: Candidates that a worker remembers, as notices repeat.
 CACHE_CANDIDATES = 10_000
 
-FOUND_TYPE = "array<struct<license: string, start: int, end: int, saved: double, differences: int>>"
+FOUND_TYPE = "array<struct<license: string, start: int, end: int, saved: int, differences: int>>"
 WORD = re.compile(r"\w+(?:[.]\w+)*")
 
 
@@ -48,7 +52,7 @@ class Wording:
         self.most_different = int(MOST_DIFFERENT * len(self.words))
         content = " ".join(self.words).encode()
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self.compressor = zstandard.ZstdCompressor(level=3, dict_data=dictionary, write_content_size=False)
+        self.compressors = [zstandard.ZstdCompressor(level, dict_data=dictionary, write_content_size=False) for level in LEVELS]
 
 
 def _word_at(places: list[re.Match], at: int) -> int:
@@ -57,9 +61,8 @@ def _word_at(places: list[re.Match], at: int) -> int:
 
 
 @lru_cache(maxsize=1)
-def _wordings() -> tuple[list[Wording], zstandard.ZstdCompressor]:
-    known = [Wording(name, text) for name, texts in WORDINGS.items() for text in texts]
-    return known, zstandard.ZstdCompressor(level=3, write_content_size=False)
+def _wordings() -> list[Wording]:
+    return [Wording(name, text) for name, texts in WORDINGS.items() for text in texts]
 
 
 def _differences(wording: list[str], words: list[str]) -> tuple[int, int, int] | None:
@@ -82,36 +85,46 @@ def _differences(wording: list[str], words: list[str]) -> tuple[int, int, int] |
     return start, end, different
 
 
-@lru_cache(maxsize=CACHE_CANDIDATES)
-def _likely(words: tuple[str, ...]) -> list[tuple[float, int]]:
-    """Wordings that may stand among the words of a candidate, and the share of its bytes that each saves."""
-    known, plain = _wordings()
-    present = set(words)
-    possible = [i for i, w in enumerate(known) if sum(word not in present for word in w.words) <= w.most_different]
-    if not possible:
-        return []
-    content = " ".join(words).encode()
-    alone = len(plain.compress(content))
-    saved = [((alone - len(known[i].compressor.compress(content))) / alone, i) for i in possible]
-    return sorted((s for s in saved if s[0] > 0), key=lambda s: (-s[0], s[1]))
+def _savings(content: bytes, closer: bool) -> list[int]:
+    """The bytes that each wording saves when it is the dictionary."""
+    alone = len(zstandard.ZstdCompressor(LEVELS[closer], write_content_size=False).compress(content))
+    return [alone - len(w.compressors[closer].compress(content)) for w in _wordings()]
 
 
-@lru_cache(maxsize=CACHE_CANDIDATES)
-def _notice(words: tuple[str, ...], at: int) -> tuple[str, int, int, float, int] | None:
-    """The notice that a mention belongs to: the one with most words in agreement."""
-    known, _ = _wordings()
-    best, most = None, (0, 0)
-    for saved, i in _likely(words):
+def _confirmed(words: tuple[str, ...], at: int, closer: bool) -> tuple[str, int, int, int, int] | None:
+    """The first wording that stands at a mention, from the one that saves most down."""
+    known = _wordings()
+    savings = _savings(" ".join(words).encode(), closer)
+    present = set(words)
+    for i in sorted(range(len(known)), key=lambda i: (-savings[i], -len(known[i].words))):
         wording = known[i]
+        if sum(word not in present for word in wording.words) > wording.most_different:
+            continue  # too many differences wherever it stands
         for mention in wording.mentions:
             first = max(0, at - mention - wording.most_different)
             place = _differences(wording.words, list(words[first : at - mention + len(wording.words) + wording.most_different]))
             if place and first + place[0] <= at < first + place[1]:
                 start, end, different = place
-                agreement = (max(len(wording.words), end - start) - different, -different)
-                if agreement > most:
-                    best, most = (wording.license, first + start, first + end, saved, different), agreement
-    return best
+                return wording.license, first + start, first + end, savings[i], different
+    return None
+
+
+@lru_cache(maxsize=CACHE_CANDIDATES)
+def _notice(words: tuple[str, ...], at: int) -> tuple[str, int, int, int, int] | None:
+    """The notice that a mention belongs to.
+
+    Other notices nearby save bytes too, so the place found is ranked again with
+    few words around it, and by itself as long as some words differ.
+    """
+    found = _confirmed(words, at, False)
+    for margin in (FEW_WORDS, 0):
+        if found and (margin or found[4]):
+            begin = max(0, found[1] - margin)
+            closer = _confirmed(words[begin : found[2] + margin], at - begin, True)
+            if closer:
+                license, start, end, saved, different = closer
+                found = license, begin + start, begin + end, saved, different
+    return found
 
 
 def text_licenses(text: str | None) -> list[dict]:
@@ -123,32 +136,21 @@ def text_licenses(text: str | None) -> list[dict]:
         mention = match.start()
         if mention < done:
             continue
-        around = _around(text, mention)
-        line = text.rfind("\n", around[0], mention) + 1, text.find("\n", mention, around[1])
-        # The line itself, then a window around the mention for long lines and notices broken over lines.
-        for start, end in ((line[0] or around[0], line[1] if line[1] >= 0 else around[1]), around):
-            places = list(WORD.finditer(text, max(start, done), end))
-            notice = _notice(tuple(p[0].lower() for p in places), _word_at(places, mention))
-            if notice:
-                license, first, last, saved, different = notice
-                done = places[last - 1].end()
-                found.append({"license": license, "start": places[first].start(), "end": done, "saved": saved, "differences": different})
-                break
+        places = list(WORD.finditer(text, max(done, mention - CONTEXT), mention + CONTEXT))
+        notice = _notice(tuple(p[0].lower() for p in places), _word_at(places, mention))
+        if notice:
+            license, first, last, saved, different = notice
+            done = places[last - 1].end()
+            found.append({"license": license, "start": places[first].start(), "end": done, "saved": saved, "differences": different})
     return found
 
 
-def _around(text: str, at: int) -> tuple[int, int]:
-    """Bounds of CONTEXT_WORDS words on each side of a place, at most ten characters each."""
-    before = text[max(0, at - 10 * CONTEXT_WORDS) : at]
-    return at - len(before), min(len(text), at + 10 * CONTEXT_WORDS)
-
-
 def licenses(text: Column) -> Column:
-    """Licence notices of a text column: name, place, share of bytes saved, and words that differ."""
+    """Licence notices of a text column: name, place, compressed bytes saved, and words that differ."""
 
     @F.arrow_udf(FOUND_TYPE)
     def found(texts: pa.Array) -> pa.Array:
-        notice = pa.struct([("license", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("saved", pa.float64()), ("differences", pa.int32())])
+        notice = pa.struct([("license", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("saved", pa.int32()), ("differences", pa.int32())])
         return pa.array([text_licenses(t) for t in texts.to_pylist()], pa.list_(notice))
 
     return found.asNondeterministic()(text)
