@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import threading
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from visitlens.config import SegmentLists
 from visitlens.schemas import HIT_SCHEMA, SESSION_COLUMNS
 from visitlens.sources.store import TableStore
+from visitlens.streaming import drop_folder
 from visitlens.streaming.drop_folder import load_report, run_drop_folder, seed_sessions
 from visitlens.streaming.hit_counts import current_labels, run_hit_counts
 
@@ -59,6 +62,29 @@ def test_drop_folder_loads_each_file_once(spark, scratch):
     assert load_report(spark, store).count() == 5
 
 
+def test_empty_files_are_found_while_others_are_archived(spark, scratch):
+    # Made-up drop files for the test.
+    drop, archive = os.path.join(scratch, "new_data"), os.path.join(scratch, "archive")
+    os.makedirs(archive)
+    for i in range(1500):
+        _write(drop, f"{i}.json", "{}", 1_700_000_000)
+    _write(os.path.join(drop, "sub"), "empty.json", "", 1_700_000_000)
+
+    def move():
+        for i in range(1500):
+            os.rename(os.path.join(drop, f"{i}.json"), os.path.join(archive, f"{i}.json"))
+            time.sleep(0.0005)
+
+    mover = threading.Thread(target=move)
+    mover.start()
+    try:
+        while mover.is_alive():
+            found = drop_folder.empty_files(spark, f"file:{drop}", f"file:{scratch}")
+            assert [r.file_name for r in found.collect()] == ["new_data/sub/empty.json"]
+    finally:
+        mover.join()
+
+
 def test_hit_counts_survive_restart(spark, scratch):
     lists = SegmentLists.defaults()
     rows = [("s1", "sub_submit_success"), ("s1", "x"), ("s2", None), (None, "sub_submit_success")]
