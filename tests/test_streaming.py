@@ -85,6 +85,23 @@ def test_empty_files_are_found_while_others_are_archived(spark, scratch):
         mover.join()
 
 
+def test_a_drain_lists_the_folder_once_whatever_its_batches(spark, scratch, monkeypatch):
+    # Made-up drop files for the test.
+    drop = os.path.join(scratch, "new_data")
+    for i in range(3):
+        _write(drop, f"{i}.json", "{}", 1_700_000_000 + i)
+    _write(drop, "empty.json", "", 1_700_000_009)
+    listed = []
+    find = drop_folder.empty_files
+    monkeypatch.setattr(drop_folder, "empty_files", lambda *args: listed.append(1) or find(*args))
+    store = TableStore(f"file:{scratch}/store")
+    run_drop_folder(spark, drop, store, f"file:{scratch}/ck", relative_to=f"file:{scratch}", max_files_per_trigger=1)
+    assert len(listed) == 1
+    assert {r.file_name: r.status for r in load_report(spark, store).collect()} == {
+        "new_data/0.json": "loaded", "new_data/1.json": "loaded", "new_data/2.json": "loaded", "new_data/empty.json": "rejected",
+    }
+
+
 def test_hit_counts_survive_restart(spark, scratch):
     lists = SegmentLists.defaults()
     rows = [("s1", "sub_submit_success"), ("s1", "x"), ("s2", None), (None, "sub_submit_success")]
