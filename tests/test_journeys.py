@@ -31,6 +31,12 @@ def test_journeys_end_at_the_first_target_hit(spark):
     assert found == {"a": ("buy", 2, None, None), "b": ("buy", 0, "only", None)}
 
 
+def test_converting_sessions_pick_their_hits_before_the_shuffle(spark):
+    found = conversion_journeys(hits(spark, [("a", 1, "p", "look"), ("a", 2, "q", "buy"), ("b", 1, "x", "look")]), ["buy"])
+    assert "strategy=broadcast" in found._jdf.queryExecution().analyzed().toString()
+    assert [(r.session_id, r.hits_before) for r in found.collect()] == [("a", 1)]
+
+
 def test_funnel_splits_all_labelled_sessions(spark, sf0001):
     rows = {r.viewed_car_card: r for r in analysis.hit_funnel_by_page_type(spark, sf0001).collect()}
     labelled = analysis.label_sessions(spark, sf0001)

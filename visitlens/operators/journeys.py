@@ -12,10 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.functions.columns import in_list
+from visitlens.operators.joins import join_small
+from visitlens.workspace import materialise
 
 # Car cards lie below this folder, as <brand>/<model>/<offer>.
 CAR_FOLDER = "/cars/all/"
 
+# Most converting sessions that are broadcast to the hits.
+MAX_BROADCAST_SESSIONS = 1_000_000
+
 
 def car_parts(path: Column) -> Column:
     """Folders of a page path below the first car folder, without query and fragment; null outside it."""
@@ -41,9 +46,10 @@ def conversion_journeys(hits: DataFrame, actions: Sequence[str]) -> DataFrame:
     """
     hits = hits.where(F.col("session_id").isNotNull()).select("session_id", "hit_number", "hit_date", "hit_page_path", "event_action")
     first = F.min(F.struct("hit_number", "hit_date", "hit_page_path", "event_action")).alias("to")
-    conversions = hits.where(in_list("event_action", actions)).groupBy("session_id").agg(first)
+    # Few sessions convert: written once, they pick out their hits before any hit is shuffled.
+    conversions = materialise(hits.where(in_list("event_action", actions)).groupBy("session_id").agg(first))
     ends = conversions.select("session_id", F.col("to.hit_number").alias("_end"))
-    ahead = hits.join(ends, "session_id").where(F.col("hit_number") < F.col("_end"))
+    ahead = join_small(hits, ends, "session_id", "inner", MAX_BROADCAST_SESSIONS).where(F.col("hit_number") < F.col("_end"))
     step = F.struct("hit_number", "hit_page_path", "event_action")
     ahead = ahead.groupBy("session_id", "hit_number").agg(F.min(step).alias("step"))
     ahead = ahead.groupBy("session_id").agg(
