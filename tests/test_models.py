@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from visitlens.ml import features as feat
 from visitlens.ml import models
 from visitlens.plans import modeling
 from visitlens.plans.inputs import Inputs
-from visitlens.workspace import materialise
+from visitlens.workspace import materialise, new_run_dir
 
 
 def test_classification_report_on_fixed_scores(spark):
@@ -116,3 +116,16 @@ def test_boosting_learns_and_repeats(spark, monkeypatch):
     )
     assert first == again
     assert all((p > 0.5) == (label == 1) for label, p in first.values())
+
+
+def test_reloaded_model_rescores_the_saved_test_rows(spark, sf001, monkeypatch):
+    monkeypatch.setattr(models, "boosting", lambda: GBTClassifier(maxIter=2, maxDepth=2, seed=models.SEED, maxBins=models.MAX_BINS))
+    monkeypatch.setattr(models, "forest", lambda depth: RandomForestClassifier(numTrees=3, maxDepth=3, seed=models.SEED, maxBins=models.MAX_BINS))
+    root = new_run_dir(spark, "models")
+    modeling.train_full_model(spark, sf001, root)
+    test = {r.session_id for r in modeling.stratified_split(spark, sf001).where("split = 'test'").collect()}
+    monkeypatch.setattr(modeling, "_full_root", lambda *_: root)
+    monkeypatch.setattr(modeling, "_split_full", lambda *_: pytest.fail("the sessions were split again"))
+    rows = modeling.model_roundtrip(spark, sf001).collect()
+    assert len(rows) == len(test) and {r.session_id for r in rows} == test
+    assert all(r.probability_saved == r.probability_loaded for r in rows)

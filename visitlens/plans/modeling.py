@@ -29,7 +29,7 @@ TEST_SHARE = 0.2
 SAMPLE_SIZE = 200_000
 FULL_MODELS = ["logistic", "forest", "boosting"]
 # Layout version of saved bundles; a new layout never reads an old one.
-BUNDLE_FORMAT = "bundle-v1"
+BUNDLE_FORMAT = "bundle-v2"
 
 
 def models_root(spark: SparkSession, data_dir: str) -> str:
@@ -174,8 +174,8 @@ def best_model(board: list[tuple[str, int, float]]) -> str:
 def train_full_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Train the three full models, compare their test AUC, save the best as a bundle.
 
-    Also writes, next to the bundle: every model, the test-row scores of the
-    best model, its classification report and the forest's top-10 importances.
+    Also writes, next to the bundle: every model, the test rows with the scores of
+    the best model, its classification report and the forest's top-10 importances.
     """
     root = root or models_root(spark, data_dir)
     inputs = Inputs(spark, data_dir)
@@ -192,8 +192,8 @@ def train_full_model(spark: SparkSession, data_dir: str, root: str | None = None
         m.write().overwrite().save(f"{root}/models/{name}")
     best = best_model(board)
     bundle = models.Bundle(fitted[best], best, feat.FULL_FEATURES, dict((n, a) for n, _, a in board)[best], inputs.lists.to_json())
-    scored = models.conversion_probability(fitted[best], test).select("session_id", "label", "probability")
-    scored.write.mode("overwrite").parquet(f"{root}/full_bundle/test_scores")
+    models.conversion_probability(fitted[best], test).write.mode("overwrite").parquet(f"{root}/full_bundle/test_scores")
+    scored = spark.read.parquet(f"{root}/full_bundle/test_scores")
     models.classification_report(scored).write.mode("overwrite").parquet(f"{root}/full_bundle/classification_report")
     _top_importances(spark, fitted["forest"]).write.mode("overwrite").parquet(f"{root}/full_bundle/forest_importances")
     # Last, as its marker says that everything above is there.
@@ -244,15 +244,12 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-row scores of the best model before saving and after loading the bundle again."""
     root = _full_root(spark, data_dir)
-    saved = spark.read.parquet(f"{root}/full_bundle/test_scores").select(
-        "session_id", F.col("probability").alias("probability_saved")
-    )
     bundle = models.Bundle.load(spark, f"{root}/full_bundle")
-    _, test = _split_full(Inputs(spark, data_dir))
-    loaded = models.conversion_probability(bundle.model, test).select(
-        "session_id", F.col("probability").alias("probability_loaded")
+    # The test rows were saved with their scores, so they needn't be split off again.
+    saved = spark.read.parquet(f"{root}/full_bundle/test_scores").withColumnRenamed("probability", "probability_saved")
+    return models.conversion_probability(bundle.model, saved).select(
+        "session_id", "probability_saved", F.col("probability").alias("probability_loaded")
     )
-    return saved.join(loaded, "session_id", "full")
 
 
 # Quick model ---------------------------------------------------------------------------
