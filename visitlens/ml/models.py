@@ -26,8 +26,10 @@ from visitlens.workspace import path_exists
 SEED = 42
 # Split candidates per feature for the tree models.
 MAX_BINS = 64
-# How training rows are spread over tasks.
-ROWS_PER_TASK, LEAST_TASKS = 100_000, 8
+# How training rows are spread over tasks: few rows over LEAST_TASKS, more over a
+# multiple of TASK_STEP, which the usual numbers of cores divide.
+FEW_ROWS, LEAST_TASKS = 800_000, 8
+ROWS_PER_TASK, TASK_STEP = 1_000_000, 24
 
 
 def encoder_stages(suffix: str) -> list:
@@ -72,13 +74,23 @@ def balanced_weights(train: DataFrame, label: str = "label") -> DataFrame:
     return train.join(F.broadcast(weights), label, "left")
 
 
+def training_tasks(count: int) -> int:
+    """Tasks for ``count`` training rows.
+
+    Every task sends its statistics of all tree nodes at each level, so there are
+    no more tasks than memory asks for. Their number depends on the rows alone.
+    """
+    if count <= FEW_ROWS:
+        return LEAST_TASKS
+    return TASK_STEP * -(-count // (TASK_STEP * ROWS_PER_TASK))
+
+
 def in_fixed_order(rows: DataFrame, count: int, key: str) -> DataFrame:
     """The same rows in the same tasks and order, however they were partitioned before.
 
     Tree models draw their samples task by task, so their result depends on it.
     """
-    tasks = max(LEAST_TASKS, -(-count // ROWS_PER_TASK))
-    return rows.repartition(tasks, key).sortWithinPartitions(key)
+    return rows.repartition(training_tasks(count), key).sortWithinPartitions(key)
 
 
 def fit_pipeline(
@@ -86,17 +98,14 @@ def fit_pipeline(
 ) -> PipelineModel:
     """Fit encoders, assembler and one classifier ('logistic', 'forest' or 'boosting') on rows with a unique ``key``."""
     n = train.count()
-    train = in_fixed_order(train, n, key)
+    data = in_fixed_order(balanced_weights(train) if model == "forest" else train, n, key)
     stages = encoder_stages(suffix) + [VectorAssembler(inputCols=features, outputCol="features")]
     if model == "logistic":
         clf = logistic().setRegParam(1.0 / max(n, 1))
-        data = train
     elif model == "forest":
         clf = forest(depth)
-        data = in_fixed_order(balanced_weights(train), n, key)
     elif model == "boosting":
         clf = boosting()
-        data = train
     else:
         raise ValueError(f"unknown model {model!r}")
     clf = clf.setLabelCol("label").setFeaturesCol("features")
