@@ -122,6 +122,10 @@ def test_tasks_of_a_training_grow_slowly_and_fill_the_cores():
     assert [models.training_tasks(n) for n in (0, 800_000, 800_001, 24_000_000, 24_000_001)] == [8, 8, 24, 24, 48]
 
 
+def test_forests_keep_the_nodes_of_rows_between_levels(spark):
+    assert models.forest(10).getCacheNodeIds()
+
+
 def test_reloaded_model_rescores_the_saved_test_rows(spark, sf001, monkeypatch):
     monkeypatch.setattr(models, "boosting", lambda: GBTClassifier(maxIter=2, maxDepth=2, seed=models.SEED, maxBins=models.MAX_BINS))
     monkeypatch.setattr(models, "forest", lambda depth: RandomForestClassifier(numTrees=3, maxDepth=3, seed=models.SEED, maxBins=models.MAX_BINS))

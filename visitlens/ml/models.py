@@ -56,6 +56,9 @@ def forest(depth: int, weighted: bool = True) -> RandomForestClassifier:
     rf = RandomForestClassifier(
         numTrees=100, maxDepth=depth, featureSubsetStrategy="sqrt", seed=SEED, maxBins=MAX_BINS
     )
+    # Rows keep their node in every tree, instead of finding it from the root at each
+    # level. A forest has few levels, so their lineage needs no checkpoint.
+    rf = rf.setCacheNodeIds(True).setCheckpointInterval(-1)
     if weighted:
         rf = rf.setWeightCol("weight")
     return rf
