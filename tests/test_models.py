@@ -137,3 +137,9 @@ def test_reloaded_model_rescores_the_saved_test_rows(spark, sf001, monkeypatch):
     rows = modeling.model_roundtrip(spark, sf001).collect()
     assert len(rows) == len(test) and {r.session_id for r in rows} == test
     assert all(r.probability_saved == r.probability_loaded for r in rows)
+
+
+def test_splitting_does_not_join_the_sessions_with_themselves(spark, sf0001):
+    for part in modeling._split_full(Inputs(spark, sf0001)):
+        joins = [line for line in part._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+        assert joins and not any("session_id" in line for line in joins)

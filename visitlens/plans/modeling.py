@@ -137,11 +137,9 @@ def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def _split_full(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     # The exact split scans its input several times and training scans it
     # again; written once, none of those scans repeats deduplication.
-    base = materialise(_full_base(inputs))
-    split = sampling.stratified_split(
-        base.select("session_id", (F.col("label") == 1).alias("converted")), "session_id", "converted", TEST_SHARE, models.SEED
-    ).select("session_id", "split")
-    rows = base.join(split, "session_id")
+    base = materialise(_full_base(inputs)).withColumn("converted", F.col("label") == 1)
+    rows = sampling.stratified_split(base, "session_id", "converted", TEST_SHARE, models.SEED)
+    rows = rows.where(F.col("session_id").isNotNull()).drop("converted")
     return rows.where(F.col("split") == "train").drop("split"), rows.where(F.col("split") == "test").drop("split")
 
 
