@@ -143,3 +143,13 @@ def test_splitting_does_not_join_the_sessions_with_themselves(spark, sf0001):
     for part in modeling._split_full(Inputs(spark, sf0001)):
         joins = [line for line in part._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
         assert joins and not any("session_id" in line for line in joins)
+
+
+def test_rows_are_encoded_once_for_all_full_models(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(models, "boosting", lambda: GBTClassifier(maxIter=1, maxDepth=1, seed=models.SEED, maxBins=models.MAX_BINS))
+    monkeypatch.setattr(models, "forest", lambda depth: RandomForestClassifier(numTrees=1, maxDepth=1, seed=models.SEED, maxBins=models.MAX_BINS))
+    made, stages = [], models.encoder_stages
+    monkeypatch.setattr(models, "encoder_stages", lambda suffix: made.append(suffix) or stages(suffix))
+    board = modeling.train_full_model(spark, sf0001, new_run_dir(spark, "models")).collect()
+    assert [r.model for r in board] == modeling.FULL_MODELS
+    assert made == ["_encoded"]

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitlens.ml.features import CATEGORY_COLUMNS
-from visitlens.workspace import path_exists
+from visitlens.workspace import materialise, path_exists
 
 SEED = 42
 # Split candidates per feature for the tree models.
@@ -96,23 +96,46 @@ def in_fixed_order(rows: DataFrame, count: int, key: str) -> DataFrame:
     return rows.repartition(training_tasks(count), key).sortWithinPartitions(key)
 
 
-def fit_pipeline(
-    train: DataFrame, features: list[str], suffix: str, model: str, depth: int = 10, key: str = "session_id"
-) -> PipelineModel:
-    """Fit encoders, assembler and one classifier ('logistic', 'forest' or 'boosting') on rows with a unique ``key``."""
+@dataclass
+class TrainingRows:
+    """Training rows as every classifier reads them: encoded, weighted and in fixed order."""
+
+    rows: DataFrame
+    count: int
+    encoders: list
+
+
+def prepare_training(train: DataFrame, features: list[str], suffix: str, key: str = "session_id") -> TrainingRows:
+    """Fit the encoders on rows with a unique ``key`` and write the encoded rows once.
+
+    A fit reads its rows several times; written, they aren't shuffled, sorted and
+    encoded again for each reading, nor for each model.
+    """
     n = train.count()
-    data = in_fixed_order(balanced_weights(train) if model == "forest" else train, n, key)
-    stages = encoder_stages(suffix) + [VectorAssembler(inputCols=features, outputCol="features")]
+    encoders = Pipeline(stages=encoder_stages(suffix) + [VectorAssembler(inputCols=features, outputCol="features")]).fit(train)
+    encoded = encoders.transform(balanced_weights(train)).select(key, "label", "weight", "features")
+    return TrainingRows(materialise(in_fixed_order(encoded, n, key)), n, encoders.stages)
+
+
+def fit_classifier(training: TrainingRows, model: str, depth: int = 10) -> PipelineModel:
+    """Fit one classifier ('logistic', 'forest' or 'boosting'); the result scores raw features."""
     if model == "logistic":
-        clf = logistic().setRegParam(1.0 / max(n, 1))
+        clf = logistic().setRegParam(1.0 / max(training.count, 1))
     elif model == "forest":
         clf = forest(depth)
     elif model == "boosting":
         clf = boosting()
     else:
         raise ValueError(f"unknown model {model!r}")
-    clf = clf.setLabelCol("label").setFeaturesCol("features")
-    return Pipeline(stages=stages + [clf]).fit(data)
+    fitted = clf.setLabelCol("label").setFeaturesCol("features").fit(training.rows)
+    return PipelineModel(stages=[*training.encoders, fitted])
+
+
+def fit_pipeline(
+    train: DataFrame, features: list[str], suffix: str, model: str, depth: int = 10, key: str = "session_id"
+) -> PipelineModel:
+    """Fit encoders, assembler and one classifier on rows with a unique ``key``."""
+    return fit_classifier(prepare_training(train, features, suffix, key), model, depth)
 
 
 def conversion_probability(model: PipelineModel, df: DataFrame) -> DataFrame:

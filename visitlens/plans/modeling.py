@@ -180,10 +180,11 @@ def train_full_model(spark: SparkSession, data_dir: str, root: str | None = None
     train, test = _split_full(inputs)
     train = train.persist()
     test = test.persist()
+    training = models.prepare_training(train, feat.FULL_FEATURES, "_encoded")
     board = []
     fitted = {}
     for pos, name in enumerate(FULL_MODELS, start=1):
-        m = models.fit_pipeline(train, feat.FULL_FEATURES, "_encoded", name, depth=10)
+        m = models.fit_classifier(training, name, depth=10)
         scored = models.conversion_probability(m, test)
         fitted[name] = m
         board.append((name, pos, models.roc_auc(scored)))
